@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.operators import contracts
+from cohortlens.operators import approx, churn, cohorts, contracts, geo, quality, revenue, validation
 from cohortlens.plans import build
 from cohortlens.plans.warehouse import Warehouse
 from cohortlens.sources.publish import new_build_id, shared_root
@@ -147,8 +147,6 @@ def validate_marts(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def validate_queryable(spark: SparkSession, raw_dir: str) -> DataFrame:
-    from cohortlens.operators import validation
-
     root = _published(spark, raw_dir)
     readers = build.mart_readers(spark, root)
     parts = [validation.validate_queryable(spark, t, readers[t]) for t in validation.QUERYABLE_ORDER]
@@ -159,42 +157,184 @@ def validate_queryable(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def validate_single_row(spark: SparkSession, raw_dir: str) -> DataFrame:
-    from cohortlens.operators.validation import validate_single_row as check
-
-    return check(_wh(spark, raw_dir).kpi_summary)
+    return validation.validate_single_row(_wh(spark, raw_dir).kpi_summary)
 
 
 def validate_kpi_consistency(spark: SparkSession, raw_dir: str) -> DataFrame:
-    from cohortlens.operators.validation import validate_kpi_consistency as check
-
-    return check(_wh(spark, raw_dir).kpi_summary)
+    return validation.validate_kpi_consistency(_wh(spark, raw_dir).kpi_summary)
 
 
 def validate_revenue_non_negative(spark: SparkSession, raw_dir: str) -> DataFrame:
-    from cohortlens.operators.validation import validate_revenue_non_negative as check
-
-    return check(_wh(spark, raw_dir).monthly_revenue)
+    return validation.validate_revenue_non_negative(_wh(spark, raw_dir).monthly_revenue)
 
 
 def validate_revenue_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
-    from cohortlens.operators.validation import validate_revenue_reconciliation as check
-
-    return check(_wh(spark, raw_dir).monthly_revenue, abs_tol=1.0, diff_col="payment_minus_gmv")
+    return validation.validate_revenue_reconciliation(_wh(spark, raw_dir).monthly_revenue, abs_tol=1.0, diff_col="payment_minus_gmv")
 
 
 def validate_churn_split(spark: SparkSession, raw_dir: str) -> DataFrame:
-    from cohortlens.operators.validation import validate_churn_split as check
-
-    return check(_wh(spark, raw_dir).monthly_revenue_by_churn)
+    return validation.validate_churn_split(_wh(spark, raw_dir).monthly_revenue_by_churn)
 
 
 def validate_churn_flag(spark: SparkSession, raw_dir: str) -> DataFrame:
-    from cohortlens.operators.validation import validate_churn_flag as check
-
-    return check(_wh(spark, raw_dir).customer_churn)
+    return validation.validate_churn_flag(_wh(spark, raw_dir).customer_churn)
 
 
 def validate_retention_bounds(spark: SparkSession, raw_dir: str) -> DataFrame:
-    from cohortlens.operators.validation import validate_retention_bounds as check
+    return validation.validate_retention_bounds(_wh(spark, raw_dir).cohort_retention)
+
+
+# cohort analytics
+def cohort_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return cohorts.cohort_revenue(wh.orders, wh.customer_cohorts)
+
+
+def retention_heatmap(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return cohorts.retention_heatmap(wh.cohort_retention, wh.customer_cohorts)
+
+
+def cohort_ltv_curve(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return cohorts.cohort_ltv_curve(wh.orders, wh.customer_cohorts)
+
+
+def repeat_purchase_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return cohorts.repeat_purchase_rate(_wh(spark, raw_dir).orders)
+
+
+def time_to_second_order(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return cohorts.time_to_second_order(_wh(spark, raw_dir).orders)
+
+
+def new_vs_returning_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return cohorts.new_vs_returning_revenue(wh.orders, wh.customer_cohorts)
+
+
+# churn analytics
+def churn_window_comparison(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return churn.churn_window_comparison(_wh(spark, raw_dir).customer_churn)
+
+
+def churn_by_activity_event(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return churn.churn_by_activity_event(_wh(spark, raw_dir).order_lifecycle)
+
+
+def churn_right_censored(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return churn.churn_right_censored(_wh(spark, raw_dir).customer_churn)
+
+
+def churn_by_cohort(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return churn.churn_by_cohort(_wh(spark, raw_dir).customer_churn)
+
+
+def customer_reactivation(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return churn.customer_reactivation(_wh(spark, raw_dir).order_lifecycle)
+
+
+def churn_rate_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return churn.churn_rate_history(_wh(spark, raw_dir).order_lifecycle)
+
+
+def customer_survival_curve(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return churn.customer_survival_curve(_wh(spark, raw_dir).customer_churn)
+
+
+# revenue and operations
+def customer_value_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return revenue.customer_value_segments(_wh(spark, raw_dir).orders)
+
+
+def rfm_scores(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return revenue.rfm_scores(wh.orders, wh.as_of)
+
+
+def order_reconciliation_exceptions(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return revenue.order_reconciliation_exceptions(_wh(spark, raw_dir).order_money)
+
+
+def revenue_growth_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return revenue.revenue_growth_monthly(_wh(spark, raw_dir).monthly_revenue)
+
+
+def payment_mix_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return revenue.payment_mix_monthly(wh.stg_order_payments, wh.stg_orders)
+
+
+def state_revenue_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return revenue.state_revenue_monthly(wh.order_lifecycle, wh.order_money, wh.stg_customers)
+
+
+def category_revenue_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return revenue.category_revenue_monthly(wh.stg_order_items, wh.stg_products, wh.stg_category_translation,
+                                            wh.stg_orders)
+
+
+def seller_performance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return revenue.seller_performance(wh.stg_order_items, wh.stg_sellers, wh.order_lifecycle)
+
+
+def delivery_performance_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return revenue.delivery_performance_monthly(_wh(spark, raw_dir).stg_orders)
+
+
+def order_status_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return revenue.order_status_monthly(_wh(spark, raw_dir).stg_orders)
+
+
+def review_delay_impact(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return revenue.review_delay_impact(wh.stg_order_reviews, wh.order_lifecycle)
+
+
+# data quality
+def duplicate_key_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return quality.duplicate_key_report({t: wh.raw[t] for t in quality.NATURAL_KEYS})
+
+
+def raw_profile(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return quality.raw_profile({t: wh.raw[t] for t in wh.raw.names()})
+
+
+def late_landing_report(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return quality.late_landing_report(wh.raw["raw_orders"], wh.raw["raw_order_reviews"])
+
+
+# geography
+def customer_geo_enrichment(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return geo.customer_geo_enrichment(wh.stg_customers, wh.stg_geolocation)
+
+
+def seller_customer_distance(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return geo.seller_customer_distance(wh.stg_order_items, wh.stg_orders, wh.stg_customers, wh.stg_sellers,
+                                        wh.stg_geolocation)
+
+
+# approximate aggregates
+def approx_monthly_buyers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return approx.approx_monthly_buyers(_wh(spark, raw_dir).order_lifecycle)
+
+
+def approx_order_value_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return approx.approx_order_value_quantiles(_wh(spark, raw_dir).orders)
+
+
+def approx_delivery_days_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return approx.approx_delivery_days_quantiles(wh.stg_orders, wh.stg_customers)
+
 
-    return check(_wh(spark, raw_dir).cohort_retention)
+def approx_top_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return approx.approx_top_products(_wh(spark, raw_dir).stg_order_items)

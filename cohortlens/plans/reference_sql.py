@@ -338,6 +338,427 @@ UNION ALL SELECT 'mart_kpi_summary', 'total_customers >= 1', count(*) FILTER (WH
 UNION ALL SELECT 'mart_kpi_summary', 'churn_rate_90d between 0 and 1', count(*) FILTER (WHERE NOT (churn_rate_90d BETWEEN 0 AND 1)) FROM mart_kpi_summary
 """
 
+ORDER_CTES = """,
+dist_orders AS (
+    SELECT DISTINCT order_id, customer_unique_id, order_purchased_at
+    FROM int_orders WHERE customer_unique_id IS NOT NULL AND order_purchased_at IS NOT NULL
+),
+orders_money AS (
+    SELECT d.*, CAST(date_trunc('month', d.order_purchased_at) AS TIMESTAMP) AS order_month,
+           coalesce(r.order_gmv, 0) AS order_gmv, coalesce(r.payment_total, 0) AS payment_total
+    FROM dist_orders d
+    LEFT JOIN (SELECT DISTINCT order_id, order_gmv, payment_total FROM int_order_revenue) r ON r.order_id = d.order_id
+),
+order_month_of AS (
+    SELECT DISTINCT order_id, CAST(date_trunc('month', order_purchase_ts) AS TIMESTAMP) AS order_month
+    FROM stg_orders WHERE order_purchase_ts IS NOT NULL
+),
+cohort_sizes AS (
+    SELECT cohort_month, count(*) AS cohort_customers FROM mart_customer_cohorts
+    WHERE cohort_month IS NOT NULL GROUP BY cohort_month
+),
+first_two AS (
+    SELECT customer_unique_id,
+           max(CASE WHEN rn = 1 THEN order_purchased_at END) AS first_at,
+           max(CASE WHEN rn = 2 THEN order_purchased_at END) AS second_at,
+           max(n) AS n
+    FROM (SELECT customer_unique_id, order_purchased_at,
+                 row_number() OVER (PARTITION BY customer_unique_id ORDER BY order_purchased_at) AS rn,
+                 count(*) OVER (PARTITION BY customer_unique_id) AS n
+          FROM dist_orders) t
+    GROUP BY customer_unique_id
+)"""
+
+ANALYTICS = WAREHOUSE[:-1] + ORDER_CTES + "\n"
+
+MONTHS_BETWEEN = "((year({b}) * 12 + month({b})) - (year({a}) * 12 + month({a})))"
+
+COHORT_REVENUE = ANALYTICS + """
+SELECT c.cohort_month, o.order_month,
+       CAST(""" + MONTHS_BETWEEN.format(a="c.cohort_month", b="o.order_month") + """ AS BIGINT) AS months_since_cohort,
+       CAST(count(DISTINCT o.customer_unique_id) AS BIGINT) AS buyers,
+       CAST(count(DISTINCT o.order_id) AS BIGINT) AS orders,
+       CAST(sum(o.order_gmv) AS DECIMAL(38,2)) AS gmv,
+       CAST(sum(o.payment_total) AS DECIMAL(38,2)) AS payments
+FROM orders_money o JOIN mart_customer_cohorts c ON c.customer_unique_id = o.customer_unique_id
+GROUP BY c.cohort_month, o.order_month
+"""
+
+RETENTION_HEATMAP = ANALYTICS + """,
+last_month AS (SELECT max(activity_month) AS m FROM mart_customer_retention),
+grid AS (
+    SELECT s.cohort_month, s.cohort_customers,
+           unnest(generate_series(0, """ + MONTHS_BETWEEN.format(a="s.cohort_month", b="l.m") + """)) AS k
+    FROM cohort_sizes s CROSS JOIN last_month l
+)
+SELECT g.cohort_month, CAST(g.k AS BIGINT) AS months_since_cohort,
+       CAST(g.cohort_customers AS BIGINT) AS cohort_customers,
+       CAST(coalesce(r.active_customers, 0) AS BIGINT) AS active_customers,
+       CAST(coalesce(r.retention_rate, 0.0) AS DOUBLE) AS retention_rate
+FROM grid g LEFT JOIN mart_customer_retention r
+  ON r.cohort_month = g.cohort_month AND r.months_since_cohort = g.k
+"""
+
+COHORT_LTV_CURVE = ANALYTICS + """,
+last_month AS (SELECT max(order_month) AS m FROM orders_money),
+grid AS (
+    SELECT s.cohort_month, s.cohort_customers,
+           unnest(generate_series(0, """ + MONTHS_BETWEEN.format(a="s.cohort_month", b="l.m") + """)) AS k
+    FROM cohort_sizes s CROSS JOIN last_month l
+),
+curve AS (
+    SELECT g.cohort_month, g.k, g.cohort_customers,
+           CAST(coalesce((SELECT sum(o.order_gmv) FROM orders_money o
+                          JOIN mart_customer_cohorts c ON c.customer_unique_id = o.customer_unique_id
+                          WHERE c.cohort_month = g.cohort_month
+                            AND o.order_month <= g.cohort_month + to_months(CAST(g.k AS INTEGER))), 0) AS DECIMAL(38,2)) AS cumulative_gmv
+    FROM grid g
+)
+SELECT cohort_month, CAST(k AS BIGINT) AS months_since_cohort, CAST(cohort_customers AS BIGINT) AS cohort_customers,
+       cumulative_gmv, CAST(cumulative_gmv AS DOUBLE) / cohort_customers AS gmv_per_customer
+FROM curve
+"""
+
+REPEAT_PURCHASE_RATE = ANALYTICS + """
+SELECT CAST(date_trunc('month', first_at) AS TIMESTAMP) AS cohort_month,
+       CAST(count(*) AS BIGINT) AS customers,
+       CAST(count(*) FILTER (WHERE n >= 2) AS BIGINT) AS repeat_customers,
+       CAST(count(*) FILTER (WHERE n >= 2 AND CAST(second_at AS DATE) - CAST(first_at AS DATE) <= 90) AS BIGINT) AS repeat_90d_customers,
+       CAST(count(*) FILTER (WHERE n >= 2) AS DOUBLE) / count(*) AS repeat_rate,
+       CAST(count(*) FILTER (WHERE n >= 2 AND CAST(second_at AS DATE) - CAST(first_at AS DATE) <= 90) AS DOUBLE) / count(*) AS repeat_90d_rate
+FROM first_two GROUP BY 1
+"""
+
+TIME_TO_SECOND_ORDER = ANALYTICS + """
+SELECT customer_unique_id, first_at AS first_order_at, second_at AS second_order_at,
+       CAST(CAST(second_at AS DATE) - CAST(first_at AS DATE) AS BIGINT) AS days_to_second
+FROM first_two WHERE n >= 2
+"""
+
+NEW_VS_RETURNING_REVENUE = ANALYTICS + """,
+tagged AS (
+    SELECT o.*, o.order_month = c.cohort_month AS is_new
+    FROM orders_money o JOIN mart_customer_cohorts c ON c.customer_unique_id = o.customer_unique_id
+)
+SELECT order_month,
+       CAST(count(DISTINCT customer_unique_id) FILTER (WHERE is_new) AS BIGINT) AS new_customers,
+       CAST(count(DISTINCT customer_unique_id) FILTER (WHERE NOT is_new) AS BIGINT) AS returning_customers,
+       CAST(coalesce(sum(payment_total) FILTER (WHERE is_new), 0) AS DECIMAL(38,2)) AS new_payments,
+       CAST(coalesce(sum(payment_total) FILTER (WHERE NOT is_new), 0) AS DECIMAL(38,2)) AS returning_payments
+FROM tagged GROUP BY order_month
+"""
+
+CHURN_WINDOW_COMPARISON = ANALYTICS + """
+SELECT CAST(w.d AS BIGINT) AS inactive_days, CAST(count(*) AS BIGINT) AS total_customers,
+       CAST(count(*) FILTER (WHERE c.days_since_last_order >= w.d) AS BIGINT) AS churned_customers,
+       CAST(count(*) FILTER (WHERE c.days_since_last_order >= w.d) AS DOUBLE) / nullif(count(*), 0) AS churn_rate
+FROM (VALUES (60), (90), (120)) w(d) CROSS JOIN mart_customer_churn c
+GROUP BY w.d
+"""
+
+CHURN_BY_ACTIVITY_EVENT = ANALYTICS + """,
+ev AS (
+    SELECT 'purchased' AS e, customer_unique_id AS p, order_purchased_at AS t FROM int_orders
+    UNION ALL SELECT 'approved', customer_unique_id, order_approved_at FROM int_orders
+    UNION ALL SELECT 'delivered', customer_unique_id, order_delivered_to_customer_at FROM int_orders
+),
+ev_asof AS (SELECT e, max(t) AS a FROM ev GROUP BY e),
+ev_last AS (SELECT e, p, max(t) AS l FROM ev WHERE p IS NOT NULL AND t IS NOT NULL GROUP BY e, p)
+SELECT l.e AS activity_event, CAST(count(*) AS BIGINT) AS customers,
+       CAST(count(*) FILTER (WHERE CAST(a.a AS DATE) - CAST(l.l AS DATE) >= 90) AS BIGINT) AS churned_customers,
+       CAST(count(*) FILTER (WHERE CAST(a.a AS DATE) - CAST(l.l AS DATE) >= 90) AS DOUBLE) / count(*) AS churn_rate
+FROM ev_last l JOIN ev_asof a ON a.e = l.e GROUP BY l.e
+"""
+
+CHURN_RIGHT_CENSORED = ANALYTICS + """
+SELECT cohort_month, CAST(count(*) AS BIGINT) AS customers,
+       CAST(count(*) FILTER (WHERE CAST(as_of_date AS DATE) - CAST(first_order_at AS DATE) < 90) AS BIGINT) AS censored_customers,
+       CAST(count(*) FILTER (WHERE NOT (CAST(as_of_date AS DATE) - CAST(first_order_at AS DATE) < 90) AND is_churned_90d) AS BIGINT) AS churned_customers,
+       CAST(count(*) FILTER (WHERE NOT (CAST(as_of_date AS DATE) - CAST(first_order_at AS DATE) < 90) AND is_churned_90d) AS DOUBLE)
+         / nullif(count(*) - count(*) FILTER (WHERE CAST(as_of_date AS DATE) - CAST(first_order_at AS DATE) < 90), 0) AS churn_rate
+FROM mart_customer_churn WHERE cohort_month IS NOT NULL GROUP BY cohort_month
+"""
+
+CHURN_BY_COHORT = ANALYTICS + """
+SELECT cohort_month, CAST(count(*) AS BIGINT) AS customers,
+       CAST(count(*) FILTER (WHERE is_churned_90d) AS BIGINT) AS churned_customers,
+       CAST(count(*) FILTER (WHERE is_churned_90d) AS DOUBLE) / count(*) AS churn_rate,
+       CAST(coalesce(sum(lifetime_payments) FILTER (WHERE is_churned_90d), 0) AS DECIMAL(38,2)) AS churned_payments,
+       CAST(coalesce(sum(lifetime_payments) FILTER (WHERE NOT is_churned_90d), 0) AS DECIMAL(38,2)) AS active_payments
+FROM mart_customer_churn GROUP BY cohort_month
+"""
+
+CUSTOMER_REACTIVATION = ANALYTICS + """,
+purchases AS (
+    SELECT DISTINCT customer_unique_id, order_id, order_purchased_at FROM int_orders
+    WHERE customer_unique_id IS NOT NULL AND order_purchased_at IS NOT NULL
+),
+lagged AS (
+    SELECT customer_unique_id, order_purchased_at,
+           lag(order_purchased_at) OVER (PARTITION BY customer_unique_id ORDER BY order_purchased_at, order_id) AS prev
+    FROM purchases
+)
+SELECT customer_unique_id, order_purchased_at AS reactivated_at, prev AS previous_order_at,
+       CAST(CAST(order_purchased_at AS DATE) - CAST(prev AS DATE) AS BIGINT) AS gap_days
+FROM lagged WHERE CAST(order_purchased_at AS DATE) - CAST(prev AS DATE) >= 90
+"""
+
+CHURN_RATE_HISTORY = ANALYTICS + """,
+purchase_days AS (
+    SELECT customer_unique_id, CAST(order_purchased_at AS DATE) AS d FROM int_orders
+    WHERE customer_unique_id IS NOT NULL AND order_purchased_at IS NOT NULL
+),
+bounds AS (SELECT min(d) AS lo, max(d) AS hi FROM purchase_days),
+month_ends AS (
+    SELECT CAST(last_day(unnest(generate_series(CAST(date_trunc('month', lo) AS DATE), CAST(date_trunc('month', hi) AS DATE), INTERVAL 1 MONTH))) AS DATE) AS e
+    FROM bounds
+),
+last_by_end AS (
+    SELECT m.e, p.customer_unique_id, max(p.d) AS ld
+    FROM month_ends m JOIN purchase_days p ON p.d <= m.e GROUP BY m.e, p.customer_unique_id
+)
+SELECT e AS month_end, CAST(count(*) AS BIGINT) AS customers,
+       CAST(count(*) FILTER (WHERE e - ld >= 90) AS BIGINT) AS churned_customers,
+       CAST(count(*) FILTER (WHERE e - ld >= 90) AS DOUBLE) / count(*) AS churn_rate
+FROM last_by_end GROUP BY e
+"""
+
+CUSTOMER_SURVIVAL_CURVE = ANALYTICS + """,
+durations AS (
+    SELECT CASE WHEN is_churned_90d THEN CAST(churned_at AS DATE) - CAST(first_order_at AS DATE)
+                ELSE CAST(as_of_date AS DATE) - CAST(first_order_at AS DATE) END AS t,
+           is_churned_90d AS ev
+    FROM mart_customer_churn WHERE first_order_at IS NOT NULL
+),
+events AS (SELECT t, count(*) FILTER (WHERE ev) AS d FROM durations GROUP BY t HAVING count(*) FILTER (WHERE ev) > 0),
+risk AS (SELECT e.t, e.d, (SELECT count(*) FROM durations x WHERE x.t >= e.t) AS n FROM events e)
+SELECT CAST(t AS BIGINT) AS days, CAST(n AS BIGINT) AS at_risk, CAST(d AS BIGINT) AS churned,
+       CAST(product(1.0 - CAST(d AS DOUBLE) / n) OVER (ORDER BY t ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW) AS DOUBLE) AS survival
+FROM risk
+"""
+
+CUSTOMER_VALUE_SEGMENTS = ANALYTICS + """,
+per_person AS (
+    SELECT customer_unique_id, count(DISTINCT order_id) AS n, sum(order_gmv) AS gmv, sum(payment_total) AS pay
+    FROM orders_money GROUP BY customer_unique_id
+),
+segs AS (
+    SELECT CASE WHEN n = 1 THEN '1' WHEN n = 2 THEN '2' WHEN n <= 5 THEN '3-5' ELSE '6+' END AS segment,
+           count(*) AS customers, sum(n) AS orders, sum(gmv) AS gmv, sum(pay) AS payments
+    FROM per_person GROUP BY 1
+)
+SELECT segment, CAST(customers AS BIGINT) AS customers, CAST(orders AS BIGINT) AS orders,
+       CAST(gmv AS DECIMAL(38,2)) AS gmv, CAST(payments AS DECIMAL(38,2)) AS payments,
+       CAST(gmv AS DOUBLE) / nullif(CAST(sum(gmv) OVER () AS DOUBLE), 0) AS gmv_share
+FROM segs
+"""
+
+RFM_SCORES = ANALYTICS + """,
+per_person AS (
+    SELECT o.customer_unique_id,
+           CAST(CAST(a.as_of_date AS DATE) - CAST(max(o.order_purchased_at) AS DATE) AS BIGINT) AS recency_days,
+           CAST(count(DISTINCT o.order_id) AS BIGINT) AS frequency,
+           CAST(sum(o.payment_total) AS DECIMAL(38,2)) AS monetary
+    FROM orders_money o CROSS JOIN as_of a GROUP BY o.customer_unique_id, a.as_of_date
+),
+ranked AS (
+    SELECT *, count(*) OVER () AS n,
+           rank() OVER (ORDER BY recency_days DESC) - 1 AS w_r,
+           rank() OVER (ORDER BY frequency ASC) - 1 AS w_f,
+           rank() OVER (ORDER BY monetary ASC) - 1 AS w_m
+    FROM per_person
+)
+SELECT customer_unique_id, recency_days, frequency, monetary,
+       CAST(1 + floor(5.0 * w_r / n) AS BIGINT) AS r_score,
+       CAST(1 + floor(5.0 * w_f / n) AS BIGINT) AS f_score,
+       CAST(1 + floor(5.0 * w_m / n) AS BIGINT) AS m_score
+FROM ranked
+"""
+
+ORDER_RECONCILIATION_EXCEPTIONS = ANALYTICS + """
+SELECT DISTINCT order_id, order_gmv, payment_total, payment_minus_gmv,
+       CASE WHEN payment_total = 0 THEN 'unpaid' WHEN order_gmv = 0 THEN 'no_items'
+            WHEN payment_minus_gmv > 0 THEN 'overpaid' ELSE 'underpaid' END AS kind
+FROM int_order_revenue WHERE abs(payment_minus_gmv) > 1.00
+"""
+
+REVENUE_GROWTH_MONTHLY = ANALYTICS + """,
+m AS (SELECT order_month, total_payments FROM mart_monthly_revenue WHERE order_month IS NOT NULL)
+SELECT m.order_month, m.total_payments, p1.total_payments AS previous_payments,
+       CAST(m.total_payments AS DOUBLE) / nullif(CAST(p1.total_payments AS DOUBLE), 0) - 1 AS mom_growth,
+       CAST(m.total_payments + coalesce(p1.total_payments, 0) + coalesce(p2.total_payments, 0) AS DECIMAL(38,2)) AS trailing_3m_payments
+FROM m
+LEFT JOIN m p1 ON p1.order_month = m.order_month - INTERVAL 1 MONTH
+LEFT JOIN m p2 ON p2.order_month = m.order_month - INTERVAL 2 MONTH
+"""
+
+PAYMENT_MIX_MONTHLY = ANALYTICS + """,
+mix AS (
+    SELECT om.order_month, p.payment_type, count(*) AS payments, count(DISTINCT p.order_id) AS orders,
+           sum(p.payment_value) AS value
+    FROM stg_order_payments p JOIN order_month_of om ON om.order_id = p.order_id
+    GROUP BY om.order_month, p.payment_type
+)
+SELECT order_month, payment_type, CAST(payments AS BIGINT) AS payments, CAST(orders AS BIGINT) AS orders,
+       CAST(value AS DECIMAL(38,2)) AS value,
+       CAST(value AS DOUBLE) / nullif(CAST(sum(value) OVER (PARTITION BY order_month) AS DOUBLE), 0) AS value_share
+FROM mix
+"""
+
+STATE_REVENUE_MONTHLY = ANALYTICS + """,
+rows_ AS (
+    SELECT DISTINCT order_id, customer_id, customer_unique_id, order_purchased_at
+    FROM int_orders WHERE order_purchased_at IS NOT NULL
+),
+states AS (SELECT DISTINCT customer_id, customer_state FROM stg_customers),
+paid AS (SELECT DISTINCT order_id, payment_total FROM int_order_revenue)
+SELECT CAST(date_trunc('month', r.order_purchased_at) AS TIMESTAMP) AS order_month, s.customer_state,
+       CAST(count(DISTINCT r.customer_unique_id) AS BIGINT) AS buyers,
+       CAST(count(DISTINCT r.order_id) AS BIGINT) AS orders,
+       CAST(sum(coalesce(p.payment_total, 0)) AS DECIMAL(38,2)) AS payments
+FROM rows_ r LEFT JOIN states s ON s.customer_id = r.customer_id LEFT JOIN paid p ON p.order_id = r.order_id
+GROUP BY 1, 2
+"""
+
+CATEGORY_REVENUE_MONTHLY = ANALYTICS + """,
+english AS (
+    SELECT product_category_name, min(product_category_name_english) AS english
+    FROM stg_category_translation WHERE product_category_name IS NOT NULL GROUP BY 1
+),
+lines AS (
+    SELECT om.order_month, i.order_id, i.item_price, i.item_freight_value,
+           coalesce(e.english, pr.product_category_name, 'unknown') AS category
+    FROM stg_order_items i
+    JOIN order_month_of om ON om.order_id = i.order_id
+    LEFT JOIN stg_products pr ON pr.product_id = i.product_id
+    LEFT JOIN english e ON e.product_category_name = pr.product_category_name
+)
+SELECT order_month, category, CAST(count(DISTINCT order_id) AS BIGINT) AS orders, CAST(count(*) AS BIGINT) AS lines,
+       CAST(coalesce(sum(item_price), 0) AS DECIMAL(38,2)) AS items_value,
+       CAST(coalesce(sum(item_freight_value), 0) AS DECIMAL(38,2)) AS freight_value
+FROM lines GROUP BY 1, 2
+"""
+
+SELLER_PERFORMANCE = ANALYTICS + """,
+late AS (SELECT DISTINCT order_id FROM int_orders WHERE days_from_estimated_delivery > 0)
+SELECT i.seller_id, s.seller_state, CAST(count(DISTINCT i.order_id) AS BIGINT) AS orders,
+       CAST(count(*) AS BIGINT) AS lines,
+       CAST(coalesce(sum(i.item_price), 0) AS DECIMAL(28,2)) AS items_value,
+       CAST(coalesce(sum(i.item_freight_value), 0) AS DECIMAL(28,2)) AS freight_value,
+       CAST(count(DISTINCT CASE WHEN l.order_id IS NOT NULL THEN i.order_id END) AS BIGINT) AS late_orders
+FROM stg_order_items i LEFT JOIN late l ON l.order_id = i.order_id LEFT JOIN stg_sellers s ON s.seller_id = i.seller_id
+GROUP BY i.seller_id, s.seller_state
+"""
+
+DELIVERY_PERFORMANCE_MONTHLY = ANALYTICS + """,
+delivered AS (
+    SELECT DISTINCT order_id, order_purchase_ts, order_delivered_customer_ts, order_estimated_delivery_ts
+    FROM stg_orders WHERE order_purchase_ts IS NOT NULL AND order_delivered_customer_ts IS NOT NULL
+)
+SELECT CAST(date_trunc('month', order_purchase_ts) AS TIMESTAMP) AS order_month,
+       CAST(count(*) AS BIGINT) AS delivered_orders,
+       CAST(count(*) FILTER (WHERE CAST(order_delivered_customer_ts AS DATE) > CAST(order_estimated_delivery_ts AS DATE)) AS BIGINT) AS late_orders,
+       CAST(count(*) FILTER (WHERE CAST(order_delivered_customer_ts AS DATE) > CAST(order_estimated_delivery_ts AS DATE)) AS DOUBLE) / count(*) AS late_share,
+       avg(CAST(CAST(order_delivered_customer_ts AS DATE) - CAST(order_purchase_ts AS DATE) AS DOUBLE)) AS avg_days_to_delivery
+FROM delivered GROUP BY 1
+"""
+
+ORDER_STATUS_MONTHLY = ANALYTICS + """
+SELECT CAST(date_trunc('month', order_purchase_ts) AS TIMESTAMP) AS order_month, order_status,
+       CAST(count(DISTINCT order_id) AS BIGINT) AS orders, CAST(count(*) AS BIGINT) AS row_count
+FROM stg_orders WHERE order_purchase_ts IS NOT NULL GROUP BY 1, 2
+"""
+
+REVIEW_DELAY_IMPACT = ANALYTICS + """,
+scored AS (SELECT DISTINCT review_id, order_id, review_score FROM stg_order_reviews WHERE review_score BETWEEN 1 AND 5),
+delays AS (SELECT DISTINCT order_id, days_from_estimated_delivery AS delay FROM int_orders WHERE order_delivered_to_customer_at IS NOT NULL),
+bucketed AS (
+    SELECT s.review_score,
+           CASE WHEN d.delay <= 0 THEN 'on_time' WHEN d.delay BETWEEN 1 AND 3 THEN '1-3'
+                WHEN d.delay BETWEEN 4 AND 7 THEN '4-7' WHEN d.delay BETWEEN 8 AND 14 THEN '8-14'
+                WHEN d.delay >= 15 THEN '15+' END AS delay_bucket
+    FROM scored s JOIN delays d ON d.order_id = s.order_id
+)
+SELECT delay_bucket, CAST(count(*) AS BIGINT) AS reviews, avg(CAST(review_score AS DOUBLE)) AS avg_score,
+       avg(CASE WHEN review_score <= 2 THEN 1.0 ELSE 0.0 END)::DOUBLE AS low_score_share
+FROM bucketed WHERE delay_bucket IS NOT NULL GROUP BY delay_bucket
+"""
+
+CUSTOMER_GEO_ENRICHMENT = ANALYTICS + """
+SELECT c.customer_id, c.customer_unique_id, c.customer_zip_code_prefix,
+       g.geolocation_latitude AS latitude, g.geolocation_longitude AS longitude,
+       g.geolocation_city AS geo_city, g.geolocation_state AS geo_state
+FROM stg_customers c LEFT JOIN stg_geolocation g ON g.zip_code_prefix = c.customer_zip_code_prefix
+"""
+
+SELLER_CUSTOMER_DISTANCE = ANALYTICS + """,
+pairs AS (SELECT DISTINCT order_id, seller_id FROM stg_order_items WHERE order_id IN (SELECT order_id FROM stg_orders)),
+order_zip AS (
+    SELECT DISTINCT o.order_id, c.customer_zip_code_prefix
+    FROM (SELECT DISTINCT order_id, customer_id FROM stg_orders) o
+    LEFT JOIN (SELECT DISTINCT customer_id, customer_zip_code_prefix FROM stg_customers) c ON c.customer_id = o.customer_id
+)
+SELECT p.order_id, p.seller_id, z.customer_zip_code_prefix, s.seller_zip_code_prefix,
+       2 * 6371.0 * asin(sqrt(pow(sin(radians(gs.geolocation_latitude - gc.geolocation_latitude) / 2), 2)
+           + cos(radians(gc.geolocation_latitude)) * cos(radians(gs.geolocation_latitude))
+           * pow(sin(radians(gs.geolocation_longitude - gc.geolocation_longitude) / 2), 2))) AS distance_km
+FROM pairs p
+LEFT JOIN order_zip z ON z.order_id = p.order_id
+LEFT JOIN stg_sellers s ON s.seller_id = p.seller_id
+LEFT JOIN stg_geolocation gc ON gc.zip_code_prefix = z.customer_zip_code_prefix
+LEFT JOIN stg_geolocation gs ON gs.zip_code_prefix = s.seller_zip_code_prefix
+"""
+
+
+def _duplicate_key_sql() -> str:
+    from cohortlens.sources.schemas import NATURAL_KEYS
+
+    parts = []
+    for table, keys in NATURAL_KEYS.items():
+        k = ", ".join(keys)
+        nn = " AND ".join(f"{c} IS NOT NULL" for c in keys)
+        parts.append(
+            f"SELECT '{table}' AS table_name, '{','.join(keys)}' AS key_columns, "
+            f"CAST((SELECT count(*) FROM {table}) AS BIGINT) AS row_count, "
+            f"CAST((SELECT count(*) FROM (SELECT {k} FROM {table} WHERE {nn} GROUP BY {k})) AS BIGINT) AS distinct_keys, "
+            f"CAST((SELECT count(*) FROM (SELECT {k} FROM {table} WHERE {nn} GROUP BY {k} HAVING count(*) > 1)) AS BIGINT) AS repeated_keys, "
+            f"CAST((SELECT count(*) FROM {table}) - (SELECT count(*) FROM (SELECT DISTINCT * FROM {table})) AS BIGINT) AS exact_duplicate_rows"
+        )
+    return "\nUNION ALL\n".join(parts)
+
+
+def _raw_profile_sql() -> str:
+    from pyspark.sql.types import StringType
+
+    from cohortlens.sources.schemas import RAW_SCHEMAS
+
+    parts = []
+    for table, schema in RAW_SCHEMAS.items():
+        for f in schema.fields:
+            blank = (f"count(*) FILTER (WHERE trim({f.name}, ' ') = '')" if isinstance(f.dataType, StringType)
+                     else "NULL")
+            parts.append(
+                f"SELECT '{table}' AS table_name, '{f.name}' AS column_name, CAST(count(*) AS BIGINT) AS row_count, "
+                f"CAST(count(*) FILTER (WHERE {f.name} IS NULL) AS BIGINT) AS null_count, "
+                f"CAST({blank} AS BIGINT) AS blank_count, CAST(count(DISTINCT {f.name}) AS BIGINT) AS distinct_count "
+                f"FROM {table}"
+            )
+    return "\nUNION ALL\n".join(parts)
+
+
+DUPLICATE_KEY_REPORT = _duplicate_key_sql()
+RAW_PROFILE = _raw_profile_sql()
+
+LATE_LANDING_REPORT = "\nUNION ALL\n".join(
+    f"""SELECT '{table}' AS table_name, CAST(loaded_at AS DATE) AS landing_date, CAST(count(*) AS BIGINT) AS row_count,
+       CAST(count(*) FILTER (WHERE {ev} IS NOT NULL AND loaded_at >= CAST(CAST({ev} AS DATE) + 3 AS TIMESTAMP)) AS BIGINT) AS late_rows,
+       CAST(count(*) FILTER (WHERE {ev} IS NULL) AS BIGINT) AS no_event_rows,
+       CAST(max(CASE WHEN {ev} IS NOT NULL THEN CAST(loaded_at AS DATE) - CAST({ev} AS DATE) END) AS BIGINT) AS max_delay_days
+FROM {table} GROUP BY 2"""
+    for table, ev in (("raw_orders", "order_purchase_timestamp"), ("raw_order_reviews", "review_creation_date"))
+)
+
+
 # Job name -> reference statement.
 REFERENCE_SQL: dict[str, str] = {
     "stage_customers": STAGE_CUSTOMERS,
@@ -363,4 +784,33 @@ REFERENCE_SQL: dict[str, str] = {
     "check_relationship": CHECK_RELATIONSHIP,
     "check_accepted_values": CHECK_ACCEPTED_VALUES,
     "check_expression": CHECK_EXPRESSION,
+    "cohort_revenue": COHORT_REVENUE,
+    "retention_heatmap": RETENTION_HEATMAP,
+    "cohort_ltv_curve": COHORT_LTV_CURVE,
+    "repeat_purchase_rate": REPEAT_PURCHASE_RATE,
+    "time_to_second_order": TIME_TO_SECOND_ORDER,
+    "new_vs_returning_revenue": NEW_VS_RETURNING_REVENUE,
+    "churn_window_comparison": CHURN_WINDOW_COMPARISON,
+    "churn_by_activity_event": CHURN_BY_ACTIVITY_EVENT,
+    "churn_right_censored": CHURN_RIGHT_CENSORED,
+    "churn_by_cohort": CHURN_BY_COHORT,
+    "customer_reactivation": CUSTOMER_REACTIVATION,
+    "churn_rate_history": CHURN_RATE_HISTORY,
+    "customer_survival_curve": CUSTOMER_SURVIVAL_CURVE,
+    "customer_value_segments": CUSTOMER_VALUE_SEGMENTS,
+    "rfm_scores": RFM_SCORES,
+    "order_reconciliation_exceptions": ORDER_RECONCILIATION_EXCEPTIONS,
+    "revenue_growth_monthly": REVENUE_GROWTH_MONTHLY,
+    "payment_mix_monthly": PAYMENT_MIX_MONTHLY,
+    "state_revenue_monthly": STATE_REVENUE_MONTHLY,
+    "category_revenue_monthly": CATEGORY_REVENUE_MONTHLY,
+    "seller_performance": SELLER_PERFORMANCE,
+    "delivery_performance_monthly": DELIVERY_PERFORMANCE_MONTHLY,
+    "order_status_monthly": ORDER_STATUS_MONTHLY,
+    "review_delay_impact": REVIEW_DELAY_IMPACT,
+    "customer_geo_enrichment": CUSTOMER_GEO_ENRICHMENT,
+    "seller_customer_distance": SELLER_CUSTOMER_DISTANCE,
+    "duplicate_key_report": DUPLICATE_KEY_REPORT,
+    "raw_profile": RAW_PROFILE,
+    "late_landing_report": LATE_LANDING_REPORT,
 }
