@@ -9,7 +9,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.operators import approx, churn, cohorts, contracts, geo, quality, revenue, validation
-from cohortlens.plans import build
+from cohortlens.plans import build, incremental
 from cohortlens.plans.warehouse import Warehouse
 from cohortlens.sources.publish import new_build_id, shared_root
 
@@ -338,3 +338,12 @@ def approx_delivery_days_quantiles(spark: SparkSession, raw_dir: str) -> DataFra
 
 def approx_top_products(spark: SparkSession, raw_dir: str) -> DataFrame:
     return approx.approx_top_products(_wh(spark, raw_dir).stg_order_items)
+
+
+# incremental merges
+def upsert_order_snapshots(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return incremental.upsert_order_snapshots(spark, raw_dir, _run_root(spark, "order_snapshots"))
+
+
+def customer_address_history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return incremental.customer_address_history(spark, raw_dir, _run_root(spark, "address_history"))
