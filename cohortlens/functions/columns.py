@@ -74,3 +74,19 @@ def money(c: str | Column, precision: int = 38) -> Column:
 
 def zero_money(precision: int = 38) -> Column:
     return F.lit(0).cast(f"decimal({precision},2)")
+
+
+SECONDS_PER_DAY = 86400
+
+
+def epoch_seconds(ts: str | Column) -> Column:
+    """Whole seconds since 1970-01-01 00:00 of a timestamp without time zone."""
+    c = col(ts)
+    days = F.datediff(c.cast("date"), F.lit("1970-01-01").cast("date")).cast("long")
+    return days * SECONDS_PER_DAY + F.hour(c) * 3600 + F.minute(c) * 60 + F.second(c)
+
+
+def event_time(ts: str | Column) -> Column:
+    """The same wall-clock instant as a zoned timestamp at UTC, for watermarks
+    (which need that type); independent of the session time zone."""
+    return F.timestamp_seconds(epoch_seconds(ts))
