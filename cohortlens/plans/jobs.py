@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.operators import approx, churn, cohorts, contracts, geo, quality, revenue, validation
+from cohortlens.operators import approx, churn, cohorts, contracts, geo, models, quality, revenue, validation
 from cohortlens.plans import build, incremental
 from cohortlens.plans.warehouse import Warehouse
 from cohortlens.sources.publish import new_build_id, shared_root
@@ -347,3 +347,37 @@ def upsert_order_snapshots(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def customer_address_history(spark: SparkSession, raw_dir: str) -> DataFrame:
     return incremental.customer_address_history(spark, raw_dir, _run_root(spark, "address_history"))
+
+
+# models
+def _store(spark: SparkSession, job: str, run: models.ModelRun) -> DataFrame:
+    """Save the fitted model and its test metrics next to the scores."""
+    root = _run_root(spark, job)
+    run.model.write().overwrite().save(f"{root}/model")
+    metrics = spark.createDataFrame([(k, None if v is None else float(v)) for k, v in run.metrics.items()],
+                                    "metric string, value double")
+    metrics.coalesce(1).write.parquet(f"{root}/metrics")
+    run.scores.write.parquet(f"{root}/scores")
+    return spark.read.parquet(f"{root}/scores")
+
+
+def kmeans_customer_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return models.kmeans_segments(revenue.rfm_scores(wh.orders, wh.as_of))
+
+
+def _history(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return models.history_features(wh.orders, wh.order_lifecycle, wh.stg_order_reviews, wh.as_of)
+
+
+def churn_propensity_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _store(spark, "churn_propensity_model", models.churn_propensity(_history(spark, raw_dir)))
+
+
+def next_quarter_value_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _store(spark, "next_quarter_value_model", models.next_quarter_value(_history(spark, raw_dir)))
+
+
+def review_sentiment_model(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return _store(spark, "review_sentiment_model", models.review_sentiment(_wh(spark, raw_dir).stg_order_reviews))
