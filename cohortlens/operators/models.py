@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import add_days, day_diff
+from cohortlens.sources.publish import shared_root
 
 HORIZON_DAYS = 90
 K_SEGMENTS = 4
@@ -95,6 +96,7 @@ def kmeans_segments(rfm: DataFrame, k: int = K_SEGMENTS, max_rounds: int = 100)
     """
     from pyspark.ml.clustering import KMeans
 
+    shared_root(rfm.sparkSession)
     feats = rfm_features(rfm).persist(StorageLevel.MEMORY_AND_DISK)
     vec = VectorAssembler(inputCols=list(FEATURES), outputCol="v").transform(feats)
     distinct_points = feats.select(*FEATURES).distinct().limit(k).count()
@@ -123,7 +125,11 @@ def kmeans_segments(rfm: DataFrame, k: int = K_SEGMENTS, max_rounds: int = 100)
         assigned, centers = nxt, new_centers
         if changed == 0 and len(by_id) == len(centers):
             break
-    return assigned.select("customer_unique_id", *FEATURES, "cluster")
+    # Cut the lineage of the final assignment so the round caches can go.
+    result = assigned.select("customer_unique_id", *FEATURES, "cluster").checkpoint(eager=True)
+    assigned.unpersist()
+    feats.unpersist()
+    return result
 
 
 # -- churn propensity and next-quarter value ----------------------------------------------
@@ -134,6 +140,12 @@ class ModelRun:
     scores: DataFrame
     metrics: dict
     model: PipelineModel
+    cached: tuple[DataFrame, ...] = ()
+
+    def release(self) -> None:
+        """Drop the cached training data once the scores have been written."""
+        for df in self.cached:
+            df.unpersist()
 
 
 def history_features(orders: DataFrame, lifecycle: DataFrame, reviews: DataFrame, as_of: DataFrame,
@@ -204,7 +216,7 @@ def churn_propensity(features: DataFrame) -> ModelRun:
         "customer_unique_id", "in_test", "label",
         vector_to_array("probability")[1].alias("churn_probability"))
     test_auc = auc(scored.filter("in_test").withColumnRenamed("churn_probability", "p"))
-    return ModelRun(scored, {"test_roc_auc": test_auc}, model)
+    return ModelRun(scored, {"test_roc_auc": test_auc}, model, (data,))
 
 
 def next_quarter_value(features: DataFrame) -> ModelRun:
@@ -223,7 +235,7 @@ def next_quarter_value(features: DataFrame) -> ModelRun:
         F.avg(F.abs(F.col("predicted_value") - F.col("y"))).alias("mae"),
         F.avg(F.abs(F.col("mean_payment") - F.col("y"))).alias("baseline_mae")).first()
     out = scored.select("customer_unique_id", "in_test", "actual_value", "predicted_value")
-    return ModelRun(out, {"test_mae": m["mae"], "baseline_mae": m["baseline_mae"]}, model)
+    return ModelRun(out, {"test_mae": m["mae"], "baseline_mae": m["baseline_mae"]}, model, (data,))
 
 
 # -- review sentiment ---------------------------------------------------------------------
@@ -263,4 +275,4 @@ def review_sentiment(reviews: DataFrame) -> ModelRun:
         "review_id", "order_id", "in_test", "label",
         vector_to_array("probability")[1].alias("low_score_probability"))
     test_auc = auc(scored.filter("in_test").withColumnRenamed("low_score_probability", "p"))
-    return ModelRun(scored, {"test_roc_auc": test_auc}, model)
+    return ModelRun(scored, {"test_roc_auc": test_auc}, model, (data,))

@@ -78,6 +78,7 @@ def build_and_test_marts(wh: Warehouse, root: str, layer: str = MART_LAYER) -> t
     and pass are published.  The run failed when any status is 'fail'.
     """
     spark = wh.spark
+    wh.persist_shared_facts()
     frames = model_frames(wh)
     specs = contracts.declared_checks()
     outcome: dict[str, str] = {}
@@ -96,6 +97,7 @@ def build_and_test_marts(wh: Warehouse, root: str, layer: str = MART_LAYER) -> t
         status_rows.append((model, outcome[model], len(results), failed))
         if model in MART_TABLES and not failed:
             publish_table(frames[model], root, model, layer, build_id)
+    wh.release()
     status = spark.createDataFrame(status_rows, TEST_SCHEMA)
     check_schema = "model string, check string, failures bigint, status string"
     return status, spark.createDataFrame(check_rows, check_schema)

@@ -89,12 +89,18 @@ def monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _wh(spark, raw_dir).monthly_revenue
 
 
+def _shared(spark: SparkSession, raw_dir: str) -> Warehouse:
+    """A warehouse whose per-person order facts are computed once, for jobs
+    that read them through several branches."""
+    return _wh(spark, raw_dir).checkpoint_shared_facts()
+
+
 def monthly_revenue_by_churn(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _wh(spark, raw_dir).monthly_revenue_by_churn
+    return _shared(spark, raw_dir).monthly_revenue_by_churn
 
 
 def kpi_summary(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _wh(spark, raw_dir).kpi_summary
+    return _shared(spark, raw_dir).kpi_summary
 
 
 # checks
@@ -120,9 +126,12 @@ def check_expression(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def check_contracts(spark: SparkSession, raw_dir: str) -> DataFrame:
     """All 88 checks; the results table is stored and read back."""
-    result = contracts.check_contracts(build.model_frames(_wh(spark, raw_dir)))
+    wh = _wh(spark, raw_dir).persist_shared_facts()
     path = f"{_run_root(spark, 'check_contracts')}/check_results"
-    result.coalesce(1).write.parquet(path)
+    try:
+        contracts.check_contracts(build.model_frames(wh)).coalesce(1).write.parquet(path)
+    finally:
+        wh.release()
     return spark.read.parquet(path)
 
 
@@ -157,11 +166,11 @@ def validate_queryable(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def validate_single_row(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return validation.validate_single_row(_wh(spark, raw_dir).kpi_summary)
+    return validation.validate_single_row(_shared(spark, raw_dir).kpi_summary)
 
 
 def validate_kpi_consistency(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return validation.validate_kpi_consistency(_wh(spark, raw_dir).kpi_summary)
+    return validation.validate_kpi_consistency(_shared(spark, raw_dir).kpi_summary)
 
 
 def validate_revenue_non_negative(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -173,7 +182,7 @@ def validate_revenue_reconciliation(spark: SparkSession, raw_dir: str) -> DataFr
 
 
 def validate_churn_split(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return validation.validate_churn_split(_wh(spark, raw_dir).monthly_revenue_by_churn)
+    return validation.validate_churn_split(_shared(spark, raw_dir).monthly_revenue_by_churn)
 
 
 def validate_churn_flag(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -358,6 +367,7 @@ def _store(spark: SparkSession, job: str, run: models.ModelRun) -> DataFrame:
                                     "metric string, value double")
     metrics.coalesce(1).write.parquet(f"{root}/metrics")
     run.scores.write.parquet(f"{root}/scores")
+    run.release()
     return spark.read.parquet(f"{root}/scores")
 
 

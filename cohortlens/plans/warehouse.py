@@ -16,6 +16,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.operators import facts, marts, staging
+from cohortlens.sources.publish import shared_root
 from cohortlens.sources.raw import RawTables
 
 MART_TABLES: dict[str, str] = {
@@ -153,6 +154,18 @@ class Warehouse:
             self._persisted.append(df)
         return self
 
+    def checkpoint_shared_facts(self) -> "Warehouse":
+        """Compute the per-person order facts once and cut their lineage with
+        a reliable checkpoint (written to the shared checkpoint folder).
+
+        For a single job whose result reads those facts through several
+        branches (the summary reads them through churn, monthly revenue and
+        the churn split), this replaces one recomputation per branch with one
+        pass.  Call it before reading any mart."""
+        shared_root(self.spark)
+        self.__dict__["person_orders"] = self.person_orders.checkpoint(eager=True)
+        return self
+
     def release(self) -> None:
         for df in self._persisted:
             df.unpersist()

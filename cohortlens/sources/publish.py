@@ -62,7 +62,8 @@ def publish_view(df: DataFrame, name: str, layer: str | None = None) -> str:
 def publish_table(df: DataFrame, root: str, name: str, layer: str | None = None,
                   build_id: str | None = None) -> tuple[str, int]:
     """Store ``df`` as the new contents of table ``name``; returns its path and
-    row count.  The row count is read back from the written files."""
+    row count.  The count is read back from the written files (answered from
+    the Parquet footers, not by rescanning the data)."""
     spark = df.sparkSession
     build_id = build_id or new_build_id()
     base = layer_root(root, layer)

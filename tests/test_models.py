@@ -46,6 +46,8 @@ def test_churn_and_value_models(wh):
     cutoff = wh.as_of.select(F.col("as_of_date") - F.expr("INTERVAL 90 DAYS")).first()[0]
     expected = wh.orders.filter(F.col("order_purchased_at") <= F.lit(cutoff)).select("customer_unique_id").distinct()
     assert expected.count() == len(s)
+    churn.release()
+    value.release()
 
 
 def test_sentiment_ignores_case_accents_and_spaces(spark, wh):
@@ -63,3 +65,4 @@ def test_sentiment_ignores_case_accents_and_spaces(spark, wh):
              "review_id", models.vector_to_array("probability")[1].alias("low_score_probability")).collect()}
     assert abs(p["a"] - p["b"]) <= 0.05 and abs(p["c"] - p["d"]) <= 0.05
     assert p["a"] > p["c"]
+    run.release()
