@@ -203,3 +203,36 @@ def customer_survival_curve(churn: DataFrame, inactive_days: int = INACTIVE_DAYS
         F.col("t").cast("long").alias("days"), F.col("at_risk").cast("long"),
         F.col("d").cast("long").alias("churned"), surv.cast("double").alias("survival"),
     )
+
+
+def churn_by_first_experience(orders: DataFrame, lifecycle: DataFrame, reviews: DataFrame,
+                              churn: DataFrame) -> DataFrame:
+    """90-day churn rate by how a person's first order went: its delivery
+    ('on_time', 'late' against the estimate, or 'undelivered') and the lowest
+    1-5 review score it received ('low' up to 2, 'neutral' 3, 'high' 4 or 5,
+    'none').
+
+    The first order is the earliest distinct order (ties by order id), taken
+    with one partial aggregation per person; lifecycle and review rows are
+    reduced to the first orders before they are aggregated per order.
+    """
+    first = orders.groupBy("customer_unique_id").agg(
+        F.min(F.struct("order_purchased_at", "order_id")).alias("f")).select(
+        "customer_unique_id", F.col("f.order_id").alias("order_id"))
+    firsts = first.select("order_id").distinct()
+    delivery = lifecycle.join(firsts, "order_id", "left_semi").groupBy("order_id").agg(
+        F.max(F.col("is_delivered").cast("int")).alias("delivered"),
+        F.max("days_from_estimated_delivery").alias("delay"))
+    scores = (reviews.filter(F.col("review_score").between(1, 5)).join(firsts, "order_id", "left_semi")
+              .groupBy("order_id").agg(F.min("review_score").alias("low_score")))
+    status = (F.when(F.coalesce(F.col("delivered"), F.lit(0)) == 0, "undelivered")
+              .when(F.col("delay") > 0, "late").otherwise("on_time"))
+    review = (F.when(F.col("low_score").isNull(), "none").when(F.col("low_score") <= 2, "low")
+              .when(F.col("low_score") == 3, "neutral").otherwise("high"))
+    j = (first.join(delivery, "order_id", "left").join(scores, "order_id", "left")
+         .join(churn.select("customer_unique_id", "is_churned_90d"), "customer_unique_id", "inner"))
+    agg = j.groupBy(status.alias("first_delivery"), review.alias("first_review")).agg(
+        F.count(F.lit(1)).alias("customers"), F.count_if("is_churned_90d").alias("churned_customers"))
+    return agg.select("first_delivery", "first_review", F.col("customers").cast("long"),
+                      F.col("churned_customers").cast("long"),
+                      safe_ratio("churned_customers", "customers").alias("churn_rate"))

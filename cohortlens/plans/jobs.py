@@ -391,3 +391,14 @@ def next_quarter_value_model(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def review_sentiment_model(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _store(spark, "review_sentiment_model", models.review_sentiment(_wh(spark, raw_dir).stg_order_reviews))
+
+
+# further reports
+def seller_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return cohorts.seller_retention(wh.stg_order_items, wh.stg_orders)
+
+
+def churn_by_first_experience(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return churn.churn_by_first_experience(wh.orders, wh.order_lifecycle, wh.stg_order_reviews, wh.customer_churn)

@@ -710,6 +710,52 @@ LEFT JOIN stg_geolocation gs ON gs.zip_code_prefix = s.seller_zip_code_prefix
 """
 
 
+SELLER_RETENTION = ANALYTICS + """,
+seller_activity AS (
+    SELECT DISTINCT i.seller_id, om.order_month AS activity_month
+    FROM stg_order_items i JOIN order_month_of om ON om.order_id = i.order_id
+),
+seller_cohort AS (SELECT seller_id, min(activity_month) AS cohort_month FROM seller_activity GROUP BY seller_id),
+seller_sizes AS (SELECT cohort_month, count(*) AS n FROM seller_cohort GROUP BY cohort_month)
+SELECT c.cohort_month, a.activity_month,
+       CAST(""" + MONTHS_BETWEEN.format(a="c.cohort_month", b="a.activity_month") + """ AS BIGINT) AS months_since_cohort,
+       CAST(s.n AS BIGINT) AS cohort_sellers, CAST(count(*) AS BIGINT) AS active_sellers,
+       CAST(count(*) AS DOUBLE) / s.n AS retention_rate
+FROM seller_activity a JOIN seller_cohort c ON c.seller_id = a.seller_id JOIN seller_sizes s ON s.cohort_month = c.cohort_month
+GROUP BY c.cohort_month, a.activity_month, s.n
+"""
+
+CHURN_BY_FIRST_EXPERIENCE = ANALYTICS + """,
+first_order AS (
+    SELECT customer_unique_id, order_id FROM (
+        SELECT customer_unique_id, order_id,
+               row_number() OVER (PARTITION BY customer_unique_id ORDER BY order_purchased_at, order_id) AS rn
+        FROM dist_orders) t WHERE rn = 1
+),
+first_delivery AS (
+    SELECT order_id, max(CASE WHEN is_delivered THEN 1 ELSE 0 END) AS delivered, max(days_from_estimated_delivery) AS delay
+    FROM int_orders GROUP BY order_id
+),
+first_review AS (
+    SELECT order_id, min(review_score) AS low_score FROM stg_order_reviews
+    WHERE review_score BETWEEN 1 AND 5 GROUP BY order_id
+),
+labelled AS (
+    SELECT CASE WHEN coalesce(d.delivered, 0) = 0 THEN 'undelivered' WHEN d.delay > 0 THEN 'late' ELSE 'on_time' END AS first_delivery,
+           CASE WHEN r.low_score IS NULL THEN 'none' WHEN r.low_score <= 2 THEN 'low'
+                WHEN r.low_score = 3 THEN 'neutral' ELSE 'high' END AS first_review,
+           c.is_churned_90d
+    FROM first_order f
+    LEFT JOIN first_delivery d ON d.order_id = f.order_id
+    LEFT JOIN first_review r ON r.order_id = f.order_id
+    JOIN mart_customer_churn c ON c.customer_unique_id = f.customer_unique_id
+)
+SELECT first_delivery, first_review, CAST(count(*) AS BIGINT) AS customers,
+       CAST(count(*) FILTER (WHERE is_churned_90d) AS BIGINT) AS churned_customers,
+       CAST(count(*) FILTER (WHERE is_churned_90d) AS DOUBLE) / count(*) AS churn_rate
+FROM labelled GROUP BY 1, 2
+"""
+
 def _duplicate_key_sql() -> str:
     from cohortlens.sources.schemas import NATURAL_KEYS
 
@@ -813,4 +859,6 @@ REFERENCE_SQL: dict[str, str] = {
     "duplicate_key_report": DUPLICATE_KEY_REPORT,
     "raw_profile": RAW_PROFILE,
     "late_landing_report": LATE_LANDING_REPORT,
+    "seller_retention": SELLER_RETENTION,
+    "churn_by_first_experience": CHURN_BY_FIRST_EXPERIENCE,
 }
