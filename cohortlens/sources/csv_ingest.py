@@ -67,6 +67,23 @@ def _exists(spark: SparkSession, csv_dir: str, table: str) -> bool:
         raise
 
 
+def header_names(spark: SparkSession, csv_dir: str, table: str) -> list[str]:
+    """Column names in the first line of the table's file (one line read)."""
+    first = spark.read.options(header=False, quote='"', escape='"', inferSchema=False).csv(
+        csv_path(csv_dir, table)).limit(1).collect()
+    return [v for v in first[0]] if first else []
+
+
+def check_header(spark: SparkSession, csv_dir: str, table: str) -> None:
+    """Raise when the header names differ from the declared columns.  Tables
+    named by position only need the right number of columns."""
+    found = header_names(spark, csv_dir, table)
+    expected = RAW_SCHEMAS[table].fieldNames()
+    ok = len(found) == len(expected) if table in POSITIONAL_TABLES else found == expected
+    if not ok:
+        raise ValueError(f"{table}: header {found} does not match the declared columns {expected}")
+
+
 def ingest_csv(spark: SparkSession, csv_dir: str, table: str, out_location: str) -> int:
     """Load one table, replacing its previous load; returns its row count."""
     out = table_path(out_location, table)
@@ -78,12 +95,16 @@ def load_raw_files(spark: SparkSession, csv_dir: str, out_location: str) -> Data
     """Load every present raw table; the seven core files are required and
     the geolocation and translation files are skipped when absent.
 
-    All required files are confirmed present before anything is written.
-    Returns one row per table loaded with its data rows and columns.
+    All required files are confirmed present, and every header is checked,
+    before anything is written; each file's header is checked again while it
+    is parsed.  Returns one row per table loaded with its data rows and
+    columns.
     """
     missing = [t for t in REQUIRED_TABLES if not _exists(spark, csv_dir, t)]
     if missing:
         raise FileNotFoundError(f"required raw files missing under {csv_dir}: {', '.join(missing)}")
     tables = list(REQUIRED_TABLES) + [t for t in OPTIONAL_TABLES if _exists(spark, csv_dir, t)]
+    for t in tables:
+        check_header(spark, csv_dir, t)
     loaded = [(t, ingest_csv(spark, csv_dir, t, out_location), len(RAW_SCHEMAS[t].fields)) for t in tables]
     return spark.createDataFrame(loaded, LOAD_SCHEMA)

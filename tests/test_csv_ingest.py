@@ -62,12 +62,14 @@ def test_load_keeps_text_and_skips_absent_optional(spark, scratch_dir):
     assert scan_source(spark, out, "raw_customers").count() == 3
 
 
-def test_bad_header_fails(spark, scratch_dir):
+def test_bad_header_fails_before_anything_is_written(spark, scratch_dir):
     files = dict(FILES)
     files["raw_sellers"] = "seller_id,zip,seller_city,seller_state\ns1,01001,campinas,SP\n"
     csv_dir = write_files(os.path.join(scratch_dir, "csv"), files)
-    with pytest.raises(Exception):
-        load_raw_files(spark, csv_dir, os.path.join(scratch_dir, "raw"))
+    out = os.path.join(scratch_dir, "raw")
+    with pytest.raises(ValueError):
+        load_raw_files(spark, csv_dir, out)
+    assert not os.path.exists(out)
 
 
 def test_malformed_value_fails(spark, scratch_dir):
