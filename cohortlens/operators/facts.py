@@ -7,15 +7,15 @@ other.
 
 Repeated landings of an order give it k lifecycle rows, and the revenue facts
 then give k revenue rows, so every pairing of the two counts that order k^2
-times.  Rather than materialise that pairing with a second wide join, the
-order-level money table carries k (``lifecycle_rows``) and the consumers
-multiply by it: the totals are identical, the join is one-to-one on the order
-key, and a badly repeated order cannot blow up the row count.
+times.  Rather than materialise that pairing with a second wide join, each
+lifecycle row carries k and the consumers multiply its money by k: the
+totals are identical, the join is one-to-one on the order key, and a badly
+repeated order cannot blow up the row count.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import day_diff, month_start, zero_money
@@ -94,23 +94,43 @@ def order_revenue(lifecycle: DataFrame, money: DataFrame) -> DataFrame:
     )
 
 
+def money_by_order(items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per order_id found on lines or payments: GMV and payments.  Both sides
+    are aggregated by order_id, so the full join between them needs no
+    further exchange."""
+    m = item_totals(items).join(payment_totals(payments), on="order_id", how="full")
+    subtotal = F.coalesce(F.col("items_subtotal"), zero_money(28))
+    freight = F.coalesce(F.col("freight_total"), zero_money(28))
+    return m.select(
+        "order_id",
+        (subtotal + freight).cast("decimal(29,2)").alias("order_gmv"),
+        F.coalesce(F.col("payment_total"), zero_money(28)).cast("decimal(28,2)").alias("payment_total"),
+    )
+
+
 def person_orders(lifecycle: DataFrame, money: DataFrame) -> DataFrame:
     """Lifecycle rows with a person, each carrying its order's money weighted
-    by the number of revenue rows it pairs with (``pair_weight`` = k).
-
-    Persons with NULL keys are removed here, before any shuffle by person, so
-    they cannot form one huge NULL partition.
+    by the number of revenue rows it pairs with (``pair_weight`` = k, the
+    order's number of lifecycle rows).
+
+    ``money`` is :func:`money_by_order`.  k is a count over a window by
+    order_id, which shares the one shuffle of the lifecycle by order_id that
+    the money join needs; the orders and customers are scanned and joined
+    once.  Rows without a person are removed after k is counted (they still
+    count towards k) and before anything is shuffled by person, so they
+    cannot form one huge NULL partition.
     """
-    lc = lifecycle.filter(F.col("customer_unique_id").isNotNull()).select(
+    k = F.count(F.lit(1)).over(Window.partitionBy("order_id"))
+    lc = lifecycle.select(
         "order_id", "customer_unique_id", "order_purchased_at", "is_delivered",
         month_start("order_purchased_at").alias("order_month"),
-    )
-    w = F.col("lifecycle_rows")
+    ).withColumn("pair_weight", k).filter(F.col("customer_unique_id").isNotNull())
+    w = F.col("pair_weight")
     return lc.join(money, on="order_id", how="left").select(
         "order_id", "customer_unique_id", "order_purchased_at", "order_month", "is_delivered",
-        F.coalesce(w, F.lit(1)).cast("long").alias("pair_weight"),
-        (F.coalesce(w, F.lit(1)) * F.coalesce(F.col("order_gmv"), zero_money(29))).alias("weighted_gmv"),
-        (F.coalesce(w, F.lit(1)) * F.coalesce(F.col("payment_total"), zero_money(28))).alias("weighted_payments"),
+        w.cast("long").alias("pair_weight"),
+        (w * F.coalesce(F.col("order_gmv"), zero_money(29))).alias("weighted_gmv"),
+        (w * F.coalesce(F.col("payment_total"), zero_money(28))).alias("weighted_payments"),
     )
 
 

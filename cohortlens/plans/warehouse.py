@@ -93,9 +93,13 @@ class Warehouse:
     def order_revenue(self) -> DataFrame:
         return facts.order_revenue(self.order_lifecycle, self.order_money)
 
+    @cached_property
+    def money_by_order(self) -> DataFrame:
+        return facts.money_by_order(self.stg_order_items, self.stg_order_payments)
+
     @cached_property
     def person_orders(self) -> DataFrame:
-        return facts.person_orders(self.order_lifecycle, self.order_money)
+        return facts.person_orders(self.order_lifecycle, self.money_by_order)
 
     @cached_property
     def customer_rollup(self) -> DataFrame:
