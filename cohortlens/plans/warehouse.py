@@ -124,7 +124,8 @@ class Warehouse:
 
     @cached_property
     def cohort_retention(self) -> DataFrame:
-        return marts.cohort_retention(self.customer_cohorts, self.order_lifecycle)
+        # The person rows of the lifecycle, already shared with the other marts.
+        return marts.cohort_retention(self.customer_cohorts, self.person_orders)
 
     @cached_property
     def customer_churn(self) -> DataFrame:
