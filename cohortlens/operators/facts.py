@@ -57,24 +57,27 @@ def payment_totals(payments: DataFrame) -> DataFrame:
     return payments.groupBy("order_id").agg(F.sum("payment_value").alias("payment_total"))
 
 
-def order_money(lifecycle: DataFrame, items: DataFrame, payments: DataFrame) -> DataFrame:
-    """One row per order_id of the lifecycle: money facts plus ``lifecycle_rows``.
+MONEY_TYPES = (
+    ("items_subtotal", "decimal(28,2)"), ("freight_total", "decimal(28,2)"), ("order_gmv", "decimal(29,2)"),
+    ("payment_total", "decimal(28,2)"), ("item_count", "bigint"), ("payment_minus_gmv", "decimal(30,2)"),
+)
 
-    All three inputs are aggregated by ``order_id`` before joining, so the two
-    joins run on identically partitioned sides and add no further exchange.
-    Lines and payments of orders absent from the lifecycle drop out.
-    """
-    k = lifecycle.groupBy("order_id").agg(F.count(F.lit(1)).alias("lifecycle_rows"))
-    it = item_totals(items)
-    pay = payment_totals(payments)
-    m = k.join(it, on="order_id", how="left").join(pay, on="order_id", how="left")
+
+def money_by_order(items: DataFrame, payments: DataFrame) -> DataFrame:
+    """Per order_id found on lines or payments: item subtotal, freight, GMV,
+    payments, line count and payments minus GMV (a missing side counts 0).
+
+    Both sides are aggregated by order_id before they meet, so lines and
+    payments never multiply each other, and the full join between the two
+    aggregates runs on identically partitioned inputs with no further
+    exchange."""
+    m = item_totals(items).join(payment_totals(payments), on="order_id", how="full")
     subtotal = F.coalesce(F.col("items_subtotal"), zero_money(28)).cast("decimal(28,2)")
     freight = F.coalesce(F.col("freight_total"), zero_money(28)).cast("decimal(28,2)")
     paid = F.coalesce(F.col("payment_total"), zero_money(28)).cast("decimal(28,2)")
     gmv = (subtotal + freight).cast("decimal(29,2)")
     return m.select(
-        F.col("order_id"),
-        F.col("lifecycle_rows"),
+        "order_id",
         subtotal.alias("items_subtotal"),
         freight.alias("freight_total"),
         gmv.alias("order_gmv"),
@@ -84,28 +87,21 @@ def order_money(lifecycle: DataFrame, items: DataFrame, payments: DataFrame) ->
     )
 
 
+def _with_money(order_ids: DataFrame, money: DataFrame) -> DataFrame:
+    """Attach money to order ids; an order with no lines and no payments gets 0."""
+    j = order_ids.join(money, on="order_id", how="left")
+    return j.select("order_id", *[F.coalesce(F.col(c), F.lit(0).cast(t)).cast(t).alias(c) for c, t in MONEY_TYPES])
+
+
 def order_revenue(lifecycle: DataFrame, money: DataFrame) -> DataFrame:
-    """One revenue row per lifecycle row: item subtotal, freight, GMV,
-    payments, line count and payments minus GMV of its order."""
-    rows = lifecycle.select("order_id")
-    return rows.join(money, on="order_id", how="left").select(
-        "order_id", "items_subtotal", "freight_total", "order_gmv",
-        "payment_total", "item_count", "payment_minus_gmv",
-    )
+    """One revenue row per lifecycle row: the money of its order.  Lines and
+    payments of orders absent from the lifecycle drop out."""
+    return _with_money(lifecycle.select("order_id"), money)
 
 
-def money_by_order(items: DataFrame, payments: DataFrame) -> DataFrame:
-    """Per order_id found on lines or payments: GMV and payments.  Both sides
-    are aggregated by order_id, so the full join between them needs no
-    further exchange."""
-    m = item_totals(items).join(payment_totals(payments), on="order_id", how="full")
-    subtotal = F.coalesce(F.col("items_subtotal"), zero_money(28))
-    freight = F.coalesce(F.col("freight_total"), zero_money(28))
-    return m.select(
-        "order_id",
-        (subtotal + freight).cast("decimal(29,2)").alias("order_gmv"),
-        F.coalesce(F.col("payment_total"), zero_money(28)).cast("decimal(28,2)").alias("payment_total"),
-    )
+def order_money(lifecycle: DataFrame, money: DataFrame) -> DataFrame:
+    """One row per distinct order_id of the lifecycle with its money."""
+    return _with_money(lifecycle.select("order_id").distinct(), money)
 
 
 def person_orders(lifecycle: DataFrame, money: DataFrame) -> DataFrame:

@@ -276,7 +276,7 @@ def payment_mix_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 def state_revenue_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = _wh(spark, raw_dir)
-    return revenue.state_revenue_monthly(wh.order_lifecycle, wh.order_money, wh.stg_customers)
+    return revenue.state_revenue_monthly(wh.order_lifecycle, wh.money_by_order, wh.stg_customers)
 
 
 def category_revenue_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:

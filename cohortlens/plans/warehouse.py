@@ -87,11 +87,11 @@ class Warehouse:
 
     @cached_property
     def order_money(self) -> DataFrame:
-        return facts.order_money(self.order_lifecycle, self.stg_order_items, self.stg_order_payments)
+        return facts.order_money(self.order_lifecycle, self.money_by_order)
 
     @cached_property
     def order_revenue(self) -> DataFrame:
-        return facts.order_revenue(self.order_lifecycle, self.order_money)
+        return facts.order_revenue(self.order_lifecycle, self.money_by_order)
 
     @cached_property
     def money_by_order(self) -> DataFrame:
@@ -108,7 +108,7 @@ class Warehouse:
     @cached_property
     def orders(self) -> DataFrame:
         """Distinct orders with a person and a purchase time, money once each."""
-        return facts.distinct_orders(self.order_lifecycle, self.order_money)
+        return facts.distinct_orders(self.order_lifecycle, self.money_by_order)
 
     @cached_property
     def as_of(self) -> DataFrame:
@@ -154,7 +154,7 @@ class Warehouse:
         """Keep the facts read by several marts, so a full build scans and
         joins the raw tables once.  Executors that are lost recompute their
         blocks from lineage."""
-        for df in (self.order_money, self.person_orders, self.customer_churn):
+        for df in (self.money_by_order, self.person_orders, self.customer_churn):
             df.persist(StorageLevel.MEMORY_AND_DISK)
             self._persisted.append(df)
         return self
