@@ -43,20 +43,6 @@ def order_lifecycle(orders: DataFrame, customers: DataFrame) -> DataFrame:
     )
 
 
-def item_totals(items: DataFrame) -> DataFrame:
-    """Per order: item subtotal, freight and line count (partial aggregation
-    happens map-side, so a large order costs one row per task)."""
-    return items.groupBy("order_id").agg(
-        F.sum("item_price").alias("items_subtotal"),
-        F.sum("item_freight_value").alias("freight_total"),
-        F.count(F.lit(1)).alias("item_count"),
-    )
-
-
-def payment_totals(payments: DataFrame) -> DataFrame:
-    return payments.groupBy("order_id").agg(F.sum("payment_value").alias("payment_total"))
-
-
 MONEY_TYPES = (
     ("items_subtotal", "decimal(28,2)"), ("freight_total", "decimal(28,2)"), ("order_gmv", "decimal(29,2)"),
     ("payment_total", "decimal(28,2)"), ("item_count", "bigint"), ("payment_minus_gmv", "decimal(30,2)"),
@@ -67,11 +53,19 @@ def money_by_order(items: DataFrame, payments: DataFrame) -> DataFrame:
     """Per order_id found on lines or payments: item subtotal, freight, GMV,
     payments, line count and payments minus GMV (a missing side counts 0).
 
-    Both sides are aggregated by order_id before they meet, so lines and
-    payments never multiply each other, and the full join between the two
-    aggregates runs on identically partitioned inputs with no further
-    exchange."""
-    m = item_totals(items).join(payment_totals(payments), on="order_id", how="full")
+    Lines and payments are stacked into one input and summed per order_id in
+    a single aggregation: each side is reduced before anything meets the
+    other (so they never multiply), both tables go through one shuffle, and
+    the result stays partitioned by order_id for the join that follows."""
+    null_money = F.lit(None).cast("decimal(18,2)")
+    lines = items.select("order_id", F.col("item_price").alias("price"),
+                         F.col("item_freight_value").alias("freight"), F.lit(1).alias("line"),
+                         null_money.alias("paid"))
+    paid_rows = payments.select("order_id", null_money.alias("price"), null_money.alias("freight"),
+                                F.lit(0).alias("line"), F.col("payment_value").alias("paid"))
+    m = lines.unionByName(paid_rows).groupBy("order_id").agg(
+        F.sum("price").alias("items_subtotal"), F.sum("freight").alias("freight_total"),
+        F.sum("line").alias("item_count"), F.sum("paid").alias("payment_total"))
     subtotal = F.coalesce(F.col("items_subtotal"), zero_money(28)).cast("decimal(28,2)")
     freight = F.coalesce(F.col("freight_total"), zero_money(28)).cast("decimal(28,2)")
     paid = F.coalesce(F.col("payment_total"), zero_money(28)).cast("decimal(28,2)")
