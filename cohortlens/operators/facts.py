@@ -119,6 +119,8 @@ def person_orders(lifecycle: DataFrame, money: DataFrame) -> DataFrame:
     return lc.join(money, on="order_id", how="left").select(
         "order_id", "customer_unique_id", "order_purchased_at", "order_month", "is_delivered",
         w.cast("long").alias("pair_weight"),
+        F.coalesce(F.col("order_gmv"), zero_money(29)).cast("decimal(29,2)").alias("order_gmv"),
+        F.coalesce(F.col("payment_total"), zero_money(28)).cast("decimal(28,2)").alias("payment_total"),
         (w * F.coalesce(F.col("order_gmv"), zero_money(29))).alias("weighted_gmv"),
         (w * F.coalesce(F.col("payment_total"), zero_money(28))).alias("weighted_payments"),
     )
@@ -150,17 +152,14 @@ def customer_rollup(person_order_rows: DataFrame) -> DataFrame:
     )
 
 
-def distinct_orders(lifecycle: DataFrame, money: DataFrame) -> DataFrame:
+def distinct_orders(person_order_rows: DataFrame) -> DataFrame:
     """Distinct (order_id, customer_unique_id, order_purchased_at) of lifecycle
-    rows with a person and a purchase time, each with its money once."""
-    o = (
-        lifecycle.filter(F.col("customer_unique_id").isNotNull() & F.col("order_purchased_at").isNotNull())
-        .select("order_id", "customer_unique_id", "order_purchased_at")
-        .distinct()
-    )
-    return o.join(money.select("order_id", "order_gmv", "payment_total"), on="order_id", how="left").select(
-        "order_id", "customer_unique_id", "order_purchased_at",
-        month_start("order_purchased_at").alias("order_month"),
-        F.coalesce(F.col("order_gmv"), zero_money(29)).alias("order_gmv"),
-        F.coalesce(F.col("payment_total"), zero_money(28)).alias("payment_total"),
-    )
+    rows with a person and a purchase time, each with its money once.
+
+    Built from the person rows of :func:`person_orders`, so jobs that need
+    both the distinct orders and the per-person facts share one computation
+    of the order facts."""
+    return (person_order_rows.filter(F.col("order_purchased_at").isNotNull())
+            .select("order_id", "customer_unique_id", "order_purchased_at", "order_month",
+                    "order_gmv", "payment_total")
+            .distinct())

@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from cohortlens.functions.columns import add_months_ntz, day_diff, month_start, safe_ratio
+from cohortlens.functions.columns import day_diff, month_index, month_start, safe_ratio
 from cohortlens.operators.ranking import count_below
 
 
@@ -85,22 +85,23 @@ def order_reconciliation_exceptions(money: DataFrame, tolerance: str = "1.00") -
 
 def revenue_growth_monthly(monthly: DataFrame) -> DataFrame:
     """Month-over-month growth and trailing three-month payments.  Missing
-    calendar months count as 0 in the trailing sum and as no previous month."""
-    m = monthly.filter(F.col("order_month").isNotNull()).select("order_month", "total_payments")
-    shifted = [
-        m.select(add_months_ntz("order_month", F.lit(k)).alias("order_month"),
-                 F.col("total_payments").alias(f"p{k}"))
-        for k in (1, 2)
-    ]
-    j = m.join(shifted[0], "order_month", "left").join(shifted[1], "order_month", "left")
-    prev = F.col("p1")
+    calendar months count as 0 in the trailing sum and as no previous month.
+
+    Range frames over the month index look up calendar neighbours directly;
+    the input has one row per month, so a window over all of it is small."""
+    m = monthly.filter(F.col("order_month").isNotNull()).select(
+        "order_month", "total_payments", month_index("order_month").alias("mi"))
+    by_month = Window.orderBy("mi")
+    prev = F.sum("total_payments").over(by_month.rangeBetween(-1, -1))
+    trailing = F.sum("total_payments").over(by_month.rangeBetween(-2, 0))
+    j = m.select("order_month", "total_payments", prev.alias("p1"), trailing.alias("t3"))
+    p1 = F.col("p1")
     return j.select(
         "order_month", F.col("total_payments").cast("decimal(38,2)"),
-        prev.cast("decimal(38,2)").alias("previous_payments"),
-        (F.try_divide(F.col("total_payments").cast("double"), F.when(prev != 0, prev.cast("double"))) - 1
+        p1.cast("decimal(38,2)").alias("previous_payments"),
+        (F.try_divide(F.col("total_payments").cast("double"), F.when(p1 != 0, p1.cast("double"))) - 1
          ).alias("mom_growth"),
-        (F.col("total_payments") + F.coalesce(prev, _zero()) + F.coalesce("p2", _zero())
-         ).cast("decimal(38,2)").alias("trailing_3m_payments"),
+        F.col("t3").cast("decimal(38,2)").alias("trailing_3m_payments"),
     )
 
 

@@ -78,7 +78,7 @@ def customer_cohorts(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _wh(spark, raw_dir).cohort_retention
+    return _shared(spark, raw_dir).cohort_retention
 
 
 def customer_churn(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -89,10 +89,10 @@ def monthly_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _wh(spark, raw_dir).monthly_revenue
 
 
-def _shared(spark: SparkSession, raw_dir: str) -> Warehouse:
-    """A warehouse whose per-person order facts are computed once, for jobs
-    that read them through several branches."""
-    return _wh(spark, raw_dir).checkpoint_shared_facts()
+def _shared(spark: SparkSession, raw_dir: str, *names: str) -> Warehouse:
+    """A warehouse whose per-person order facts (and any other named facts)
+    are computed once, for jobs that read them through several branches."""
+    return _wh(spark, raw_dir).checkpoint_shared_facts(("person_orders",) + names)
 
 
 def monthly_revenue_by_churn(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -190,22 +190,22 @@ def validate_churn_flag(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def validate_retention_bounds(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return validation.validate_retention_bounds(_wh(spark, raw_dir).cohort_retention)
+    return validation.validate_retention_bounds(_shared(spark, raw_dir).cohort_retention)
 
 
 # cohort analytics
 def cohort_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
-    wh = _wh(spark, raw_dir)
+    wh = _shared(spark, raw_dir)
     return cohorts.cohort_revenue(wh.orders, wh.customer_cohorts)
 
 
 def retention_heatmap(spark: SparkSession, raw_dir: str) -> DataFrame:
-    wh = _wh(spark, raw_dir)
+    wh = _shared(spark, raw_dir)
     return cohorts.retention_heatmap(wh.cohort_retention, wh.customer_cohorts)
 
 
 def cohort_ltv_curve(spark: SparkSession, raw_dir: str) -> DataFrame:
-    wh = _wh(spark, raw_dir)
+    wh = _shared(spark, raw_dir)
     return cohorts.cohort_ltv_curve(wh.orders, wh.customer_cohorts)
 
 
@@ -218,7 +218,7 @@ def time_to_second_order(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def new_vs_returning_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
-    wh = _wh(spark, raw_dir)
+    wh = _shared(spark, raw_dir)
     return cohorts.new_vs_returning_revenue(wh.orders, wh.customer_cohorts)
 
 
@@ -326,7 +326,8 @@ def customer_geo_enrichment(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def seller_customer_distance(spark: SparkSession, raw_dir: str) -> DataFrame:
-    wh = _wh(spark, raw_dir)
+    # The zip centroids serve both ends of every pair: compute them once.
+    wh = _wh(spark, raw_dir).checkpoint_shared_facts(("stg_geolocation",))
     return geo.seller_customer_distance(wh.stg_order_items, wh.stg_orders, wh.stg_customers, wh.stg_sellers,
                                         wh.stg_geolocation)
 
@@ -400,5 +401,5 @@ def seller_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def churn_by_first_experience(spark: SparkSession, raw_dir: str) -> DataFrame:
-    wh = _wh(spark, raw_dir)
+    wh = _shared(spark, raw_dir)
     return churn.churn_by_first_experience(wh.orders, wh.order_lifecycle, wh.stg_order_reviews, wh.customer_churn)

@@ -108,7 +108,7 @@ class Warehouse:
     @cached_property
     def orders(self) -> DataFrame:
         """Distinct orders with a person and a purchase time, money once each."""
-        return facts.distinct_orders(self.order_lifecycle, self.money_by_order)
+        return facts.distinct_orders(self.person_orders)
 
     @cached_property
     def as_of(self) -> DataFrame:
@@ -159,16 +159,17 @@ class Warehouse:
             self._persisted.append(df)
         return self
 
-    def checkpoint_shared_facts(self) -> "Warehouse":
-        """Compute the per-person order facts once and cut their lineage with
-        a reliable checkpoint (written to the shared checkpoint folder).
+    def checkpoint_shared_facts(self, names: tuple[str, ...] = ("person_orders",)) -> "Warehouse":
+        """Compute the named facts once and cut their lineage with a reliable
+        checkpoint (written to the shared checkpoint folder).
 
-        For a single job whose result reads those facts through several
-        branches (the summary reads them through churn, monthly revenue and
+        For a single job whose result reads a fact through several branches
+        (the summary reads the person rows through churn, monthly revenue and
         the churn split), this replaces one recomputation per branch with one
-        pass.  Call it before reading any mart."""
+        pass.  Call it before reading anything built on those facts."""
         shared_root(self.spark)
-        self.__dict__["person_orders"] = self.person_orders.checkpoint(eager=True)
+        for name in names:
+            self.__dict__[name] = getattr(self, name).checkpoint(eager=True)
         return self
 
     def release(self) -> None:
