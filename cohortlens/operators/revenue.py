@@ -39,8 +39,9 @@ def customer_value_segments(orders: DataFrame) -> DataFrame:
     per_seg = per_person.groupBy(seg.alias("segment")).agg(
         F.count(F.lit(1)).alias("customers"), F.sum("n").alias("orders"),
         F.sum("gmv").alias("gmv"), F.sum("payments").alias("payments"))
-    total = per_seg.agg(F.sum("gmv").alias("all_gmv"))
-    return per_seg.crossJoin(F.broadcast(total)).select(
+    # At most four segment rows: a window over all of them is tiny.
+    total = F.sum("gmv").over(Window.partitionBy(F.lit(1)))
+    return per_seg.withColumn("all_gmv", total).select(
         "segment", F.col("customers").cast("long"), F.col("orders").cast("long"),
         F.col("gmv").cast("decimal(38,2)"), F.col("payments").cast("decimal(38,2)"),
         safe_ratio("gmv", "all_gmv").alias("gmv_share"))

@@ -334,7 +334,9 @@ def seller_customer_distance(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # approximate aggregates
 def approx_monthly_buyers(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return approx.approx_monthly_buyers(_wh(spark, raw_dir).order_lifecycle)
+    # Person rows of the lifecycle, computed once for the estimate and the
+    # exact recount of small months.
+    return approx.approx_monthly_buyers(_shared(spark, raw_dir).person_orders)
 
 
 def approx_order_value_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:
