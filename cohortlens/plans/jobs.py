@@ -121,7 +121,8 @@ def check_accepted_values(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def check_expression(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return contracts.expression_report(build.model_frames(_wh(spark, raw_dir)))
+    # The rules read all six marts, which share the person rows.
+    return contracts.expression_report(build.model_frames(_shared(spark, raw_dir)))
 
 
 def check_contracts(spark: SparkSession, raw_dir: str) -> DataFrame:
