@@ -34,9 +34,13 @@ def shared_root(spark: SparkSession) -> str:
     folder is made here and set as the checkpoint folder.
     """
     configured = spark.conf.get("spark.checkpoint.dir", None)
+    current = spark.sparkContext.getCheckpointDir()
     if configured:
+        if not current:
+            # Named for the session but not yet given to the context, which
+            # DataFrame.checkpoint() needs.
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
     if current:
         return current.rstrip("/")
     root = tempfile.mkdtemp(prefix="cohortlens-")
