@@ -18,10 +18,12 @@ disappears with the cluster it belonged to.
 
 from __future__ import annotations
 
+import sys
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupStateTimeout
@@ -35,6 +37,10 @@ from cohortlens.streaming.common import landed_files, read_or_empty, run_to_end,
 INACTIVE_DAYS = 90
 DAY = 86400
 
+# The state function runs in Python workers; shipping this module's functions
+# by value means the workers need numpy and pandas, not this package.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
 STATE_SCHEMA = StructType([StructField("firsts", ArrayType(LongType())), StructField("lasts", ArrayType(LongType()))])
 CLUSTER_SCHEMA = StructType([
     StructField("customer_unique_id", StringType()), StructField("first_s", LongType()),
