@@ -355,11 +355,13 @@ def approx_top_products(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # incremental merges
 def upsert_order_snapshots(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return incremental.upsert_order_snapshots(spark, raw_dir, _run_root(spark, "order_snapshots"))
+    # Landings are merged a calendar year at a time; the result does not
+    # depend on the batch size.
+    return incremental.upsert_order_snapshots(spark, raw_dir, _run_root(spark, "order_snapshots"), period="year")
 
 
 def customer_address_history(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return incremental.customer_address_history(spark, raw_dir, _run_root(spark, "address_history"))
+    return incremental.customer_address_history(spark, raw_dir, _run_root(spark, "address_history"), period="year")
 
 
 # models
