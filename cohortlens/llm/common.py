@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.sources.publish import new_build_id, shared_root
@@ -33,7 +34,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 def text_slices(batch: pa.RecordBatch, column: str = "text") -> Iterator[pa.RecordBatch]:
     """Runs of rows holding about SLICE_BYTES of text; a longer text comes alone."""
     start = size = 0
-    lengths = [0 if x is None else x for x in pa.compute.binary_length(batch.column(column)).to_pylist()]
+    lengths = [0 if x is None else x for x in pc.binary_length(batch.column(column)).to_pylist()]
     for i, n in enumerate(lengths):
         if i > start and size + n > SLICE_BYTES:
             yield batch.slice(start, i - start)
