@@ -19,14 +19,14 @@ from cohortlens.llm.common import read_table, stored, text_slices
 from cohortlens.llm.language import held_out
 from cohortlens.llm.letters import letter_grams
 
-WIDTH = 5
+WIDTH = 4
 TABLE_BITS = 20
 #: Labelled texts of each class that training reads; a larger class is sampled by id.
 TRAINING_TEXTS = 6_000
 #: N-grams that the regression weighs: those that tell the classes apart best.
-FEATURES = 2_000
+FEATURES = 1_000
 SMOOTHING = 1.0
-PENALTY = 1e-3
+PENALTY = 1e-4
 STEPS = 1_000
 TOXIC_FROM = 0.7
 
@@ -160,6 +160,18 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     return docs.select("doc_id", "text").mapInArrow(run, "doc_id long, score double, predicted int")
 
 
+def without_toxic(docs: DataFrame, model: ToxicityModel) -> DataFrame:
+    """All columns of the rows of ``docs`` whose ``text`` is not predicted toxic."""
+    shared = docs.sparkSession.sparkContext.broadcast(model)
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for part in text_slices(batch):
+                yield part.filter(pa.array(shared.value.scores(_strings(part)) < TOXIC_FROM))
+
+    return docs.mapInArrow(run, docs.schema)
+
+
 def document_toxicity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Toxicity of every document, learned from the labels of two thirds of them."""
     docs = read_table(spark, tables_dir, "documents")
