@@ -19,12 +19,14 @@ from cohortlens.llm.common import read_table, stored, text_slices
 from cohortlens.llm.language import held_out
 from cohortlens.llm.letters import letter_grams
 
-WIDTH = 4
+WIDTH = 6
 TABLE_BITS = 20
 #: Labelled texts of each class that training reads; a larger class is sampled by id.
 TRAINING_TEXTS = 6_000
-#: N-grams that the regression weighs: those that tell the classes apart best.
-FEATURES = 1_000
+#: N-grams that the regression weighs: the surest signs of toxic texts, if
+#: their share in those is so many standard errors above that in others.
+FEATURES = 3_000
+LEAST_ERRORS = 5
 SMOOTHING = 1.0
 PENALTY = 1e-4
 STEPS = 1_000
@@ -61,7 +63,7 @@ def _regress(sets: list[np.ndarray], ratio: np.ndarray, toxic: np.ndarray) -> tu
     """Logistic regression with an L2 penalty, by accelerated gradient steps.
     ``sets`` are feature numbers; both classes count equally."""
     sizes = np.array([len(s) for s in sets])
-    row, column = np.repeat(np.arange(len(sets)), sizes), np.concatenate(sets).astype(np.int64)
+    row, column = np.repeat(np.arange(len(sets)), sizes), np.concatenate([*sets, np.zeros(0)]).astype(np.int64)
     value = ratio[column]
     balance = np.where(toxic, 0.5 / max(toxic.sum(), 1), 0.5 / max((~toxic).sum(), 1))
     # The largest curvature, by power iteration over features and intercept.
@@ -123,9 +125,11 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
         holders += np.frombuffer(r["holders"], np.int32).reshape(2, -1)
     share = (holders + SMOOTHING) / (texts[:, None] + 2 * SMOOTHING)
     ratio = np.log(share[1] / share[0])
-    # How sure a difference in shares is, in standard errors.
-    error = np.sqrt((share * (1 - share) / (texts[:, None] + 1)).sum(axis=0))
-    chosen = np.sort(np.argsort(-np.abs(share[1] - share[0]) / error, kind="stable")[:FEATURES])
+    every = holders.sum(axis=0) / max(texts.sum(), 1)
+    error = np.sqrt(np.maximum(every * (1 - every), 1e-12) * (1 / np.maximum(texts, 1)).sum())
+    surety = (holders[1] / max(texts[1], 1) - holders[0] / max(texts[0], 1)) / error
+    chosen = np.argsort(-surety, kind="stable")[:FEATURES]
+    chosen = np.sort(chosen[surety[chosen] >= LEAST_ERRORS])
     number = np.full(1 << TABLE_BITS, -1, np.int32)
     number[chosen] = np.arange(len(chosen))
 
