@@ -102,9 +102,10 @@ def exact_duplicates(docs: DataFrame, moduli: tuple = MODULI) -> DataFrame:
     suspects = stored(marked.join(groups, key, "left_semi").select("doc_id", *key), "suspects")
 
     # Copies collapse in the partial aggregation, so a group of any size is
-    # compared by its distinct chunks alone.
+    # compared by its distinct chunks alone.  The suspects grow with the texts,
+    # so they are never broadcast.
     chunks = (
-        texts.join(suspects.dropDuplicates(["doc_id"]), "doc_id")
+        texts.join(suspects.dropDuplicates(["doc_id"]).hint("merge"), "doc_id")
         .select(*key, F.posexplode(F.expr(
             f"transform(sequence(0, length(text) div {COMPARED_CHARS}), "
             f"i -> substr(text, i * {COMPARED_CHARS} + 1, {COMPARED_CHARS}))")).alias("i", "chunk"))

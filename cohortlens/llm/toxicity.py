@@ -26,7 +26,7 @@ TRAINING_TEXTS = 6_000
 #: N-grams that the regression weighs: the surest signs of toxic texts, if
 #: their share in those is so many standard errors above that in others.
 FEATURES = 3_000
-LEAST_ERRORS = 5
+LEAST_ERRORS = 4
 SMOOTHING = 1.0
 PENALTY = 1e-4
 STEPS = 1_000
