@@ -180,8 +180,9 @@ def _similar(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .where(100 * shared >= percent * (F.expr("size(x) + size(y)") - shared)).select("a", "b"))
 
 
-def _links(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
-    """Links that connect all similar documents of the lists.
+def _groups(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame | None:
+    """Components (``node``, ``component``) of the similar documents in the
+    lists; None if no list has two documents.
 
     ``postings``: token, doc_id, size, place (tokens before it in the
     document's order), own (tokens that only this document holds).
@@ -206,7 +207,7 @@ def _links(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame | No
                       .where((F.col("c") < F.col("d")) & (F.col("members") > done)).select("token"))
         now = stored(now.join(open_lists, "token", "left_semi"), "open_lists")
         if now.isEmpty():
-            return found
+            return component
         # Least changed first: the text that the others were copied from.
         order = Window.partitionBy("token").orderBy(F.col("own") / F.col("size"), "doc_id")
         heads = (now.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= leaders)
@@ -219,7 +220,7 @@ def _links(postings: DataFrame, sets: DataFrame, percent: int) -> DataFrame | No
         new = stored(_similar(pairs, sets, percent), "similar")
         found = new if found is None else found.unionByName(new)
         component = connected_components(found)
-        done, leaders = leaders, min(leaders * 4, leaders + 900)
+        done, leaders = leaders, min(leaders * 16, leaders + 900)
 
 
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataFrame:
@@ -268,10 +269,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         wanted = F.broadcast(wanted)
     sets = stored(docs.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"]).mapInArrow(
         _sets_of(width), "doc_id long, shingles array<long>"), "shingles")
-    links = _links(postings, sets, percent)
-    if links is not None:
-        found = connected_components(links).withColumnRenamed("node", "head")
-        member = (member.join(found, "head", "left")
+    groups = _groups(postings, sets, percent)
+    if groups is not None:
+        member = (member.join(groups.withColumnRenamed("node", "head"), "head", "left")
                   .select("doc_id", F.coalesce("component", "head").alias("component")))
     else:
         member = member.withColumnRenamed("head", "component")
