@@ -3,12 +3,15 @@
 from __future__ import annotations
 
 import os
+import re
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Distinct words whose ids a worker keeps.
-KEPT_WORDS = 400_000
+#: Distinct words, and parts of words, whose ids a worker keeps.
+KEPT_WORDS = 250_000
+#: Letters with end marks: two parts that the tokenizer always separates.
+PARTS = re.compile(r"([^\W\d_]+)([.,!?;:]*)")
 
 _loaded: dict[str, "WordTokenizer"] = {}
 
@@ -20,13 +23,15 @@ def default_path() -> str:
 class WordTokenizer:
     """Encodes texts word by word and remembers the ids of words.
 
-    Only for tokenizers that drop white space and treat the text between it
-    on its own, as ``word_bpe_49k.json`` does: there the ids of a text are
+    Only for tokenizers that lower-case, drop white space and treat the text
+    between it on its own, as ``word_bpe_49k.json`` does: there the ids of a text are
     those of its words, one after the other.
     """
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
+        self._parts: dict[str, tuple[int, ...]] = {}
+        self._older: dict[str, tuple[int, ...]] = {}
         self._forget()
 
     def _forget(self) -> None:
@@ -34,9 +39,26 @@ class WordTokenizer:
         self._ids = np.zeros(1 << 16, np.uint32)
         self._ends = np.zeros(1 << 14, np.int64)
 
+    def _encode(self, words: list[str]) -> list[tuple[int, ...]]:
+        """Ids of each word, from those of its parts."""
+        pairs = []
+        for word in words:
+            found = PARTS.fullmatch(word)
+            letters, marks = found.groups() if found else (word, "")
+            # Case makes no difference to the ids of plain letters.
+            pairs.append((letters.lower() if found and letters.isascii() else letters, marks))
+        if len(self._parts) > KEPT_WORDS:
+            # Parts in use move on from the older generation, the rest go.
+            self._parts, self._older = {}, self._parts
+        known, older = self._parts, self._older
+        new = {part for pair in pairs for part in pair} - known.keys()
+        known.update((part, older[part]) for part in new & older.keys())
+        new = list(new - known.keys())
+        known.update(zip(new, (tuple(x.ids) for x in self._tokenizer.encode_batch_fast(new, add_special_tokens=False))))
+        return [known[letters] + known[marks] for letters, marks in pairs]
+
     def _learn(self, words: list[str]) -> None:
-        encoded = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
-        ids = [x.ids for x in encoded]
+        ids = self._encode(words)
         known = len(self._number)
         used = int(self._ends[known - 1]) if known else 0
         ends = used + np.cumsum([len(x) for x in ids])
