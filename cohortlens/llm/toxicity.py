@@ -7,8 +7,10 @@ logistic regression over the scaled features then weighs them.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -35,11 +37,18 @@ TOXIC_FROM = 0.7
 
 @dataclass
 class ToxicityModel:
-    """``weights`` by n-gram bucket, log-count ratio times regression weight; 0 for others."""
+    """The n-gram ``buckets`` that count, and their ``values``: log-count ratio times regression weight."""
 
-    weights: np.ndarray
+    buckets: np.ndarray
+    values: np.ndarray
     intercept: float
 
+    @cached_property
+    def weights(self) -> np.ndarray:
+        table = np.zeros(1 << TABLE_BITS)
+        table[self.buckets] = self.values
+        return table
+
     def scores(self, texts: Sequence[str]) -> np.ndarray:
         buckets, counts = _buckets(texts)
         owner = np.repeat(np.arange(len(counts)), counts)
@@ -93,7 +102,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     labels = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sizes = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
-        return ToxicityModel(np.zeros(1 << TABLE_BITS), 500.0 if 1 in sizes else -500.0)
+        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), 500.0 if 1 in sizes else -500.0)
     part = F.pmod(F.xxhash64("doc_id", F.lit("training")), F.lit(10**9))
     share = F.when(F.col("toxic") == 1, min(1.0, TRAINING_TEXTS / sizes[1])).otherwise(
         min(1.0, TRAINING_TEXTS / sizes[0]))
@@ -117,12 +126,12 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
             for toxic, buckets in zip(batch.column("toxic").to_pylist(), batch.column("buckets").to_pylist()):
                 holders[toxic, np.frombuffer(buckets, "<u4")] += 1
                 texts[toxic] += 1
-        yield pa.RecordBatch.from_arrays([pa.array([texts.tobytes()]), pa.array([holders.tobytes()])], ["texts", "holders"])
+        yield pa.RecordBatch.from_arrays([pa.array([texts.tobytes()]), pa.array([zlib.compress(holders.tobytes(), 1)])], ["texts", "holders"])
 
-    holders, texts = np.zeros((2, 1 << TABLE_BITS)), np.zeros(2)
+    holders, texts = np.zeros((2, 1 << TABLE_BITS), np.float32), np.zeros(2, np.float32)
     for r in rows.mapInArrow(count, "texts binary, holders binary").toLocalIterator():
         texts += np.frombuffer(r["texts"], np.int64)
-        holders += np.frombuffer(r["holders"], np.int32).reshape(2, -1)
+        holders += np.frombuffer(zlib.decompress(r["holders"]), np.int32).reshape(2, -1)
     share = (holders + SMOOTHING) / (texts[:, None] + 2 * SMOOTHING)
     ratio = np.log(share[1] / share[0])
     every = holders.sum(axis=0) / max(texts.sum(), 1)
@@ -142,9 +151,7 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     training = rows.mapInArrow(select, "toxic int, features binary").toPandas()
     weight, bias = _regress([np.frombuffer(x, "<u2") for x in training["features"]], ratio[chosen],
                             training["toxic"].to_numpy() == 1)
-    weights = np.zeros(1 << TABLE_BITS)
-    weights[chosen] = weight
-    return ToxicityModel(weights, bias)
+    return ToxicityModel(chosen, weight, bias)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
