@@ -4,7 +4,8 @@
 
 ``raw_dir`` holds the raw tables as ``<table>.parquet``.  With ``--out`` the
 result is written there as Parquet (replacing earlier contents); otherwise
-the first rows are printed.  ``python -m cohortlens --list`` names the jobs.
+the first rows are printed.  Jobs that validate or test end with status 1 if
+any check failed.  ``python -m cohortlens --list`` names the jobs.
 """
 
 from __future__ import annotations
@@ -13,7 +14,7 @@ import argparse
 import inspect
 import sys
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.plans import jobs
 
@@ -42,7 +43,14 @@ def main(argv: list[str] | None = None) -> int:
         df.write.mode("overwrite").parquet(a.out)
     else:
         df.show(a.show, truncate=False)
-    return 0
+    return report_status(df) if a.job.startswith(("validate_", "build_and_test_")) else 0
+
+
+def report_status(results: DataFrame) -> int:
+    """Print the number of results by status; 1 if any has failed."""
+    counts = {r["status"]: r["count"] for r in results.groupBy("status").count().collect()}
+    print(", ".join(f"{status}: {n}" for status, n in sorted(counts.items())))
+    return int(any(status.upper() == "FAIL" for status in counts))
 
 
 if __name__ == "__main__":

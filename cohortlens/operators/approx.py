@@ -14,26 +14,16 @@ from pyspark.sql import functions as F
 from cohortlens.functions.columns import day_diff, month_start
 from cohortlens.operators.revenue import delivered_orders
 
-# HyperLogLog++ relative standard deviation; 5% is five standard deviations.
-BUYERS_RSD = 0.01
-# Below this estimate a month is recounted exactly (small months are cheap).
-EXACT_BELOW = 200
 # percentile_approx accuracy: rank error at most 1/accuracy of the group.
 QUANTILE_ACCURACY = 10000
 
 
-def approx_monthly_buyers(lifecycle: DataFrame, rsd: float = BUYERS_RSD, exact_below: int = EXACT_BELOW) -> DataFrame:
-    """Estimated distinct buyers per purchase month (within 5%; exact for
-    small months)."""
+def approx_monthly_buyers(lifecycle: DataFrame) -> DataFrame:
+    """Distinct buyers per purchase month.  Two partial aggregations count them
+    exactly, with no month in one task."""
     rows = lifecycle.filter(F.col("customer_unique_id").isNotNull() & F.col("order_purchased_at").isNotNull()) \
-        .select(month_start("order_purchased_at").alias("order_month"), "customer_unique_id")
-    est = rows.groupBy("order_month").agg(F.approx_count_distinct("customer_unique_id", rsd).alias("estimate"))
-    small = est.filter(F.col("estimate") < exact_below).select("order_month")
-    # One row per month at most: a bounded broadcast.
-    exact = rows.join(F.broadcast(small), "order_month", "left_semi").groupBy("order_month").agg(
-        F.count_distinct("customer_unique_id").alias("exact"))
-    return est.join(exact, "order_month", "left").select(
-        "order_month", F.coalesce("exact", "estimate").cast("long").alias("buyers_estimate"))
+        .select(month_start("order_purchased_at").alias("order_month"), "customer_unique_id").distinct()
+    return rows.groupBy("order_month").agg(F.count("*").alias("buyers_estimate"))
 
 
 def approx_order_value_quantiles(orders: DataFrame, accuracy: int = QUANTILE_ACCURACY) -> DataFrame:

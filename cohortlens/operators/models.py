@@ -86,7 +86,7 @@ def _assign(points: DataFrame, centers: list[tuple[float, float, float]]) -> Col
     return best.cast("long")
 
 
-def kmeans_segments(rfm: DataFrame, k: int = K_SEGMENTS, max_rounds: int = 100) -> DataFrame:
+def kmeans_segments(rfm: DataFrame, k: int = K_SEGMENTS, max_rounds: int = 1000) -> DataFrame:
     """Four RFM clusters that form a fixed point of k-means.
 
     Spark ML's k-means (k-means|| start, distributed Lloyd rounds) gives the
@@ -125,6 +125,8 @@ def kmeans_segments(rfm: DataFrame, k: int = K_SEGMENTS, max_rounds: int = 100)
         assigned, centers = nxt, new_centers
         if changed == 0 and len(by_id) == len(centers):
             break
+    else:
+        raise RuntimeError(f"the clusters still changed after {max_rounds} rounds")
     # Cut the lineage of the final assignment so the round caches can go.
     result = assigned.select("customer_unique_id", *FEATURES, "cluster").checkpoint(eager=True)
     assigned.unpersist()
@@ -262,12 +264,12 @@ def review_sentiment(reviews: DataFrame) -> ModelRun:
     learned from comment text alone (never the score)."""
     data = sentiment_examples(reviews).persist(StorageLevel.MEMORY_AND_DISK)
     pipe = Pipeline(stages=[
-        RegexTokenizer(inputCol="text", outputCol="words", pattern="[^a-z0-9]+", minTokenLength=2),
+        RegexTokenizer(inputCol="text", outputCol="words", pattern="[^a-z0-9]+", minTokenLength=1),
         NGram(n=2, inputCol="words", outputCol="pairs"),
         HashingTF(inputCol="words", outputCol="tf1", numFeatures=1 << 16),
         HashingTF(inputCol="pairs", outputCol="tf2", numFeatures=1 << 16),
         VectorAssembler(inputCols=["tf1", "tf2"], outputCol="tf"),
-        IDF(inputCol="tf", outputCol="x", minDocFreq=2),
+        IDF(inputCol="tf", outputCol="x"),
         LogisticRegression(featuresCol="x", labelCol="y", maxIter=100, regParam=0.01),
     ])
     model = pipe.fit(data.filter(~F.col("in_test")).withColumn("y", F.col("label").cast("double")))

@@ -77,7 +77,7 @@ def validate_queryable(spark: SparkSession, table: str, reader: Callable[[], Dat
     try:
         reader().count()
     except Exception as exc:
-        msg = str(exc).strip().splitlines()[0] if str(exc).strip() else type(exc).__name__
+        msg = str(exc).strip() or type(exc).__name__
         return _result(spark, name, "FAIL", f"Cannot query table: {msg}")
     return _result(spark, name, "PASS", "Table is queryable.")
 

@@ -7,13 +7,14 @@ reports what happened.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from cohortlens.operators import contracts, validation
 from cohortlens.plans.warehouse import MART_TABLES, Warehouse
-from cohortlens.sources.publish import new_build_id, publish_table, read_published
+from cohortlens.sources.publish import new_build_id, publish_table, published_path, read_published
 
 MART_LAYER = "mart"
 
@@ -70,6 +71,21 @@ def mart_readers(spark: SparkSession, root: str, layer: str = MART_LAYER):
     return {t: (lambda t=t: read_published(spark, root, t, layer)) for t in MART_TABLES}
 
 
+def is_published(spark: SparkSession, root: str, layer: str = MART_LAYER) -> bool:
+    """Whether every mart has been published under ``root``.  A published mart
+    that can't be read still counts: validation has to report it."""
+    try:
+        for t in MART_TABLES:
+            published_path(spark, root, t, layer)
+    except FileNotFoundError:
+        return False
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" in str(exc):
+            return False
+        raise
+    return True
+
+
 def build_and_test_marts(wh: Warehouse, root: str, layer: str = MART_LAYER) -> tuple[DataFrame, DataFrame]:
     """Build model by model, running each model's declared checks after it is
     built and skipping everything downstream of a failed check.

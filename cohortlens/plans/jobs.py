@@ -6,12 +6,14 @@ folder (see :func:`cohortlens.sources.publish.shared_root`).
 
 from __future__ import annotations
 
+import hashlib
+
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.operators import approx, churn, cohorts, contracts, geo, models, quality, revenue, validation
 from cohortlens.plans import build, incremental
 from cohortlens.plans.warehouse import Warehouse
-from cohortlens.sources.publish import new_build_id, shared_root
+from cohortlens.sources.publish import new_build_id, publish_table, read_published, shared_root
 
 
 def _wh(spark: SparkSession, raw_dir: str) -> Warehouse:
@@ -22,6 +24,11 @@ def _run_root(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/cohortlens/{job}/{new_build_id()}"
 
 
+def warehouse_root(spark: SparkSession, raw_dir: str) -> str:
+    """Where the marts built from ``raw_dir`` are published: the same folder in every run."""
+    return f"{shared_root(spark)}/cohortlens/warehouse/{hashlib.sha256(raw_dir.rstrip('/').encode()).hexdigest()[:16]}"
+
+
 # staging
 def stage_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _wh(spark, raw_dir).stg_customers
@@ -78,7 +85,7 @@ def customer_cohorts(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def cohort_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _shared(spark, raw_dir).cohort_retention
+    return _wh(spark, raw_dir).cohort_retention
 
 
 def customer_churn(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -138,20 +145,28 @@ def check_contracts(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # builds and validation
 def build_marts(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return build.build_marts(_wh(spark, raw_dir), _run_root(spark, "warehouse"))
+    return build.build_marts(_wh(spark, raw_dir), warehouse_root(spark, raw_dir))
 
 
 def build_and_test_marts(spark: SparkSession, raw_dir: str) -> DataFrame:
-    status, _ = build.build_and_test_marts(_wh(spark, raw_dir), _run_root(spark, "warehouse"))
+    root = warehouse_root(spark, raw_dir)
+    status, checks = build.build_and_test_marts(_wh(spark, raw_dir), root)
+    publish_table(checks, root, "check_results", build.MART_LAYER)
     return status
 
 
 def _published(spark: SparkSession, raw_dir: str) -> str:
-    root = _run_root(spark, "warehouse")
-    build.build_marts(_wh(spark, raw_dir), root)
+    """Folder of the published marts; they are built if some were never published."""
+    root = warehouse_root(spark, raw_dir)
+    if not build.is_published(spark, root):
+        build.build_marts(_wh(spark, raw_dir), root)
     return root
 
 
+def _mart(spark: SparkSession, raw_dir: str, table: str) -> DataFrame:
+    return read_published(spark, _published(spark, raw_dir), table, build.MART_LAYER)
+
+
 def validate_marts(spark: SparkSession, raw_dir: str) -> DataFrame:
     return build.validate_published_marts(spark, _published(spark, raw_dir))
 
@@ -167,31 +182,32 @@ def validate_queryable(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def validate_single_row(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return validation.validate_single_row(_shared(spark, raw_dir).kpi_summary)
+    return validation.validate_single_row(_mart(spark, raw_dir, "mart_kpi_summary"))
 
 
 def validate_kpi_consistency(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return validation.validate_kpi_consistency(_shared(spark, raw_dir).kpi_summary)
+    return validation.validate_kpi_consistency(_mart(spark, raw_dir, "mart_kpi_summary"))
 
 
 def validate_revenue_non_negative(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return validation.validate_revenue_non_negative(_wh(spark, raw_dir).monthly_revenue)
+    return validation.validate_revenue_non_negative(_mart(spark, raw_dir, "mart_monthly_revenue"))
 
 
 def validate_revenue_reconciliation(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return validation.validate_revenue_reconciliation(_wh(spark, raw_dir).monthly_revenue, abs_tol=1.0, diff_col="payment_minus_gmv")
+    return validation.validate_revenue_reconciliation(_mart(spark, raw_dir, "mart_monthly_revenue"), abs_tol=1.0,
+                                                      diff_col="payment_minus_gmv")
 
 
 def validate_churn_split(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return validation.validate_churn_split(_shared(spark, raw_dir).monthly_revenue_by_churn)
+    return validation.validate_churn_split(_mart(spark, raw_dir, "mart_monthly_revenue_churn"))
 
 
 def validate_churn_flag(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return validation.validate_churn_flag(_wh(spark, raw_dir).customer_churn)
+    return validation.validate_churn_flag(_mart(spark, raw_dir, "mart_customer_churn"))
 
 
 def validate_retention_bounds(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return validation.validate_retention_bounds(_shared(spark, raw_dir).cohort_retention)
+    return validation.validate_retention_bounds(_mart(spark, raw_dir, "mart_customer_retention"))
 
 
 # cohort analytics
@@ -201,7 +217,7 @@ def cohort_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def retention_heatmap(spark: SparkSession, raw_dir: str) -> DataFrame:
-    wh = _shared(spark, raw_dir)
+    wh = _wh(spark, raw_dir)
     return cohorts.retention_heatmap(wh.cohort_retention, wh.customer_cohorts)
 
 
@@ -335,9 +351,7 @@ def seller_customer_distance(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 # approximate aggregates
 def approx_monthly_buyers(spark: SparkSession, raw_dir: str) -> DataFrame:
-    # Person rows of the lifecycle, computed once for the estimate and the
-    # exact recount of small months.
-    return approx.approx_monthly_buyers(_shared(spark, raw_dir).person_orders)
+    return approx.approx_monthly_buyers(_wh(spark, raw_dir).order_lifecycle)
 
 
 def approx_order_value_quantiles(spark: SparkSession, raw_dir: str) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
+from cohortlens.sources.publish import new_build_id
 from cohortlens.sources.raw import table_path
 from cohortlens.sources.schemas import OPTIONAL_TABLES, RAW_SCHEMAS, REQUIRED_TABLES
 
@@ -84,10 +85,10 @@ def check_header(spark: SparkSession, csv_dir: str, table: str) -> None:
         raise ValueError(f"{table}: header {found} does not match the declared columns {expected}")
 
 
-def ingest_csv(spark: SparkSession, csv_dir: str, table: str, out_location: str) -> int:
-    """Load one table, replacing its previous load; returns its row count."""
-    out = table_path(out_location, table)
-    read_csv_table(spark, csv_dir, table).write.mode("overwrite").parquet(out)
+def parse_table(spark: SparkSession, csv_dir: str, table: str, parsed_dir: str) -> int:
+    """Parse one table into a new folder; returns its row count."""
+    out = table_path(parsed_dir, table)
+    read_csv_table(spark, csv_dir, table).write.parquet(out)
     return spark.read.parquet(out).count()
 
 
@@ -97,7 +98,8 @@ def load_raw_files(spark: SparkSession, csv_dir: str, out_location: str) -> Data
 
     All required files are confirmed present, and every header is checked,
     before anything is written; each file's header is checked again while it
-    is parsed.  Returns one row per table loaded with its data rows and
+    is parsed.  Every table is parsed into a new folder first; the previous load
+    is replaced only when none has failed.  Returns one row per table loaded with its data rows and
     columns.
     """
     missing = [t for t in REQUIRED_TABLES if not _exists(spark, csv_dir, t)]
@@ -106,5 +108,9 @@ def load_raw_files(spark: SparkSession, csv_dir: str, out_location: str) -> Data
     tables = list(REQUIRED_TABLES) + [t for t in OPTIONAL_TABLES if _exists(spark, csv_dir, t)]
     for t in tables:
         check_header(spark, csv_dir, t)
-    loaded = [(t, ingest_csv(spark, csv_dir, t, out_location), len(RAW_SCHEMAS[t].fields)) for t in tables]
+    parsed = f"{out_location.rstrip('/')}/_parsed/{new_build_id()}"
+    loaded = [(t, parse_table(spark, csv_dir, t, parsed), len(RAW_SCHEMAS[t].fields)) for t in tables]
+    for t in tables:
+        spark.read.schema(RAW_SCHEMAS[t]).parquet(table_path(parsed, t)).write.mode("overwrite").parquet(
+            table_path(out_location, t))
     return spark.createDataFrame(loaded, LOAD_SCHEMA)

@@ -81,7 +81,7 @@ def _update(gap_days: int):
 
 
 def churn_alerts_stream(spark: SparkSession, orders_dir: str, customers: DataFrame, out_dir: str,
-                        files_per_batch: int = 1, inactive_days: int = INACTIVE_DAYS):
+                        files_per_batch: int | None = None, inactive_days: int = INACTIVE_DAYS):
     """Start the alert stream.  ``customers`` is the raw customer table; each
     landed order is matched to its person by customer_id (orders without one
     are ignored)."""
@@ -130,7 +130,7 @@ def current_alerts(spark: SparkSession, out_dir: str, inactive_days: int = INACT
 
 
 def stream_churn_alerts(spark: SparkSession, orders_dir: str, customers: DataFrame, out_dir: str,
-                        files_per_batch: int = 1) -> DataFrame:
+                        files_per_batch: int | None = None) -> DataFrame:
     for q in churn_alerts_stream(spark, orders_dir, customers, out_dir, files_per_batch):
         run_to_end(q)
     return current_alerts(spark, out_dir)

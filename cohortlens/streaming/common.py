@@ -28,13 +28,13 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, ROCKSDB)
 
 
-def landed_files(spark: SparkSession, landing_dir: str, schema: StructType, files_per_batch: int = 1) -> DataFrame:
+def landed_files(spark: SparkSession, landing_dir: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the rows of files landing under ``landing_dir``, oldest
-    first, ``files_per_batch`` files per micro-batch."""
-    return (spark.readStream.schema(schema)
-            .option("maxFilesPerTrigger", files_per_batch)
-            .option("recursiveFileLookup", "true")
-            .parquet(landing_dir))
+    first: all that wait in one micro-batch, or ``files_per_batch`` at a time."""
+    stream = spark.readStream.schema(schema).option("recursiveFileLookup", "true")
+    if files_per_batch is not None:
+        stream = stream.option("maxFilesPerTrigger", files_per_batch)
+    return stream.parquet(landing_dir)
 
 
 def run_to_end(query: StreamingQuery) -> None:

@@ -1,37 +1,28 @@
-"""Daily streaming counts with late-row handling and bounded dedupe state.
-
-Both jobs follow the same plan:
-
-* a row is late by a rule on its own columns (landing time against its
-  event date), so a late row is diverted to a side table and never changes a
-  count, whatever the micro-batch boundaries are;
-* on-time rows are deduplicated with ``dropDuplicates`` under a watermark on
-  the event date.  Files land in landing order, so once the watermark passes
-  a day's deadline no on-time row for it can still arrive, and the dedupe
-  state for that day is dropped: the state holds only the open days;
-* each micro-batch's deduplicated rows become per-day additive deltas,
-  written idempotently by batch id.  The daily table is the sum of deltas,
-  updated as rows arrive; a day is also written to the final-days table once
-  the landing time passes its deadline and it can no longer change.
+"""Daily streaming counts with late-row handling.
+
+Whether a row is late follows from its own columns (landing time against its
+event date), so a late row is diverted to a side table and never changes a
+count.  On-time rows are stored by event date without dropping any: a row
+dated far ahead closes no other day, and repeated landings are counted once
+when a day is summed.  Results so don't depend on how files fall into
+micro-batches.  Batches are written idempotently by batch id.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DateType, LongType, StructField, StructType, TimestampNTZType
+from pyspark.sql.types import DateType, LongType, StringType, StructField, StructType, TimestampNTZType
 
-from cohortlens.functions.columns import event_time
 from cohortlens.sources.schemas import RAW_SCHEMAS
-from cohortlens.streaming.common import landed_files, read_or_empty, run_to_end, use_rocksdb_state, write_batch
+from cohortlens.streaming.common import landed_files, read_or_empty, run_to_end, write_batch
 
 ORDER_LATE_DAYS = 3
 REVIEW_LATE_DAYS = 7
 
-ORDER_DELTA_SCHEMA = StructType([
-    StructField("purchase_date", DateType()), StructField("orders", LongType()),
-    StructField("late_rows", LongType()), StructField("batch_id", LongType()),
-])
+ON_TIME_SCHEMA = StructType([StructField("order_id", StringType()), StructField("purchase_date", DateType()),
+                             StructField("batch_id", LongType())])
+LATE_SCHEMA = StructType([*RAW_SCHEMAS["raw_orders"].fields, StructField("batch_id", LongType())])
 PROGRESS_SCHEMA = StructType([StructField("loaded_through", TimestampNTZType()), StructField("batch_id", LongType())])
 
 
@@ -39,122 +30,97 @@ def _deadline(event_date, days: int):
     return F.date_add(event_date, days).cast("timestamp_ntz")
 
 
-def _watermarked(df: DataFrame, ntz_col: str, delay_days: int) -> DataFrame:
-    """Add ``event_ts`` (the zoned twin of an NTZ column) and a watermark on it."""
-    return df.withColumn("event_ts", event_time(ntz_col)).withWatermark("event_ts", f"{delay_days} days")
+def _count_orders(on_time: DataFrame) -> DataFrame:
+    return on_time.select("purchase_date", "order_id").distinct().groupBy("purchase_date").agg(
+        F.count("*").alias("orders"))
 
 
-def daily_orders_stream(spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int = 1,
+def daily_orders_stream(spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int | None = None,
                         late_after_days: int = ORDER_LATE_DAYS):
     """Start the daily-orders stream (available-now) and return the query.
 
-    Writes ``deltas`` (per batch and day), ``late_rows`` (the diverted rows),
-    ``final_days`` (days that can no longer change) and ``_progress``."""
-    use_rocksdb_state(spark)
+    Writes ``on_time`` (order ids by purchase date), ``late_rows`` (the diverted
+    rows), ``final_days`` (each day once landing time has passed its deadline)
+    and ``_progress``."""
+    purchase_date = F.col("order_purchase_timestamp").cast("date")
+    on_time = F.col("loaded_at") < _deadline(purchase_date, late_after_days)
     rows = landed_files(spark, landing_dir, RAW_SCHEMAS["raw_orders"], files_per_batch).filter(
         F.col("order_purchase_timestamp").isNotNull())
-    rows = rows.withColumn("purchase_date", F.col("order_purchase_timestamp").cast("date")).withColumn(
-        "deadline", _deadline(F.col("purchase_date"), late_after_days)).withColumn(
-        "on_time", F.col("loaded_at") < F.col("deadline"))
-    # Deduplicate on-time orders per day; the watermark on the deadline lets
-    # the state for a day go once no on-time row for it can still arrive.
-    raw_row = F.struct(*RAW_SCHEMAS["raw_orders"].fieldNames())
-    on_time = (_watermarked(rows.filter("on_time"), "deadline", late_after_days)
-               .dropDuplicates(["purchase_date", "order_id", "event_ts"])
-               .select("purchase_date", F.lit(1).alias("orders"), F.lit(0).alias("late_rows"), "loaded_at",
-                       F.when(F.lit(False), raw_row).alias("late_row_full")))
-    late = rows.filter(~F.col("on_time")).select(
-        "purchase_date", F.lit(0).alias("orders"), F.lit(1).alias("late_rows"), "loaded_at",
-        raw_row.alias("late_row_full"))
-    # One query, two outputs: on-time deltas and the diverted late rows.
-    both = on_time.unionByName(late)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        deltas = batch.groupBy("purchase_date").agg(
-            F.sum("orders").cast("long").alias("orders"), F.sum("late_rows").cast("long").alias("late_rows"))
-        write_batch(deltas, f"{out_dir}/deltas", batch_id)
-        write_batch(batch.filter(F.col("late_rows") == 1).select("late_row_full.*"), f"{out_dir}/late_rows", batch_id)
+        write_batch(batch.filter(on_time).select("order_id", purchase_date.alias("purchase_date")).distinct(),
+                    f"{out_dir}/on_time", batch_id, ("purchase_date",))
+        write_batch(batch.filter(~on_time), f"{out_dir}/late_rows", batch_id)
         through = batch.agg(F.max("loaded_at")).first()[0]
-        if through is not None:
-            write_batch(spark.createDataFrame([(through,)], "loaded_through timestamp_ntz"),
-                        f"{out_dir}/_progress", batch_id)
-            seen = read_or_empty(spark, f"{out_dir}/_progress", PROGRESS_SCHEMA).agg(
-                F.max("loaded_through")).first()[0]
-            all_deltas = read_or_empty(spark, f"{out_dir}/deltas", ORDER_DELTA_SCHEMA)
-            closed = all_deltas.filter(_deadline(F.col("purchase_date"), late_after_days) <= F.lit(seen))
-            done = read_or_empty(spark, f"{out_dir}/final_days", ORDER_DELTA_SCHEMA).filter(
-                F.col("batch_id") < batch_id).select("purchase_date")
-            newly = closed.groupBy("purchase_date").agg(F.sum("orders").cast("long").alias("orders")).join(
-                done, "purchase_date", "left_anti")
-            write_batch(newly, f"{out_dir}/final_days", batch_id)
         batch.unpersist()
-
-    return (both.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out_dir}/_checkpoint")
+        if through is None:
+            return
+        before = read_or_empty(spark, f"{out_dir}/_progress", PROGRESS_SCHEMA).filter(
+            F.col("batch_id") < batch_id).agg(F.max("loaded_through")).first()[0]
+        deadline = _deadline(F.col("purchase_date"), late_after_days)
+        closed = deadline <= F.lit(through)
+        if before is not None:
+            closed = closed & (deadline > F.lit(before))
+        stored = read_or_empty(spark, f"{out_dir}/on_time", ON_TIME_SCHEMA)
+        write_batch(_count_orders(stored.filter(closed)), f"{out_dir}/final_days", batch_id)
+        write_batch(spark.createDataFrame([(through,)], "loaded_through timestamp_ntz"), f"{out_dir}/_progress", batch_id)
+
+    return (rows.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out_dir}/_checkpoint")
             .outputMode("append").trigger(availableNow=True).start())
 
 
 def daily_orders(spark: SparkSession, out_dir: str) -> DataFrame:
-    """The daily table as the sum of all written deltas."""
-    d = read_or_empty(spark, f"{out_dir}/deltas", ORDER_DELTA_SCHEMA)
-    return d.groupBy("purchase_date").agg(
-        F.sum("orders").cast("long").alias("orders"), F.sum("late_rows").cast("long").alias("late_rows"))
+    """Distinct on-time orders and late rows of each purchase date so far."""
+    orders = _count_orders(read_or_empty(spark, f"{out_dir}/on_time", ON_TIME_SCHEMA))
+    late = read_or_empty(spark, f"{out_dir}/late_rows", LATE_SCHEMA).groupBy(
+        F.col("order_purchase_timestamp").cast("date").alias("purchase_date")).agg(F.count("*").alias("late_rows"))
+    return orders.join(late, "purchase_date", "full").select(
+        "purchase_date", F.coalesce("orders", F.lit(0)).cast("long").alias("orders"),
+        F.coalesce("late_rows", F.lit(0)).cast("long").alias("late_rows"))
 
 
-def stream_daily_orders(spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
+def stream_daily_orders(spark: SparkSession, landing_dir: str, out_dir: str,
+                        files_per_batch: int | None = None) -> DataFrame:
     run_to_end(daily_orders_stream(spark, landing_dir, out_dir, files_per_batch))
     return daily_orders(spark, out_dir)
 
 
-REVIEW_DELTA_SCHEMA = StructType([
-    StructField("review_date", DateType()), StructField("reviews", LongType()), StructField("scored", LongType()),
-    StructField("score_sum", LongType()), StructField("low", LongType()), StructField("batch_id", LongType()),
-])
+REVIEW_SCHEMA = StructType([*RAW_SCHEMAS["raw_order_reviews"].fields, StructField("batch_id", LongType())])
 
 
-def review_scores_stream(spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int = 1,
+def review_scores_stream(spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int | None = None,
                          late_after_days: int = REVIEW_LATE_DAYS):
-    """Start the daily review-score stream: late rows (landing 7 days or more
-    after creation) go to a side table; repeated (review_id, order_id)
-    landings count once, the first landed, with state bounded by the
-    watermark on the creation date."""
-    use_rocksdb_state(spark)
-    rows = landed_files(spark, landing_dir, RAW_SCHEMAS["raw_order_reviews"], files_per_batch)
+    """Start the review stream: rows landing 7 days or more after the review's
+    creation go to ``late_rows``, the others to ``on_time``."""
     deadline = F.col("review_creation_date") + F.make_dt_interval(F.lit(late_after_days))
-    rows = rows.withColumn("is_late", F.col("loaded_at") >= deadline)
-    on_time = (_watermarked(rows.filter(~F.col("is_late")), "review_creation_date", late_after_days)
-               .dropDuplicates(["review_id", "order_id", "event_ts"]))
-    out_cols = RAW_SCHEMAS["raw_order_reviews"].fieldNames()
-    both = on_time.select(*out_cols, "is_late").unionByName(rows.filter("is_late").select(*out_cols, "is_late"))
+    late = F.col("loaded_at") >= deadline
+    rows = landed_files(spark, landing_dir, RAW_SCHEMAS["raw_order_reviews"], files_per_batch)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
         batch.persist()
-        ok = batch.filter(~F.col("is_late"))
-        score = F.col("review_score")
-        scored = score.between(1, 5)
-        deltas = ok.groupBy(F.col("review_creation_date").cast("date").alias("review_date")).agg(
-            F.count(F.lit(1)).alias("reviews"), F.count_if(scored).alias("scored"),
-            F.sum(F.when(scored, score).otherwise(0)).cast("long").alias("score_sum"),
-            F.count_if(scored & (score <= 2)).alias("low"))
-        write_batch(deltas, f"{out_dir}/deltas", batch_id)
-        write_batch(batch.filter("is_late").drop("is_late"), f"{out_dir}/late_rows", batch_id)
+        write_batch(batch.filter(~late), f"{out_dir}/on_time", batch_id)
+        write_batch(batch.filter(late), f"{out_dir}/late_rows", batch_id)
         batch.unpersist()
 
-    return (both.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out_dir}/_checkpoint")
+    return (rows.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out_dir}/_checkpoint")
             .outputMode("append").trigger(availableNow=True).start())
 
 
 def review_scores(spark: SparkSession, out_dir: str) -> DataFrame:
-    d = read_or_empty(spark, f"{out_dir}/deltas", REVIEW_DELTA_SCHEMA)
-    agg = d.groupBy("review_date").agg(
-        F.sum("reviews").alias("reviews"), F.sum("scored").alias("scored"),
-        F.sum("score_sum").alias("score_sum"), F.sum("low").alias("low"))
-    return agg.filter(F.col("reviews") > 0).select(
-        "review_date", F.col("reviews").cast("long"), F.col("scored").cast("long"),
+    """Scores per creation date; repeated landings of a review count once."""
+    reviews = read_or_empty(spark, f"{out_dir}/on_time", REVIEW_SCHEMA).dropDuplicates(["review_id", "order_id"])
+    score = F.when(F.col("review_score").between(1, 5), F.col("review_score"))
+    agg = reviews.groupBy(F.col("review_creation_date").cast("date").alias("review_date")).agg(
+        F.count("*").alias("reviews"), F.count(score).alias("scored"), F.sum(score).alias("score_sum"),
+        F.count_if(score <= 2).alias("low"))
+    return agg.select(
+        "review_date", "reviews", "scored",
         F.try_divide(F.col("score_sum").cast("double"), F.col("scored").cast("double")).alias("avg_score"),
         F.try_divide(F.col("low").cast("double"), F.col("scored").cast("double")).alias("low_score_share"))
 
 
-def stream_review_scores(spark: SparkSession, landing_dir: str, out_dir: str, files_per_batch: int = 1) -> DataFrame:
+def stream_review_scores(spark: SparkSession, landing_dir: str, out_dir: str,
+                         files_per_batch: int | None = None) -> DataFrame:
     run_to_end(review_scores_stream(spark, landing_dir, out_dir, files_per_batch))
     return review_scores(spark, out_dir)

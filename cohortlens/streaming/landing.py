@@ -15,7 +15,7 @@ from cohortlens.streaming.common import landed_files, run_to_end
 
 
 def start_landing(spark: SparkSession, landing_dir: str, table: str, bronze_dir: str, checkpoint: str,
-                  files_per_batch: int = 1, available_now: bool = True):
+                  files_per_batch: int | None = None, available_now: bool = True):
     rows = landed_files(spark, landing_dir, RAW_SCHEMAS[table], files_per_batch)
     writer = rows.writeStream.format("parquet").option("checkpointLocation", checkpoint).outputMode("append")
     writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
@@ -23,7 +23,7 @@ def start_landing(spark: SparkSession, landing_dir: str, table: str, bronze_dir:
 
 
 def land_table(spark: SparkSession, landing_dir: str, table: str, bronze_dir: str, checkpoint: str,
-               files_per_batch: int = 1) -> DataFrame:
+               files_per_batch: int | None = None) -> DataFrame:
     """Land every file available now and return the bronze table."""
     run_to_end(start_landing(spark, landing_dir, table, bronze_dir, checkpoint, files_per_batch))
     return spark.read.schema(RAW_SCHEMAS[table]).parquet(bronze_dir)

@@ -30,7 +30,7 @@ TOTALS_SCHEMA = StructType([
 
 
 def monthly_revenue_stream(spark: SparkSession, orders_dir: str, payments_dir: str, out_dir: str,
-                           files_per_batch: int = 1):
+                           files_per_batch: int | None = None):
     use_rocksdb_state(spark)
     orders = (landed_files(spark, orders_dir, RAW_SCHEMAS["raw_orders"], files_per_batch)
               .filter(F.col("order_purchase_timestamp").isNotNull())
@@ -67,6 +67,6 @@ def monthly_totals(spark: SparkSession, out_dir: str) -> DataFrame:
 
 
 def stream_monthly_revenue(spark: SparkSession, orders_dir: str, payments_dir: str, out_dir: str,
-                           files_per_batch: int = 1) -> DataFrame:
+                           files_per_batch: int | None = None) -> DataFrame:
     run_to_end(monthly_revenue_stream(spark, orders_dir, payments_dir, out_dir, files_per_batch))
     return monthly_totals(spark, out_dir)

@@ -86,3 +86,15 @@ def test_missing_required_file_fails(spark, scratch_dir):
     with pytest.raises(FileNotFoundError):
         load_raw_files(spark, csv_dir, os.path.join(scratch_dir, "raw"))
     assert len(RAW_SCHEMAS) == 9
+
+
+def test_a_bad_file_leaves_the_previous_load_unchanged(spark, scratch_dir):
+    out = os.path.join(scratch_dir, "raw")
+    load_raw_files(spark, write_files(os.path.join(scratch_dir, "good"), FILES), out).collect()
+    before = {t: sorted(map(str, scan_source(spark, out, t).collect())) for t in FILES}
+    # A deliberately malformed price, after changed customers.
+    bad = FILES | {"raw_customers": FILES["raw_customers"] + "c3,C,03003,x,SP\n",
+                   "raw_order_items": FILES["raw_order_items"].replace("100.00", "1oo")}
+    with pytest.raises(Exception):
+        load_raw_files(spark, write_files(os.path.join(scratch_dir, "bad"), bad), out).collect()
+    assert {t: sorted(map(str, scan_source(spark, out, t).collect())) for t in FILES} == before
