@@ -46,15 +46,16 @@ def base32_sha1(data: Column) -> Column:
     return F.translate(F.concat(*parts), "0123456789ABCDEFGHIJKLMNOPQRSTUV", "ABCDEFGHIJKLMNOPQRSTUVWXYZ234567")
 
 
-def _records(pages: DataFrame) -> DataFrame:
-    """The text of each page's record, without the line ends that close it."""
+def _records(pages: DataFrame, files: int) -> DataFrame:
+    """The text of each page's record, without the line ends that close it, in
+    ``files`` partitions."""
     payload = F.coalesce("html", F.lit(""))
     sized = pages.select("page_id", "url", "captured", payload.alias("payload"), base32_sha1(payload).alias("digest"),
                          F.octet_length(payload).cast("long").alias("bytes"))
     narrow = sized.select("page_id", "digest", "bytes")
     kept = narrow.groupBy("digest", "bytes").agg(F.max("page_id").alias("kept"))
     revisits = (narrow.join(kept, ["digest", "bytes"]).where("page_id <> kept")
-                .select("page_id", "digest", "kept").distinct())
+                .groupBy("page_id").agg(F.collect_set(F.struct("digest", "kept")).alias("copies")))
     status = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
                       F.col("bytes"), F.lit(END))
     is_revisit = F.col("kept").isNotNull()
@@ -68,8 +69,10 @@ def _records(pages: DataFrame) -> DataFrame:
                   f"\r\nWARC-Refers-To: <{RECORD}"), F.col("kept"), F.lit(">"))).otherwise(""),
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "),
         F.octet_length(status) + F.when(is_revisit, 0).otherwise(F.col("bytes")), F.lit(END))
-    return sized.join(revisits, ["page_id", "digest"], "left").select(
-        "page_id", F.concat(head, status, F.when(is_revisit, "").otherwise(F.col("payload"))).alias("record"))
+    # Payloads move once: the join keeps the partitions that become the files.
+    joined = sized.repartition(files, "page_id").join(revisits, "page_id", "left").withColumn(
+        "kept", F.get(F.expr("filter(copies, c -> c.digest = digest)"), F.lit(0))["kept"])
+    return joined.select(F.concat(head, status, F.when(is_revisit, "").otherwise(F.col("payload"))).alias("record"))
 
 
 def write_archives(pages: DataFrame, folder: str) -> None:
@@ -81,7 +84,7 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     """
     total = pages.agg(F.sum(F.octet_length("html") + 1000)).first()[0] or 0
     # Records end in two line ends, which is what the writer puts between rows.
-    (_records(pages).repartition(total // ARCHIVE_BYTES + 1, "page_id").select("record")
+    (_records(pages, total // ARCHIVE_BYTES + 1)
      .write.option("lineSep", END).option("compression", "gzip").text(folder))
 
 
