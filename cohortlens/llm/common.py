@@ -14,7 +14,9 @@ from pyspark.sql import DataFrame, SparkSession
 from cohortlens.sources.publish import new_build_id, shared_root
 
 #: Text handed to numpy at once; bounds the memory of a Python worker.
-SLICE_BYTES = 1 << 21
+SLICE_BYTES = 1 << 20
+#: Rows that a Python worker gets at once; Spark's default suits short rows, not whole texts.
+BATCH_ROWS = "1000"
 
 
 _shipped: set[str] = set()
@@ -33,7 +35,10 @@ def ship_package(spark: SparkSession) -> None:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """A table of ``tables_dir``.  From then on, the session hands rows to
+    Python workers in batches of BATCH_ROWS, which bounds their memory."""
     ship_package(spark)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", BATCH_ROWS)
     return spark.read.parquet(f"{tables_dir.rstrip('/')}/{name}.parquet")
 
 

@@ -3,15 +3,14 @@
 from __future__ import annotations
 
 import os
-import re
 
 import numpy as np
 from tokenizers import Tokenizer
 
-#: Distinct words, and parts of words, whose ids a worker keeps.
+#: Distinct words whose ids a worker keeps.
 KEPT_WORDS = 250_000
-#: Letters with end marks: two parts that the tokenizer always separates.
-PARTS = re.compile(r"([^\W\d_]+)([.,!?;:]*)")
+#: New words encoded in one call.
+TOGETHER = 4_000
 
 _loaded: dict[str, "WordTokenizer"] = {}
 
@@ -30,8 +29,6 @@ class WordTokenizer:
 
     def __init__(self, path: str):
         self._tokenizer = Tokenizer.from_file(path)
-        self._parts: dict[str, tuple[int, ...]] = {}
-        self._older: dict[str, tuple[int, ...]] = {}
         self._forget()
 
     def _forget(self) -> None:
@@ -39,39 +36,25 @@ class WordTokenizer:
         self._ids = np.zeros(1 << 16, np.uint32)
         self._ends = np.zeros(1 << 14, np.int64)
 
-    def _encode(self, words: list[str]) -> list[tuple[int, ...]]:
-        """Ids of each word, from those of its parts."""
-        pairs = []
-        for word in words:
-            found = PARTS.fullmatch(word)
-            letters, marks = found.groups() if found else (word, "")
-            # Case makes no difference to the ids of plain letters.
-            pairs.append((letters.lower() if found and letters.isascii() else letters, marks))
-        if len(self._parts) > KEPT_WORDS:
-            # Parts in use move on from the older generation, the rest go.
-            self._parts, self._older = {}, self._parts
-        known, older = self._parts, self._older
-        new = {part for pair in pairs for part in pair} - known.keys()
-        known.update((part, older[part]) for part in new & older.keys())
-        new = list(new - known.keys())
-        known.update(zip(new, (tuple(x.ids) for x in self._tokenizer.encode_batch_fast(new, add_special_tokens=False))))
-        return [known[letters] + known[marks] for letters, marks in pairs]
-
     def _learn(self, words: list[str]) -> None:
-        ids = self._encode(words)
         known = len(self._number)
         used = int(self._ends[known - 1]) if known else 0
-        ends = used + np.cumsum([len(x) for x in ids])
-        flat = np.fromiter((i for x in ids for i in x), np.uint32)
-        while len(self._ids) < ends[-1]:
-            self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
-        while len(self._ends) < known + len(words):
-            self._ends = np.concatenate([self._ends, np.zeros_like(self._ends)])
-        self._ids[used:ends[-1]] = flat
-        self._ends[known:known + len(words)] = ends
-        self._number.update(zip(words, range(known, known + len(words))))
+        for start in range(0, len(words), TOGETHER):
+            some = words[start:start + TOGETHER]
+            found = self._tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
+            ends = used + np.cumsum(np.bincount(np.array(found.word_ids, np.int64), minlength=len(some)))
+            while len(self._ids) < ends[-1]:
+                self._ids = np.concatenate([self._ids, np.zeros_like(self._ids)])
+            while len(self._ends) < known + len(some):
+                self._ends = np.concatenate([self._ends, np.zeros_like(self._ends)])
+            self._ids[used:ends[-1]] = found.ids
+            self._ends[known:known + len(some)] = ends
+            known, used = known + len(some), int(ends[-1])
+        self._number.update(zip(words, range(len(self._number), known)))
 
     def _numbers(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        # Case makes no difference to the ids; plain letters are lowered here, so fewer words differ.
+        texts = [t.lower() if t.isascii() else t for t in texts]
         words = [t.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ") for t in texts]
         if new := list(set().union(*words) - self._number.keys()):
             if len(self._number) + len(new) > KEPT_WORDS:
