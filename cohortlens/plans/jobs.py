@@ -15,6 +15,8 @@ from cohortlens.plans import build, incremental
 from cohortlens.plans.warehouse import Warehouse
 from cohortlens.sources.publish import new_build_id, publish_table, read_published, shared_root
 
+MODEL_LAYER = "model"
+
 
 def _wh(spark: SparkSession, raw_dir: str) -> Warehouse:
     return Warehouse.from_location(spark, raw_dir)
@@ -227,11 +229,11 @@ def cohort_ltv_curve(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def repeat_purchase_rate(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return cohorts.repeat_purchase_rate(_wh(spark, raw_dir).orders)
+    return cohorts.repeat_purchase_rate(_wh(spark, raw_dir).purchases)
 
 
 def time_to_second_order(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return cohorts.time_to_second_order(_wh(spark, raw_dir).orders)
+    return cohorts.time_to_second_order(_wh(spark, raw_dir).purchases)
 
 
 def new_vs_returning_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -379,16 +381,17 @@ def customer_address_history(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 # models
-def _store(spark: SparkSession, job: str, run: models.ModelRun) -> DataFrame:
-    """Save the fitted model and its test metrics next to the scores."""
-    root = _run_root(spark, job)
-    run.model.write().overwrite().save(f"{root}/model")
+def _store(spark: SparkSession, raw_dir: str, job: str, run: models.ModelRun) -> DataFrame:
+    """Publish the scores and test metrics as ``<job>_scores`` and
+    ``<job>_metrics`` of the model layer, next to the fitted model."""
+    root, build_id = warehouse_root(spark, raw_dir), new_build_id()
+    run.model.write().save(f"{root}/{MODEL_LAYER}/{job}/build-{build_id}")
     metrics = spark.createDataFrame([(k, None if v is None else float(v)) for k, v in run.metrics.items()],
                                     "metric string, value double")
-    metrics.coalesce(1).write.parquet(f"{root}/metrics")
-    run.scores.write.parquet(f"{root}/scores")
+    publish_table(metrics.coalesce(1), root, f"{job}_metrics", MODEL_LAYER, build_id)
+    path, _ = publish_table(run.scores, root, f"{job}_scores", MODEL_LAYER, build_id)
     run.release()
-    return spark.read.parquet(f"{root}/scores")
+    return spark.read.parquet(path)
 
 
 def kmeans_customer_segments(spark: SparkSession, raw_dir: str) -> DataFrame:
@@ -402,15 +405,15 @@ def _history(spark: SparkSession, raw_dir: str) -> DataFrame:
 
 
 def churn_propensity_model(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _store(spark, "churn_propensity_model", models.churn_propensity(_history(spark, raw_dir)))
+    return _store(spark, raw_dir, "churn_propensity_model", models.churn_propensity(_history(spark, raw_dir)))
 
 
 def next_quarter_value_model(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _store(spark, "next_quarter_value_model", models.next_quarter_value(_history(spark, raw_dir)))
+    return _store(spark, raw_dir, "next_quarter_value_model", models.next_quarter_value(_history(spark, raw_dir)))
 
 
 def review_sentiment_model(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return _store(spark, "review_sentiment_model", models.review_sentiment(_wh(spark, raw_dir).stg_order_reviews))
+    return _store(spark, raw_dir, "review_sentiment_model", models.review_sentiment(_wh(spark, raw_dir).stg_order_reviews))
 
 
 # further reports

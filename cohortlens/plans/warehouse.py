@@ -110,6 +110,12 @@ class Warehouse:
         """Distinct orders with a person and a purchase time, money once each."""
         return facts.distinct_orders(self.person_orders)
 
+    @cached_property
+    def purchases(self) -> DataFrame:
+        """The same orders without their money: reads orders and customers alone."""
+        return (self.order_lifecycle.select("order_id", "customer_unique_id", "order_purchased_at")
+                .dropna(subset=["customer_unique_id", "order_purchased_at"]).distinct())
+
     @cached_property
     def as_of(self) -> DataFrame:
         # The left join to customers keeps every staged order row, so the
