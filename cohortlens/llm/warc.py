@@ -32,6 +32,8 @@ RANGE_ENTRIES = 100_000
 KEYS_PER_RANGE = 50
 END = "\r\n\r\n"
 RECORD = "urn:page:"
+#: Stands for the id of a page that has none while entries are sorted: before all ids, as in Spark.
+NO_PAGE = float("-inf")
 #: First capture time of pages that carry none; the page id is added as seconds.
 CRAWL_START = "2024-01-01T00:00:00Z"
 
@@ -52,16 +54,19 @@ def _records(pages: DataFrame, files: int) -> DataFrame:
     payload = F.coalesce("html", F.lit(""))
     sized = pages.select("page_id", "url", "captured", payload.alias("payload"), base32_sha1(payload).alias("digest"),
                          F.octet_length(payload).cast("long").alias("bytes"))
+    # Pages without an id are dealt out by their content, or all would go to one file.
+    sized = sized.withColumn("place", F.coalesce("page_id", F.xxhash64("url", "captured", "digest")))
     narrow = sized.select("page_id", "digest", "bytes")
     kept = narrow.groupBy("digest", "bytes").agg(F.max("page_id").alias("kept"))
     revisits = (narrow.join(kept, ["digest", "bytes"]).where("page_id <> kept")
-                .groupBy("page_id").agg(F.collect_set(F.struct("digest", "kept")).alias("copies")))
+                .groupBy(F.col("page_id").alias("place")).agg(F.collect_set(F.struct("digest", "kept")).alias("copies")))
     status = F.concat(F.lit("HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: "),
                       F.col("bytes"), F.lit(END))
     is_revisit = F.col("kept").isNotNull()
     head = F.concat(
         F.lit("WARC/1.1\r\nWARC-Type: "), F.when(is_revisit, "revisit").otherwise("response"),
-        F.lit(f"\r\nWARC-Record-ID: <{RECORD}"), F.col("page_id"), F.lit(">\r\nWARC-Date: "), F.col("captured"),
+        F.lit("\r\nWARC-Record-ID: <"), F.coalesce(F.concat(F.lit(RECORD), "page_id"), F.concat(F.lit("urn:uuid:"), F.expr("uuid()"))),
+        F.lit(">\r\nWARC-Date: "), F.coalesce("captured", F.lit(CRAWL_START)),
         F.lit("\r\nWARC-Target-URI: "), F.regexp_replace(F.coalesce("url", F.lit("")), "[\r\n]", " "),
         F.lit("\r\nWARC-Payload-Digest: sha1:"), F.col("digest"),
         F.when(is_revisit, F.concat(
@@ -70,8 +75,8 @@ def _records(pages: DataFrame, files: int) -> DataFrame:
         F.lit("\r\nContent-Type: application/http; msgtype=response\r\nContent-Length: "),
         F.octet_length(status) + F.when(is_revisit, 0).otherwise(F.col("bytes")), F.lit(END))
     # Payloads move once: the join keeps the partitions that become the files.
-    joined = sized.repartition(files, "page_id").join(revisits, "page_id", "left").withColumn(
-        "kept", F.get(F.expr("filter(copies, c -> c.digest = digest)"), F.lit(0))["kept"])
+    joined = sized.repartition(files, "place").join(revisits, "place", "left").withColumn(
+        "kept", F.when(F.col("page_id").isNotNull(), F.get(F.expr("filter(copies, c -> c.digest = digest)"), F.lit(0))["kept"]))
     return joined.select(F.concat(head, status, F.when(is_revisit, "").otherwise(F.col("payload"))).alias("record"))
 
 
@@ -79,8 +84,9 @@ def write_archives(pages: DataFrame, folder: str) -> None:
     """Write a record per row of ``pages`` to gzipped WARC files in ``folder``.
 
     ``pages`` has ``page_id``, ``url``, ``html`` and ``captured`` (the time as
-    written in a record).  A null payload is empty.  Of equal payloads, the
-    largest page_id is the response, the others are revisits.
+    written in a record).  A null payload is empty, a null time is CRAWL_START.
+    Of equal payloads, the largest page_id is the response, the others are
+    revisits.  A page without an id is always a response, under a random id.
     """
     total = pages.agg(F.sum(F.octet_length("html") + 1000)).first()[0] or 0
     # Records end in two line ends, which is what the writer puts between rows.
@@ -126,17 +132,24 @@ def url_key(url: str) -> str:
     return ",".join(reversed(host.lower().split("."))) + ")" + slash + path
 
 
-def _page(value: str) -> int:
-    return int(value.strip("<>").removeprefix(RECORD))
+def _page(value: str) -> int | float:
+    name = value.strip("<>")
+    return int(name.removeprefix(RECORD)) if name.startswith(RECORD) else NO_PAGE
+
+
+def _page_or_none(page: int | float) -> int | None:
+    return None if page == NO_PAGE else page
 
 
 def read_archive(name: str, data: bytes) -> Iterator[tuple]:
-    """Index entries of one gzipped archive, as in CAPTURE; digests are taken anew."""
+    """Index entries of one gzipped archive, as in CAPTURE, with NO_PAGE for a null page_id; digests are taken anew."""
     stream, offset = io.BufferedReader(_Unzipped(data), 1 << 16), 0
     while True:
         fields, size = _headers(stream)
-        if not fields:
+        if not size:
             return
+        if not fields:
+            raise ValueError(f"{name}: a record without a header at byte {offset}")
         length = int(fields["content-length"])
         _, used = _headers(stream)
         payload = stream.read(length - used)
@@ -248,7 +261,7 @@ def merge_runs(blocks: DataFrame) -> DataFrame:
                 entries = [json.loads(e) for e in r["entries"]]
                 own = [tuple(e[:3]) for e in entries]
                 at = [0, *(bisect_left(own, b) for b in bounds), len(own)]
-                rows += [(i, r["run"], own[a][0], own[a][1], own[a][2], r["entries"][a:b])
+                rows += [(i, r["run"], own[a][0], own[a][1], _page_or_none(own[a][2]), r["entries"][a:b])
                          for i, (a, b) in enumerate(zip(at, at[1:])) if a < b]
             if rows:
                 types = [pa.int32(), pa.string(), pa.string(), pa.string(), pa.int64(), pa.list_(pa.string())]
@@ -279,7 +292,7 @@ def merge_runs(blocks: DataFrame) -> DataFrame:
         out = []
         for key_range, own in blocks_of(r for b in batches for i in range(b.num_rows) for r in b.slice(i, 1).to_pylist()):
             for entry in merge_blocks(own, runs):
-                out.append((key_range, *entry))
+                out.append((key_range, *entry[:2], _page_or_none(entry[2]), *entry[3:]))
                 if len(out) >= 5_000:
                     yield table(out)
                     out = []

@@ -1,9 +1,12 @@
 from __future__ import annotations
 
 import base64
+import gzip
 import hashlib
 import random
+from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.llm import warc
@@ -39,6 +42,38 @@ def test_round_trip(spark, scratch_dir, monkeypatch):
             assert (r["record_type"], r["refers_to"]) == ("revisit", last[p])
 
 
+def test_nulls_lose_no_page(spark, scratch_dir, monkeypatch):
+    monkeypatch.setattr(warc, "BLOCK_ENTRIES", 3)
+    monkeypatch.setattr(warc, "RANGE_ENTRIES", 15)
+    # Invented pages; a third have no id, a fifth no time, some neither.
+    rows = [(None if i % 3 == 0 else i, None if i % 4 == 0 else "http://a.b/", f"page {i % 50}", None if i % 5 == 0 else "2024-02-02T00:00:00Z")
+            for i in range(90)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string, captured string")
+    warc.write_archives(pages, f"{scratch_dir}/archives")
+    got = warc.capture_history(spark, f"{scratch_dir}/archives").collect()
+
+    def digest(text):
+        return base64.b32encode(hashlib.sha1(text.encode()).digest()).decode()
+
+    want = Counter((i, digest(html), captured or warc.CRAWL_START) for i, _, html, captured in rows)
+    assert Counter((r["page_id"], r["payload_digest"], r["captured"]) for r in got) == want
+    assert {r["record_type"] for r in got if r["page_id"] is None} == {"response"}
+    keys = [(r["url_key"], r["captured"], r["page_id"] or -1) for r in got]
+    assert keys == sorted(keys)
+
+
+def test_pages_without_an_id_are_counted(spark, scratch_dir):
+    spark.createDataFrame([(None, "http://a.b/", "one"), (2, None, "two"), (3, "http://a.b/", "one")],
+                          "page_id long, url string, html string").coalesce(1).write.parquet(f"{scratch_dir}/pages.parquet")
+    got = {(r["page_id"], r["payload_bytes"]) for r in warc.archived_pages(spark, scratch_dir).collect()}
+    assert got == {(None, 3), (2, 3), (3, 3)}
+
+
+def test_a_record_without_a_header_is_an_error():
+    with pytest.raises(ValueError, match="without a header"):
+        list(warc.read_archive("made-up", gzip.compress(b"\r\n\r\n")))
+
+
 def test_no_pages(spark, scratch_dir):
     pages = spark.createDataFrame([], "page_id long, url string, html string, captured string")
     warc.write_archives(pages, f"{scratch_dir}/archives")
