@@ -22,6 +22,8 @@ from cohortlens.sources.publish import new_build_id
 KEYS = ("source", "lang", "tokenizer")
 DELTA = "source string, lang string, tokenizer string, documents long, tokens long"
 COMMIT = "batch string, attempt string"
+#: For estimates of a text's tokens.
+BYTES_PER_TOKEN = 4
 
 
 def count_tokens(docs: DataFrame, tokenizer_path: str) -> DataFrame:
@@ -90,17 +92,21 @@ class TokenRollup:
 
 
 def document_token_totals(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Token totals of all documents after exact copies were taken out.
+    """Token totals of all documents, exact copies included.
 
-    The first batch inserts every document; the second deletes those whose
-    text a document with a smaller id has as well.
+    The first batch inserts every document with an estimate of its tokens, the
+    second revises the estimates to the counts.  The third deletes documents
+    whose text a document with a smaller id has as well, the last puts them back.
     """
     docs = read_table(spark, tables_dir, "documents").select(
-        "doc_id", "source", "lang", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"), "text")
+        "doc_id", "source", "lang", F.sha2(F.coalesce("text", F.lit("")), 256).alias("digest"),
+        F.ceil(F.octet_length("text") / BYTES_PER_TOKEN).alias("estimate"), "text")
     counted = stored(count_tokens(docs, default_path()), "token_counts").withColumn("tokenizer", F.lit("word_bpe_49k"))
     rollup = TokenRollup(spark, new_folder(spark, "token_rollup"))
-    rollup.apply("load", counted.withColumn("change", F.lit("insert")))
+    rollup.apply("load", counted.withColumns({"change": F.lit("insert"), "tokens": F.col("estimate")}))
+    rollup.apply("count", counted.withColumns({"change": F.lit("revise"), "old_tokens": F.col("estimate")}))
     first = counted.groupBy("digest").agg(F.min("doc_id").alias("first_id"))
-    copies = counted.join(first, "digest").where("doc_id > first_id")
+    copies = stored(counted.join(first, "digest").where("doc_id > first_id").select(*KEYS, "tokens"), "copies")
     rollup.apply("remove copies", copies.withColumn("change", F.lit("delete")))
+    rollup.apply("restore copies", copies.withColumn("change", F.lit("insert")))
     return rollup.totals()

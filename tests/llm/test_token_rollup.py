@@ -3,6 +3,7 @@ from __future__ import annotations
 import pytest
 
 from cohortlens.llm.token_rollup import TokenRollup, document_token_totals
+from cohortlens.llm.tokens import default_path, tokenizer
 
 CHANGES = "source string, lang string, tokenizer string, change string, tokens long, old_tokens long"
 
@@ -35,7 +36,17 @@ def test_a_stopped_batch_leaves_no_trace(spark, scratch_dir):
     assert totals(rollup) == [("a", "en", "v1", 1, 10)]
 
 
-def test_document_totals_leave_out_copies(spark, data_root):
-    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet")
-    found = document_token_totals(spark, f"{data_root}/sf0.001").agg({"documents": "sum"}).first()[0]
-    assert found == docs.selectExpr("coalesce(text, '')").distinct().count()
+def test_document_totals_cover_every_document(spark, data_root, scratch_dir):
+    docs = spark.read.parquet(f"{data_root}/sf0.001/documents.parquet").select("doc_id", "source", "lang", "text")
+    # Made-up rows: copies in the same and in another source, and nulls.
+    more = spark.createDataFrame([(-1, "a", "en", "one two"), (-2, "a", "en", "one two"), (-3, "b", "de", "one two"),
+                                  (-4, None, None, None), (None, "a", "en", "one two")], docs.schema)
+    docs = docs.union(more)
+    docs.write.parquet(f"{scratch_dir}/documents.parquet")
+    rows, encoder = docs.collect(), tokenizer(default_path())
+    want = {}
+    for row, tokens in zip(rows, encoder.counts([r["text"] or "" for r in rows])):
+        documents, total = want.get((row["source"], row["lang"]), (0, 0))
+        want[row["source"], row["lang"]] = documents + 1, total + tokens
+    found = document_token_totals(spark, scratch_dir).collect()
+    assert {(r["source"], r["lang"]): (r["documents"], r["tokens"]) for r in found} == want
