@@ -3,7 +3,7 @@
 Training collects the character n-grams that are usual in each language.  They
 go into Bloom filters that lie side by side: an entry of the table is a bit
 mask with one bit per language, and the masks at an n-gram's positions, ANDed,
-name all languages whose filter holds it.  A text's language is the one whose
+name all languages whose filter holds it.  Each 64 languages have a table.  A text's language is the one whose
 bit is set for most of its n-grams, after taking off those that the fill of
 that language's filter sets by chance.
 """
@@ -31,51 +31,53 @@ MIN_SHARE = 2e-5
 MIN_RELATIVE = 0.05
 TABLE_BITS = 20
 HASHES = 3
-MAX_LANGUAGES = 64
+#: Languages that a mask has room for.
+MASK_BITS = 64
 #: Stands for a text without letters.
 UNDETERMINED = "und"
 
 
 @dataclass
 class LanguageFilters:
-    """``table[p]`` has bit ``l`` set if language ``l`` uses position ``p``."""
+    """``tables[l // 64, p]`` has bit ``l % 64`` set if language ``l`` uses position ``p``."""
 
     languages: list[str]
-    table: np.ndarray
+    tables: np.ndarray
     chance: np.ndarray  # of an n-gram to seem to be in each language's filter
 
     @classmethod
     def build(cls, grams: dict[str, np.ndarray]) -> "LanguageFilters":
         languages = sorted(grams)
-        if len(languages) > MAX_LANGUAGES:
-            raise ValueError(f"{len(languages)} languages; a mask has {MAX_LANGUAGES} bits")
-        table = np.zeros(1 << TABLE_BITS, np.uint64)
-        for bit, name in enumerate(languages):
+        tables = np.zeros((-(-len(languages) // MASK_BITS), 1 << TABLE_BITS), np.uint64)
+        fill = np.zeros(len(languages))
+        for i, name in enumerate(languages):
+            table, bit = tables[i // MASK_BITS], i % MASK_BITS
             for at in cls._positions(grams[name]):
                 table[at] |= np.uint64(1 << bit)
-        fill = np.array([np.mean((table >> np.uint64(b)) & np.uint64(1)) for b in range(len(languages))])
-        return cls(languages, table, fill ** HASHES)
+            fill[i] = np.mean((table >> np.uint64(bit)) & np.uint64(1))
+        return cls(languages, tables, fill ** HASHES)
 
     @staticmethod
     def _positions(grams: np.ndarray) -> Iterator[np.ndarray]:
         for k in range(HASHES):
             yield (grams >> np.uint64(k * TABLE_BITS)) & np.uint64((1 << TABLE_BITS) - 1)
 
-    def masks(self, grams: np.ndarray) -> np.ndarray:
+    def masks(self, table: np.ndarray, grams: np.ndarray) -> np.ndarray:
         found = None
         for at in self._positions(grams):
-            found = self.table[at] if found is None else found & self.table[at]
+            found = table[at] if found is None else found & table[at]
         return found
 
     def shares(self, grams: np.ndarray, counts: np.ndarray) -> np.ndarray:
         """Per text and language, the share of n-grams in the filter, corrected for chance."""
-        masks = self.masks(grams)
         ends = np.cumsum(counts)
         out = np.zeros((len(counts), len(self.languages)))
-        for bit, chance in enumerate(self.chance):
-            sums = np.concatenate([[0], np.cumsum((masks >> np.uint64(bit)) & np.uint64(1))]).astype(np.int64)
+        for i, chance in enumerate(self.chance):
+            if i % MASK_BITS == 0:
+                masks = self.masks(self.tables[i // MASK_BITS], grams)
+            sums = np.concatenate([[0], np.cumsum((masks >> np.uint64(i % MASK_BITS)) & np.uint64(1))]).astype(np.int64)
             share = (sums[ends] - sums[ends - counts]) / np.maximum(counts, 1)
-            out[:, bit] = np.clip((share - chance) / max(1 - chance, 1e-9), 0, 1)
+            out[:, i] = np.clip((share - chance) / max(1 - chance, 1e-9), 0, 1)
         return out
 
 
@@ -114,8 +116,8 @@ def learn_languages(labelled: DataFrame) -> LanguageFilters:
     most = shares.groupBy("gram").agg(F.max("share").alias("most"))
     usual = shares.join(most, "gram").where(F.col("share") >= MIN_RELATIVE * F.col("most")).select("lang", "gram").toPandas()
     known = [r["lang"] for r in totals.select("lang").collect()]
-    return LanguageFilters.build({name: usual.loc[usual["lang"] == name, "gram"].to_numpy(np.int64).view(np.uint64)
-                                  for name in known})
+    grams = {name: found.to_numpy(np.int64).view(np.uint64) for name, found in usual.groupby("lang")["gram"]}
+    return LanguageFilters.build({name: grams.get(name, np.empty(0, np.uint64)) for name in known})
 
 
 def identify_languages(docs: DataFrame, filters: LanguageFilters, keep: Sequence[str] = ()) -> DataFrame:

@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import random
+
 from pyspark.sql import functions as F
 
 from cohortlens.llm.language import document_languages, identify_languages, learn_languages
@@ -11,6 +13,16 @@ def test_held_out_accuracy(spark, data_root):
     assert found.select(F.avg((F.col("lang") == F.col("lang_pred")).cast("int"))).first()[0] > 0.97
 
 
+def test_more_languages_than_a_mask_has_bits(spark):
+    rng = random.Random(1)
+    # Invented languages of a few random words each.
+    words = {f"l{i:03}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=7)) for _ in range(12)] for i in range(150)}
+    labelled = spark.createDataFrame([(" ".join(w * 3), lang) for lang, w in words.items()], "text string, lang string")
+    docs = spark.createDataFrame([(" ".join(reversed(w)), lang) for lang, w in words.items()], "text string, lang string")
+    found = identify_languages(docs, learn_languages(labelled), ["lang"]).collect()
+    assert len(found) == 150 and all(r["lang"] == r["lang_pred"] for r in found)
+
+
 def test_odd_texts(spark):
     labelled = spark.createDataFrame([("the cat sat on the mat " * 9, "en"), ("der hund und die katze " * 9, "de"),
                                       (None, "fr"), ("text", None)], "text string, lang string")
