@@ -13,7 +13,8 @@ def haversine_km(lat1: Column, lng1: Column, lat2: Column, lng2: Column, radius:
     p1, p2 = F.radians(lat1), F.radians(lat2)
     dp, dl = F.radians(lat2 - lat1), F.radians(lng2 - lng1)
     a = F.pow(F.sin(dp / 2), 2) + F.cos(p1) * F.cos(p2) * F.pow(F.sin(dl / 2), 2)
-    return F.lit(2 * radius) * F.asin(F.sqrt(F.least(a, F.lit(1.0))))
+    # Rounding can lift `a` above 1; `least` would turn an unknown distance into the longest one.
+    return F.lit(2 * radius) * F.asin(F.sqrt(F.when(a > 1, F.lit(1.0)).otherwise(a)))
 
 
 def customer_geo_enrichment(customers: DataFrame, geolocation: DataFrame) -> DataFrame:

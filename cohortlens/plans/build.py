@@ -14,7 +14,7 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from cohortlens.operators import contracts, validation
 from cohortlens.plans.warehouse import MART_TABLES, Warehouse
-from cohortlens.sources.publish import new_build_id, publish_table, published_path, read_published
+from cohortlens.sources.publish import new_build_id, publish_table, publish_tables, published_path, read_published
 
 MART_LAYER = "mart"
 
@@ -56,15 +56,14 @@ def model_frames(wh: Warehouse) -> dict[str, DataFrame]:
 
 
 def build_marts(wh: Warehouse, root: str, layer: str = MART_LAYER) -> DataFrame:
-    """Build and publish the six marts, replacing earlier contents, without
-    gating on checks.  Returns one row per mart with the rows written."""
+    """Build and publish the six marts together, replacing earlier contents,
+    without gating on checks.  Returns one row per mart with the rows written."""
     wh.persist_shared_facts()
-    build_id = new_build_id()
     try:
-        written = [(t, publish_table(wh.mart(t), root, t, layer, build_id)[1]) for t in MART_TABLES]
+        written = publish_tables(wh.marts(), root, layer)
     finally:
         wh.release()
-    return wh.spark.createDataFrame(written, BUILD_SCHEMA)
+    return wh.spark.createDataFrame([(t, rows) for t, (_, rows) in written.items()], BUILD_SCHEMA)
 
 
 def mart_readers(spark: SparkSession, root: str, layer: str = MART_LAYER):

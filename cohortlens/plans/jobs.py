@@ -11,7 +11,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.operators import approx, churn, cohorts, contracts, geo, models, quality, revenue, validation
-from cohortlens.plans import build, incremental
+from cohortlens.plans import build, catalog, incremental
 from cohortlens.plans.warehouse import Warehouse
 from cohortlens.sources.publish import new_build_id, publish_table, read_published, shared_root
 
@@ -150,6 +150,10 @@ def build_marts(spark: SparkSession, raw_dir: str) -> DataFrame:
     return build.build_marts(_wh(spark, raw_dir), warehouse_root(spark, raw_dir))
 
 
+def publish_warehouse_schemas(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return catalog.publish_warehouse(_wh(spark, raw_dir), raw_dir, warehouse_root(spark, raw_dir))
+
+
 def build_and_test_marts(spark: SparkSession, raw_dir: str) -> DataFrame:
     root = warehouse_root(spark, raw_dir)
     status, checks = build.build_and_test_marts(_wh(spark, raw_dir), root)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import os
 import tempfile
 import uuid
+from collections.abc import Mapping
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
@@ -65,20 +66,32 @@ def publish_view(df: DataFrame, name: str, layer: str | None = None) -> str:
     return view
 
 
-def publish_table(df: DataFrame, root: str, name: str, layer: str | None = None,
-                  build_id: str | None = None) -> tuple[str, int]:
-    """Store ``df`` as the new contents of table ``name``; returns its path and
-    row count.  The count is read back from the written files (answered from
-    the Parquet footers, not by rescanning the data)."""
-    spark = df.sparkSession
+def publish_tables(frames: Mapping[str, DataFrame], root: str, layer: str | None = None,
+                   build_id: str | None = None) -> dict[str, tuple[str, int]]:
+    """Store each frame as the new contents of the table it is named for;
+    returns their paths and row counts.  All are written first and then
+    published by one marker, so readers never see tables of two builds.  Counts
+    are read back from the written files (answered from the Parquet footers)."""
+    if not frames:
+        return {}
+    spark = next(iter(frames.values())).sparkSession
     build_id = build_id or new_build_id()
     base = layer_root(root, layer)
-    path = f"{base}/{name}/build-{build_id}"
-    df.write.mode("errorifexists").parquet(path)
-    rows = spark.read.parquet(path).count()
-    marker = spark.createDataFrame([(name, build_id, path, rows)], PUBLISHED_SCHEMA)
-    marker.coalesce(1).write.mode("errorifexists").parquet(f"{base}/_published/{name}-{build_id}")
-    return path, rows
+    written = {}
+    for name, df in frames.items():
+        path = f"{base}/{name}/build-{build_id}"
+        df.write.mode("errorifexists").parquet(path)
+        written[name] = (path, spark.read.parquet(path).count())
+    marker = spark.createDataFrame([(name, build_id, path, rows) for name, (path, rows) in written.items()],
+                                   PUBLISHED_SCHEMA)
+    marker.coalesce(1).write.mode("errorifexists").parquet(f"{base}/_published/{next(iter(frames))}-{build_id}")
+    return written
+
+
+def publish_table(df: DataFrame, root: str, name: str, layer: str | None = None,
+                  build_id: str | None = None) -> tuple[str, int]:
+    """Store ``df`` as the new contents of table ``name``; returns its path and row count."""
+    return publish_tables({name: df}, root, layer, build_id)[name]
 
 
 def published_path(spark: SparkSession, root: str, name: str, layer: str | None = None) -> str:

@@ -6,6 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cohortlens.operators import churn
+from cohortlens.operators.geo import haversine_km
 from cohortlens.plans.warehouse import Warehouse
 from cohortlens.sources.publish import publish_view
 from tests.oracle import normalise
@@ -55,3 +56,10 @@ def test_publish_view_uses_layer_as_prefix(spark):
     assert publish_view(df, "numbers", "staging") == "staging_numbers"
     assert spark.table("staging_numbers").count() == 3
     assert publish_view(df, "numbers") == "numbers"
+
+
+def test_distance_needs_both_centroids(spark):
+    rows = spark.createDataFrame([(0.0, 0.0, 0.0, 180.0), (10.0, 20.0, 10.0, 20.0), (None, 0.0, 0.0, 180.0),
+                                  (0.0, 0.0, 0.0, None)], "a double, b double, c double, d double")
+    got = [r[0] for r in rows.select(haversine_km(F.col("a"), F.col("b"), F.col("c"), F.col("d"))).collect()]
+    assert got[0] == pytest.approx(20015.086796) and got[1:] == [0.0, None, None]
