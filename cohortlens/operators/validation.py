@@ -15,6 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from cohortlens.operators.checks import union_all
+
 RESULT_SCHEMA = StructType([
     StructField("check_name", StringType(), False),
     StructField("status", StringType(), False),
@@ -71,6 +73,61 @@ def _bad_rows_check(df: DataFrame, name: str, bad: Column, label: Column, keys:
     return _finish(j, name, status, details)
 
 
+# Which rows of a mart fail: the rules that the verdicts count and `failing_rows` returns.
+
+
+def negative_totals() -> Column:
+    return (F.col("total_payments") < 0) | (F.col("total_gmv") < 0)
+
+
+def unreconciled(diff: Column, abs_tol: float) -> Column:
+    return F.abs(diff) > F.lit(abs_tol)
+
+
+def broken_split(total: Column, churned: Column, active: Column, abs_tol: float) -> Column:
+    return (F.abs(churned + active - total) > F.lit(abs_tol)) | (total < 0) | (churned < 0) | (active < 0)
+
+
+def wrong_flag(flag: Column, days: Column, inactive_days: int) -> Column:
+    return (flag & (days < inactive_days)) | (~flag & (days >= inactive_days))
+
+
+def rate_out_of_bounds(rate: Column) -> Column:
+    return (rate < 0) | (rate > 1)
+
+
+REVENUE_CHECK = "mart_monthly_revenue non-negative totals"
+RECONCILIATION_CHECK = "mart_monthly_revenue reconciliation diff"
+SPLIT_CHECK = "mart_monthly_revenue_churn split reconciliation"
+FLAG_CHECK = "mart_customer_churn churn flag logic"
+RETENTION_CHECK = "mart_customer_retention retention_rate bounds"
+
+
+def failing_rows(readers: Mapping[str, Callable[[], DataFrame]], abs_tol: float = 1.0,
+                 diff_col: str = "payment_minus_gmv", inactive_days: int = 90) -> DataFrame:
+    """Every mart row that fails a content check, whole, once per check."""
+    c = F.col
+
+    def month(name: str) -> Column:
+        return F.coalesce(F.col(name).cast("date").cast("string"), F.lit("NULL"))
+
+    rules = [
+        (REVENUE_CHECK, "mart_monthly_revenue", negative_totals(), month("order_month")),
+        (RECONCILIATION_CHECK, "mart_monthly_revenue", unreconciled(c(diff_col), abs_tol), month("order_month")),
+        (SPLIT_CHECK, "mart_monthly_revenue_churn",
+         broken_split(c("total_payments"), c("churned_customer_payments"), c("active_customer_payments"), abs_tol),
+         month("order_month")),
+        (FLAG_CHECK, "mart_customer_churn",
+         wrong_flag(c("is_churned_90d"), c("days_since_last_order"), inactive_days), c("customer_unique_id")),
+        (RETENTION_CHECK, "mart_customer_retention", rate_out_of_bounds(c("retention_rate")),
+         F.concat_ws("/", month("cohort_month"), month("activity_month"))),
+    ]
+    parts = [readers[mart]().where(bad).select(
+        F.lit(name).alias("check_name"), F.lit(mart).alias("mart"), key.alias("row_key"),
+        F.to_json(F.struct("*"), {"ignoreNullFields": "false"}).alias("mart_row")) for name, mart, bad, key in rules]
+    return union_all(parts)
+
+
 def validate_queryable(spark: SparkSession, table: str, reader: Callable[[], DataFrame]) -> DataFrame:
     """PASS when the table can be read and its rows counted (also when empty)."""
     name = f"{table} exists"
@@ -136,10 +193,9 @@ def validate_kpi_consistency(summary: DataFrame, churn_tol: float = 0.005) -> Da
 def validate_revenue_non_negative(monthly: DataFrame) -> DataFrame:
     """FAIL when a month has negative payments or GMV.  Without those columns
     the check raises, as it has no missing-column guard."""
-    pay, gmv = F.col("total_payments"), F.col("total_gmv")
     month = F.col("order_month")
     return _bad_rows_check(
-        monthly, "mart_monthly_revenue non-negative totals", (pay < 0) | (gmv < 0),
+        monthly, REVENUE_CHECK, negative_totals(),
         month.cast("string"), nulls_last(month), "months with negative totals",
     )
 
@@ -148,7 +204,7 @@ def validate_revenue_reconciliation(monthly: DataFrame, abs_tol: float = 1.0, di
     """FAIL when |difference| > ``abs_tol`` in some month.  The difference
     column is ``diff_col`` or else the first column whose upper-cased name
     contains DIFF or RECON; WARN when there is none."""
-    name = "mart_monthly_revenue reconciliation diff"
+    name = RECONCILIATION_CHECK
     col = find_column(monthly, diff_col) if diff_col else next(
         (c for c in monthly.columns if "DIFF" in c.upper() or "RECON" in c.upper()), None)
     if col is None:
@@ -158,7 +214,7 @@ def validate_revenue_reconciliation(monthly: DataFrame, abs_tol: float = 1.0, di
     d = F.col(col)
     month_col = find_column(monthly, "order_month")
     month = F.col(month_col) if month_col else F.lit(None)
-    bad = F.abs(d) > F.lit(abs_tol)
+    bad = unreconciled(d, abs_tol)
     label = F.format_string("%s (%s)", month.cast("string"), d.cast("string"))
     return _bad_rows_check(monthly, name, bad, label,
                            [d.isNull(), -F.abs(d), *nulls_last(month)],
@@ -166,7 +222,7 @@ def validate_revenue_reconciliation(monthly: DataFrame, abs_tol: float = 1.0, di
 
 
 def validate_churn_split(split: DataFrame, abs_tol: float = 1.0) -> DataFrame:
-    name = "mart_monthly_revenue_churn split reconciliation"
+    name = SPLIT_CHECK
     needed = ["total_payments", "churned_customer_payments", "active_customer_payments"]
     cols = {n: find_column(split, n) for n in needed}
     missing = [n for n, c in cols.items() if c is None]
@@ -174,7 +230,7 @@ def validate_churn_split(split: DataFrame, abs_tol: float = 1.0) -> DataFrame:
         return _finish(split.agg(F.count(F.lit(1)).alias("n")), name, F.lit("WARN"),
                        F.lit("Missing columns: " + ", ".join(missing)))
     total, churned, active = (F.col(cols[n]) for n in needed)
-    bad = (F.abs(churned + active - total) > F.lit(abs_tol)) | (total < 0) | (churned < 0) | (active < 0)
+    bad = broken_split(total, churned, active, abs_tol)
     month_col = find_column(split, "order_month")
     month = F.col(month_col) if month_col else F.lit(None)
     return _bad_rows_check(split, name, bad, month.cast("string"), nulls_last(month),
@@ -182,14 +238,14 @@ def validate_churn_split(split: DataFrame, abs_tol: float = 1.0) -> DataFrame:
 
 
 def validate_churn_flag(churn: DataFrame, inactive_days: int = 90) -> DataFrame:
-    name = "mart_customer_churn churn flag logic"
+    name = FLAG_CHECK
     flag_c, days_c = find_column(churn, "is_churned_90d"), find_column(churn, "days_since_last_order")
     if flag_c is None or days_c is None:
         missing = [n for n, c in (("is_churned_90d", flag_c), ("days_since_last_order", days_c)) if c is None]
         return _finish(churn.agg(F.count(F.lit(1)).alias("n")), name, F.lit("WARN"),
                        F.lit("Missing columns: " + ", ".join(missing)))
     flag, days = F.col(flag_c), F.col(days_c)
-    bad = (flag & (days < inactive_days)) | (~flag & (days >= inactive_days))
+    bad = wrong_flag(flag, days, inactive_days)
     key_c = find_column(churn, "customer_unique_id")
     key = F.col(key_c) if key_c else F.lit(None)
     return _bad_rows_check(churn, name, bad, key.cast("string"), nulls_last(key),
@@ -197,7 +253,7 @@ def validate_churn_flag(churn: DataFrame, inactive_days: int = 90) -> DataFrame:
 
 
 def validate_retention_bounds(retention: DataFrame) -> DataFrame:
-    name = "mart_customer_retention retention_rate bounds"
+    name = RETENTION_CHECK
     rate_c = find_column(retention, "retention_rate")
     if rate_c is None:
         return _finish(retention.agg(F.count(F.lit(1)).alias("n")), name, F.lit("WARN"),
@@ -207,7 +263,7 @@ def validate_retention_bounds(retention: DataFrame) -> DataFrame:
     cohort = F.col(cm) if cm else F.lit(None)
     activity = F.col(am) if am else F.lit(None)
     label = F.format_string("%s/%s (%s)", cohort.cast("string"), activity.cast("string"), rate.cast("string"))
-    return _bad_rows_check(retention, name, (rate < 0) | (rate > 1), label,
+    return _bad_rows_check(retention, name, rate_out_of_bounds(rate), label,
                            [*nulls_last(cohort), *nulls_last(activity)],
                            "cells with retention_rate outside [0, 1]")
 

@@ -11,7 +11,7 @@ import hashlib
 from pyspark.sql import DataFrame, SparkSession
 
 from cohortlens.operators import approx, churn, cohorts, contracts, geo, models, quality, revenue, validation
-from cohortlens.plans import build, catalog, incremental
+from cohortlens.plans import build, catalog, cleaning, incremental, star
 from cohortlens.plans.warehouse import Warehouse
 from cohortlens.sources.publish import new_build_id, publish_table, read_published, shared_root
 
@@ -154,6 +154,14 @@ def publish_warehouse_schemas(spark: SparkSession, raw_dir: str) -> DataFrame:
     return catalog.publish_warehouse(_wh(spark, raw_dir), raw_dir, warehouse_root(spark, raw_dir))
 
 
+def clean_core_tables(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return cleaning.clean_core_tables(spark, _wh(spark, raw_dir).raw, warehouse_root(spark, raw_dir))
+
+
+def build_star_schema(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return star.build_star_schema(_wh(spark, raw_dir), warehouse_root(spark, raw_dir))
+
+
 def build_and_test_marts(spark: SparkSession, raw_dir: str) -> DataFrame:
     root = warehouse_root(spark, raw_dir)
     status, checks = build.build_and_test_marts(_wh(spark, raw_dir), root)
@@ -216,6 +224,10 @@ def validate_retention_bounds(spark: SparkSession, raw_dir: str) -> DataFrame:
     return validation.validate_retention_bounds(_mart(spark, raw_dir, "mart_customer_retention"))
 
 
+def validation_failing_rows(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return validation.failing_rows(build.mart_readers(spark, _published(spark, raw_dir)))
+
+
 # cohort analytics
 def cohort_revenue(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = _shared(spark, raw_dir)
