@@ -121,6 +121,18 @@ def payment_mix_monthly(payments: DataFrame, orders: DataFrame) -> DataFrame:
                      ).alias("value_share"))
 
 
+def payment_installment_mix(payments: DataFrame, orders: DataFrame) -> DataFrame:
+    """Per (month, installments): card payments, orders, value and the share of
+    the month's card value.  NULL and 0 installments are groups of their own."""
+    cards = payments.where(F.col("payment_type").isin("credit_card", "debit_card")).join(order_months(orders), "order_id")
+    agg = cards.groupBy("order_month", "payment_installments").agg(
+        F.count(F.lit(1)).alias("payments"), F.count_distinct("order_id").alias("orders"),
+        F.sum("payment_value").cast("decimal(38,2)").alias("value"))
+    month_total = F.sum("value").over(Window.partitionBy("order_month"))
+    return agg.select("order_month", "payment_installments", "payments", "orders", "value",
+                      safe_ratio("value", month_total).alias("value_share"))
+
+
 def state_revenue_monthly(lifecycle: DataFrame, money: DataFrame, customers: DataFrame) -> DataFrame:
     """Per (month, customer state): buyers, orders and payments."""
     rows = (lifecycle.filter(F.col("order_purchased_at").isNotNull())

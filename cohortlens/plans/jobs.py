@@ -10,12 +10,14 @@ import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cohortlens.operators import approx, churn, cohorts, contracts, geo, models, quality, revenue, validation
+from cohortlens.operators import (approx, bridges, churn, cohorts, contracts, geo, models, profiles, quality, revenue,
+                                  validation)
 from cohortlens.plans import build, catalog, cleaning, incremental, star
 from cohortlens.plans.warehouse import Warehouse
 from cohortlens.sources.publish import new_build_id, publish_table, read_published, shared_root
 
 MODEL_LAYER = "model"
+PROFILE_LAYER = "profile"
 
 
 def _wh(spark: SparkSession, raw_dir: str) -> Warehouse:
@@ -309,6 +311,20 @@ def payment_mix_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
     return revenue.payment_mix_monthly(wh.stg_order_payments, wh.stg_orders)
 
 
+def payment_installment_mix(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return revenue.payment_installment_mix(wh.stg_order_payments, wh.stg_orders)
+
+
+def revenue_bridge_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return bridges.revenue_bridge_monthly(_wh(spark, raw_dir).orders)
+
+
+def revenue_completeness(spark: SparkSession, raw_dir: str) -> DataFrame:
+    raw = _wh(spark, raw_dir).raw
+    return bridges.revenue_completeness(raw["raw_orders"], raw["raw_order_payments"])
+
+
 def state_revenue_monthly(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = _wh(spark, raw_dir)
     return revenue.state_revenue_monthly(wh.order_lifecycle, wh.money_by_order, wh.stg_customers)
@@ -338,6 +354,24 @@ def review_delay_impact(spark: SparkSession, raw_dir: str) -> DataFrame:
     return revenue.review_delay_impact(wh.stg_order_reviews, wh.order_lifecycle)
 
 
+# people
+def customer_lifetime_by_state(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return profiles.customer_lifetime_by_state(wh.customer_churn,
+                                               profiles.home_states(wh.order_lifecycle, wh.stg_customers))
+
+
+def customer_profiles(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Published as table ``customer_profiles`` of layer ``profile``."""
+    wh = _wh(spark, raw_dir)
+    habits = profiles.order_habits(wh.stg_order_items, wh.stg_order_payments, wh.stg_order_reviews,
+                                   profiles.category_names(wh.stg_products, wh.stg_category_translation))
+    found = profiles.customer_profiles(wh.customer_churn, profiles.home_states(wh.order_lifecycle, wh.stg_customers),
+                                       wh.order_lifecycle, habits)
+    path, _ = publish_table(found, warehouse_root(spark, raw_dir), "customer_profiles", PROFILE_LAYER)
+    return spark.read.parquet(path)
+
+
 # data quality
 def duplicate_key_report(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = _wh(spark, raw_dir)

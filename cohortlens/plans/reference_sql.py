@@ -710,6 +710,126 @@ LEFT JOIN stg_geolocation gs ON gs.zip_code_prefix = s.seller_zip_code_prefix
 """
 
 
+PAYMENT_INSTALLMENT_MIX = ANALYTICS + """,
+mix AS (
+    SELECT om.order_month, p.payment_installments, count(*) AS payments, count(DISTINCT p.order_id) AS orders,
+           sum(p.payment_value) AS value
+    FROM stg_order_payments p JOIN order_month_of om ON om.order_id = p.order_id
+    WHERE p.payment_type IN ('credit_card', 'debit_card')
+    GROUP BY om.order_month, p.payment_installments
+)
+SELECT order_month, payment_installments, payments, orders, CAST(value AS DECIMAL(38,2)) AS value,
+       CAST(value AS DOUBLE) / nullif(CAST(sum(value) OVER (PARTITION BY order_month) AS DOUBLE), 0) AS value_share
+FROM mix
+"""
+
+REVENUE_COMPLETENESS = """
+WITH bought AS (
+    SELECT DISTINCT ON (order_id) order_id, order_purchase_timestamp AS bought_at, loaded_at
+    FROM raw_orders WHERE order_purchase_timestamp IS NOT NULL ORDER BY order_id, loaded_at
+),
+paid AS (
+    SELECT order_id, payment_sequential, min(payment_value) AS value, min(loaded_at) AS loaded_at
+    FROM raw_order_payments GROUP BY ALL
+),
+known AS (
+    SELECT CAST(date_trunc('month', b.bought_at) AS TIMESTAMP) AS order_month,
+           CAST(date_trunc('month', greatest(b.loaded_at, p.loaded_at)) AS TIMESTAMP) AS known_month, p.value
+    FROM paid p JOIN bought b ON b.order_id = p.order_id
+),
+cells AS (SELECT DISTINCT order_month, known_month FROM known)
+SELECT c.order_month, c.known_month,
+       CAST(sum(k.value) FILTER (k.known_month = c.known_month) AS DECIMAL(38,2)) AS added_payments,
+       CAST(sum(k.value) FILTER (k.known_month <= c.known_month) AS DECIMAL(38,2)) AS known_payments,
+       CAST(sum(k.value) FILTER (k.known_month <= c.known_month) AS DOUBLE) / nullif(CAST(sum(k.value) AS DOUBLE), 0)
+           AS completeness
+FROM cells c JOIN known k ON k.order_month = c.order_month
+GROUP BY c.order_month, c.known_month
+"""
+
+REVENUE_BRIDGE_MONTHLY = ANALYTICS + """,
+spent AS (
+    SELECT customer_unique_id AS p, order_month AS m, sum(payment_total) AS v FROM orders_money GROUP BY 1, 2
+),
+firsts AS (SELECT p, min(m) AS first_m FROM spent GROUP BY p),
+pairs AS (
+    SELECT coalesce(n.m, o.m + INTERVAL 1 MONTH) AS order_month, n.v AS now, o.v AS before, f.first_m
+    FROM spent n FULL JOIN spent o ON o.p = n.p AND o.m + INTERVAL 1 MONTH = n.m
+    JOIN firsts f ON f.p = coalesce(n.p, o.p)
+)
+SELECT order_month,
+       count(*) FILTER (now IS NOT NULL AND order_month = first_m) AS new_customers,
+       count(*) FILTER (now IS NOT NULL AND before IS NOT NULL) AS retained_customers,
+       count(*) FILTER (now IS NOT NULL AND before IS NULL AND order_month > first_m) AS returned_customers,
+       count(*) FILTER (now IS NULL) AS lost_customers,
+       CAST(coalesce(sum(before), 0) AS DECIMAL(38,2)) AS opening_payments,
+       CAST(coalesce(sum(now) FILTER (order_month = first_m), 0) AS DECIMAL(38,2)) AS new_payments,
+       CAST(coalesce(sum(now) FILTER (before IS NULL AND order_month > first_m), 0) AS DECIMAL(38,2)) AS returned_payments,
+       CAST(coalesce(sum(now - before) FILTER (now > before), 0) AS DECIMAL(38,2)) AS expansion_payments,
+       CAST(coalesce(sum(before - now) FILTER (now < before), 0) AS DECIMAL(38,2)) AS contraction_payments,
+       CAST(coalesce(sum(before) FILTER (now IS NULL), 0) AS DECIMAL(38,2)) AS lost_payments,
+       CAST(coalesce(sum(now), 0) AS DECIMAL(38,2)) AS closing_payments,
+       CAST(coalesce(sum(now) FILTER (before IS NOT NULL), 0) AS DOUBLE) / nullif(CAST(sum(before) AS DOUBLE), 0)
+           AS net_retention
+FROM pairs WHERE order_month <= (SELECT max(m) FROM spent)
+GROUP BY order_month
+"""
+
+HOME_STATES = """,
+homes AS (
+    SELECT DISTINCT ON (o.customer_unique_id) o.customer_unique_id, c.customer_state
+    FROM int_orders o LEFT JOIN stg_customers c ON c.customer_id = o.customer_id
+    WHERE o.customer_unique_id IS NOT NULL
+    ORDER BY o.customer_unique_id, o.order_purchased_at DESC NULLS LAST, c.customer_state ASC NULLS LAST
+)"""
+
+CUSTOMER_LIFETIME_BY_STATE = ANALYTICS + HOME_STATES + """
+SELECT h.customer_state, count(*) AS customers, CAST(sum(c.order_count) AS BIGINT) AS orders,
+       CAST(sum(c.lifetime_gmv) AS DECIMAL(38,2)) AS lifetime_gmv,
+       CAST(sum(c.lifetime_gmv) AS DOUBLE) / count(*) AS gmv_per_customer,
+       count(*) FILTER (c.is_churned_90d) AS churned_customers,
+       CAST(count(*) FILTER (c.is_churned_90d) AS DOUBLE) / count(*) AS churn_rate
+FROM mart_customer_churn c LEFT JOIN homes h ON h.customer_unique_id = c.customer_unique_id
+GROUP BY h.customer_state
+"""
+
+CUSTOMER_PROFILES = ANALYTICS + HOME_STATES + """,
+mine AS (SELECT DISTINCT customer_unique_id AS p, order_id FROM int_orders WHERE customer_unique_id IS NOT NULL),
+english AS (
+    SELECT product_category_name, min(product_category_name_english) AS english
+    FROM stg_category_translation WHERE product_category_name IS NOT NULL GROUP BY 1
+),
+favourites AS (
+    SELECT DISTINCT ON (p) p, category FROM (
+        SELECT m.p, coalesce(e.english, pr.product_category_name, 'unknown') AS category, sum(i.item_price) AS v
+        FROM mine m JOIN stg_order_items i ON i.order_id = m.order_id
+        LEFT JOIN stg_products pr ON pr.product_id = i.product_id
+        LEFT JOIN english e ON e.product_category_name = pr.product_category_name GROUP BY 1, 2)
+    ORDER BY p, v DESC, category
+),
+means AS (
+    SELECT DISTINCT ON (p) p, payment_type FROM (
+        SELECT m.p, x.payment_type, sum(x.payment_value) AS v
+        FROM mine m JOIN stg_order_payments x ON x.order_id = m.order_id WHERE x.payment_type IS NOT NULL GROUP BY 1, 2)
+    ORDER BY p, v DESC, payment_type
+),
+scores AS (
+    SELECT m.p, count(*) AS n, avg(r.review_score) AS mean
+    FROM mine m JOIN (SELECT DISTINCT review_id, order_id, review_score FROM stg_order_reviews
+                      WHERE review_score BETWEEN 1 AND 5) r ON r.order_id = m.order_id GROUP BY 1
+),
+lates AS (
+    SELECT customer_unique_id AS p, count(DISTINCT order_id) AS n FROM int_orders
+    WHERE days_from_estimated_delivery > 0 GROUP BY 1
+)
+SELECT c.customer_unique_id, c.cohort_month, c.is_churned_90d, h.customer_state, f.category AS favourite_category,
+       w.payment_type AS main_payment_type, coalesce(s.n, 0) AS reviews, s.mean AS avg_review_score,
+       coalesce(l.n, 0) AS late_orders
+FROM mart_customer_churn c LEFT JOIN homes h ON h.customer_unique_id = c.customer_unique_id
+LEFT JOIN favourites f ON f.p = c.customer_unique_id LEFT JOIN means w ON w.p = c.customer_unique_id
+LEFT JOIN scores s ON s.p = c.customer_unique_id LEFT JOIN lates l ON l.p = c.customer_unique_id
+"""
+
 SELLER_RETENTION = ANALYTICS + """,
 seller_activity AS (
     SELECT DISTINCT i.seller_id, om.order_month AS activity_month
@@ -830,6 +950,11 @@ REFERENCE_SQL: dict[str, str] = {
     "check_relationship": CHECK_RELATIONSHIP,
     "check_accepted_values": CHECK_ACCEPTED_VALUES,
     "check_expression": CHECK_EXPRESSION,
+    "payment_installment_mix": PAYMENT_INSTALLMENT_MIX,
+    "revenue_bridge_monthly": REVENUE_BRIDGE_MONTHLY,
+    "revenue_completeness": REVENUE_COMPLETENESS,
+    "customer_lifetime_by_state": CUSTOMER_LIFETIME_BY_STATE,
+    "customer_profiles": CUSTOMER_PROFILES,
     "cohort_revenue": COHORT_REVENUE,
     "retention_heatmap": RETENTION_HEATMAP,
     "cohort_ltv_curve": COHORT_LTV_CURVE,
