@@ -40,7 +40,7 @@ _tables: dict[str, np.ndarray] = {}
 
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """BASE**i and BASE**-i modulo 2**64 for i below n, kept up to slice size."""
-    if len(_tables.get("up", ())) >= n:
+    if "up" in _tables and len(_tables["up"]) >= n:
         return _tables["up"], _tables["down"]
     size = max(n, SLICE_BYTES + 1024)
     up, down = _powers(BASE, size), _powers(pow(BASE, -1, 2**64), size)
