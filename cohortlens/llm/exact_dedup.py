@@ -80,7 +80,8 @@ def exact_duplicates(docs: DataFrame, moduli: tuple = MODULI) -> DataFrame:
     empty texts are equal to each other; a text of white space is one space.
     Returns one row per row of ``docs``: ``doc_id``, ``keep_id`` (the smallest
     doc_id of the group), ``group_size``, ``kept`` and ``text_sha256`` of the
-    normalised text.  Repeated rows each count as a document.
+    normalised text.  Repeated rows each count as a document.  Rows without an id
+    stay only where no row of their group has one.
     """
     texts = docs.select("doc_id", normalised(F.col("text")).alias("text"))
 
@@ -118,7 +119,7 @@ def exact_duplicates(docs: DataFrame, moduli: tuple = MODULI) -> DataFrame:
     marked = marked.select("doc_id", "text_sha256", *same)
     kept = marked.groupBy(*key, "other").agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
     return marked.join(kept, [*key, "other"]).select(
-        "doc_id", "keep_id", "group_size", (F.col("doc_id") == F.col("keep_id")).alias("kept"), "text_sha256")
+        "doc_id", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept"), "text_sha256")
 
 
 def document_copies(spark: SparkSession, tables_dir: str) -> DataFrame:

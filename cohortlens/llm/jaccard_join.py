@@ -233,8 +233,12 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
     hundredths of their union.  Returns one row per document: ``doc_id``,
     ``n_shingles`` and ``component_id``, the smallest doc_id reachable by
     links.  Repeated rows count once; an empty table gives an empty result.
+    Rows without an id link with nothing and have no component.
     """
     spark = docs.sparkSession
+    unnamed = docs.select("doc_id", "text").where("doc_id is null").mapInArrow(
+        _sets_of(width), "doc_id long, shingles array<long>").select(
+        "doc_id", F.size("shingles").cast("long").alias("n_shingles"), F.col("doc_id").alias("component_id"))
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     ranges = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
     common = _common_tokens(docs, width, docs.count())
@@ -277,7 +281,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         member = member.withColumnRenamed("head", "component")
     return sizes.join(member, "doc_id", "left").select(
         "doc_id", F.col("size").cast("long").alias("n_shingles"),
-        F.coalesce("component", "doc_id").alias("component_id"))
+        F.coalesce("component", "doc_id").alias("component_id")).unionAll(unnamed)
 
 
 def document_groups(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -71,7 +71,7 @@ def _strings(part: pa.RecordBatch) -> list[str]:
 def _regress(sets: list[np.ndarray], ratio: np.ndarray, toxic: np.ndarray) -> tuple[np.ndarray, float]:
     """Logistic regression with an L2 penalty, by accelerated gradient steps.
     ``sets`` are feature numbers; both classes count equally."""
-    sizes = np.array([len(s) for s in sets])
+    sizes = np.array([len(s) for s in sets], np.int64)
     row, column = np.repeat(np.arange(len(sets)), sizes), np.concatenate([*sets, np.zeros(0)]).astype(np.int64)
     value = ratio[column]
     balance = np.where(toxic, 0.5 / max(toxic.sum(), 1), 0.5 / max((~toxic).sum(), 1))
@@ -97,8 +97,9 @@ def _regress(sets: list[np.ndarray], ratio: np.ndarray, toxic: np.ndarray) -> tu
 
 def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
     """Train on ``docs`` (``doc_id``, ``text``) with ``labels`` (``doc_id``,
-    ``toxic`` 0 or 1).  Rows without a label or text do not count; with one
-    class alone, or none, every score is that class's share."""
+    ``toxic`` 0 or 1).  Rows without a label or text do not count, repeated rows
+    each do; with labels of one class alone, or none, every score is that class's
+    share.  Without any labelled text, no text is held for toxic."""
     labels = labels.where("toxic in (0, 1)").groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     sizes = {r["toxic"]: r["count"] for r in labels.groupBy("toxic").count().collect()}
     if len(sizes) < 2:
@@ -149,6 +150,8 @@ def learn_toxicity(docs: DataFrame, labels: DataFrame) -> ToxicityModel:
                 [f[f >= 0].astype("<u2").tobytes() for f in found], pa.binary())], ["toxic", "features"])
 
     training = rows.mapInArrow(select, "toxic int, features binary").toPandas()
+    if training.empty:
+        return ToxicityModel(np.zeros(0, np.int64), np.zeros(0), -500.0)
     weight, bias = _regress([np.frombuffer(x, "<u2") for x in training["features"]], ratio[chosen],
                             training["toxic"].to_numpy() == 1)
     return ToxicityModel(chosen, weight, bias)

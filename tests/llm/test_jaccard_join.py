@@ -76,7 +76,8 @@ def test_common_tokens_last_in_the_order(spark, monkeypatch):
 
 
 def test_repeated_rows_and_empty_table(spark):
-    rows = [(1, "a b c d e"), (1, "a b c d e"), (2, "a b c d e"), (3, None)]
+    rows = [(1, "a b c d e"), (1, "a b c d e"), (2, "a b c d e"), (3, None), (None, "a b c d e")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
-    assert {tuple(r) for r in near_duplicates(docs, 4, 85).collect()} == {(1, 2, 1), (2, 2, 1), (3, 0, 3)}
+    assert {tuple(r) for r in near_duplicates(docs, 4, 85).collect()} == {
+        (1, 2, 1), (2, 2, 1), (3, 0, 3), (None, 2, None)}
     assert near_duplicates(docs.limit(0), 4, 85).collect() == []

@@ -28,3 +28,7 @@ def test_odd_rows(spark):
     for labels in (labels.limit(0), labels.where("toxic = 0")):
         assert {r["predicted"] for r in score_toxicity(docs, learn_toxicity(docs, labels)).collect()} == {0}
     assert score_toxicity(docs.limit(0), model).collect() == []
+    # Labels of both classes, but no document that bears one.
+    labels = spark.createDataFrame([(1, 0), (2, 1)], "doc_id long, toxic int")
+    for none in (docs.limit(0), docs.where("doc_id > 50")):
+        assert {r["predicted"] for r in score_toxicity(docs, learn_toxicity(none, labels)).collect()} == {0}
