@@ -30,7 +30,7 @@ STATES = 8
 SYMBOL_BITS = 16
 SYMBOLS = 1 << SYMBOL_BITS
 #: Frequent words whose counts every task holds: 12 bytes each.
-KNOWN_WORDS = 1 << 20
+KNOWN_WORDS = 1 << 18
 #: Training reads texts in pieces of so many words; later pieces of a text have a start distribution of their own.
 PIECE = 64
 #: First steps on about so many texts, then steps on all training texts.
@@ -198,9 +198,9 @@ def count_words(docs: DataFrame) -> DataFrame:
 def _class_shares(words: DataFrame) -> np.ndarray:
     """Each class's share of all tokens, of which half a token stands for unseen words in any class."""
     symbol = F.shiftrightunsigned("word", 64 - SYMBOL_BITS).alias("symbol")
-    found = words.groupBy(symbol).agg((F.sum("n") + 0.5 * F.count(F.lit(1))).alias("n")).toPandas()  # SYMBOLS rows
+    found = words.groupBy(symbol).agg((F.sum("n") + F.lit(0.5) * F.count(F.lit(1))).alias("n")).toArrow()  # SYMBOLS rows
     share = np.full(SYMBOLS, 0.5 / SYMBOLS)
-    share[found["symbol"].to_numpy(np.int64)] += found["n"].to_numpy(np.float64)
+    share[found["symbol"].to_numpy()] += found["n"].to_numpy().astype(float)
     return share / share.sum()
 
 
@@ -223,9 +223,10 @@ def _improve(model: HiddenMarkovModel, sequences: DataFrame, common: np.ndarray)
     names = [f"s{i}" for i in range(k)]
     rows = sequences.select("symbols").mapInArrow(run, "symbol long, " + ", ".join(f"{n} double" for n in names))
     # At most SYMBOLS + 2 + k rows reach the driver.
-    found = rows.groupBy("symbol").agg(*[F.sum(n).alias(n) for n in names]).toPandas()
-    counts = np.zeros((SYMBOLS + 2 + k, k))
-    counts[found["symbol"].to_numpy(np.int64)] = found[names].to_numpy(np.float64)
+    found = rows.groupBy("symbol").agg(*[F.sum(n).alias(n) for n in names]).toArrow()
+    counts, symbols = np.zeros((SYMBOLS + 2 + k, k)), found["symbol"].to_numpy()
+    for i, name in enumerate(names):
+        counts[symbols, i] = found[name].to_numpy()
     shared.unpersist()
     return model.improved(counts[SYMBOLS:SYMBOLS + 2], counts[SYMBOLS + 2:], counts[:SYMBOLS], common)
 
@@ -264,9 +265,10 @@ def score_texts(docs: DataFrame, words: DataFrame, model: HiddenMarkovModel) ->
     spark = docs.sparkSession
     size = words.agg(F.coalesce(F.sum("n"), F.lit(0)).alias("n"), F.count(F.lit(1)).alias("v")).first()
     total, distinct = size["n"], size["v"]
-    known = words.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toPandas()
-    order = np.argsort(known["word"].to_numpy(np.int64).view(np.uint64))
-    frequent = known["word"].to_numpy(np.int64).view(np.uint64)[order], known["n"].to_numpy(np.int64)[order]
+    known = words.orderBy(F.desc("n"), "word").limit(KNOWN_WORDS).toArrow()
+    word, n = (known[c].to_numpy() for c in ("word", "n"))
+    order = np.argsort(word.view(np.uint64))
+    frequent = word.view(np.uint64)[order], n[order]
     shared = spark.sparkContext.broadcast((model, *frequent))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -51,7 +51,7 @@ def test_long_texts_equal_the_plain_recursion():
     assert np.allclose(model.log_ratio(symbols, counts), expected)
 
 
-@pytest.mark.parametrize("known_words", [1 << 20, 50])
+@pytest.mark.parametrize("known_words", [1 << 18, 50])
 def test_scores_of_documents(spark, data_root, monkeypatch, known_words):
     monkeypatch.setattr(hm, "KNOWN_WORDS", known_words)
     folder = f"{data_root}/sf0.001"
