@@ -419,15 +419,16 @@ def approx_top_products(spark: SparkSession, raw_dir: str) -> DataFrame:
     return approx.approx_top_products(_wh(spark, raw_dir).stg_order_items)
 
 
-# incremental merges
+# incremental merges: a later call merges only rows landed since the last one.
+# They are merged a calendar year at a time; the result does not depend on the batch size.
 def upsert_order_snapshots(spark: SparkSession, raw_dir: str) -> DataFrame:
-    # Landings are merged a calendar year at a time; the result does not
-    # depend on the batch size.
-    return incremental.upsert_order_snapshots(spark, raw_dir, _run_root(spark, "order_snapshots"), period="year")
+    root = f"{warehouse_root(spark, raw_dir)}/order_snapshots"
+    return incremental.upsert_order_snapshots(spark, raw_dir, root, period="year")
 
 
 def customer_address_history(spark: SparkSession, raw_dir: str) -> DataFrame:
-    return incremental.customer_address_history(spark, raw_dir, _run_root(spark, "address_history"), period="year")
+    root = f"{warehouse_root(spark, raw_dir)}/address_history"
+    return incremental.customer_address_history(spark, raw_dir, root, period="year")
 
 
 # models

@@ -1,9 +1,11 @@
 from __future__ import annotations
 
+import glob
 import os
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
 from cohortlens.operators.history import address_entries, address_periods, latest_versions
 from cohortlens.operators.staging import stage_customers, stage_orders
@@ -46,10 +48,34 @@ def test_upsert_matches_latest_landing(spark, data_root, scratch_dir, folder):
     before = normalise(tuple(r) for r in got.collect())
     again = incremental.upsert_order_snapshots(spark, raw_dir, scratch_dir, period="quarter", buckets=8)
     assert normalise(tuple(r) for r in again.collect()) == before
-    raw = scan_source(spark, raw_dir, "raw_orders")
-    incremental.merge_buckets(spark, f"{scratch_dir}/current_orders", raw.limit(500), "order_id",
-                              latest_versions, 8)
-    assert normalise(tuple(r) for r in incremental.current_orders(spark, scratch_dir).collect()) == before
+    tables = incremental.MergedTables(spark, scratch_dir, 8)
+    assert len(glob.glob(f"{scratch_dir}/current_orders/*")) == tables._batches().select("batch_id").distinct().count()
+    some = scan_source(spark, raw_dir, "raw_orders").limit(500)
+    tables.record("z", None, tables.merge("current_orders", "z", some, "order_id", latest_versions))
+    assert normalise(tuple(r) for r in tables.read("current_orders").collect()) == before
+
+
+@pytest.mark.parametrize("job,sql", [("upsert_order_snapshots", LATEST_SQL), ("customer_address_history", PERIODS_SQL)])
+def test_stopped_merge_resumes(spark, data_root, scratch_dir, monkeypatch, job, sql):
+    """A run ends after writing its second batch, before recording it."""
+    raw_dir, merge, record = f"{data_root}/odd", getattr(incremental, job), incremental.MergedTables.record
+    recorded = []
+
+    def stop_at_second(self, batch_id, *rest):
+        if len(recorded) == 1:
+            raise RuntimeError("stopped")
+        recorded.append(batch_id)
+        record(self, batch_id, *rest)
+
+    with monkeypatch.context() as m:
+        m.setattr(incremental.MergedTables, "record", stop_at_second)
+        with pytest.raises(RuntimeError):
+            merge(spark, raw_dir, scratch_dir, "year", 4)
+    tables, name = incremental.MergedTables(spark, scratch_dir, 4), {"upsert_order_snapshots": "current_orders"}.get(
+        job, "address_periods")
+    assert 0 < tables.read(name).count()  # the first batch stands
+    assert_same_rows(merge(spark, raw_dir, scratch_dir, "year", 4), sql, raw_dir)
+    assert tables._batches().where(F.col("batch_id") == recorded[0]).count() > 0  # and wasn't merged again
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
