@@ -16,7 +16,7 @@ smaller value, as a distributed prefix sum:
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 
@@ -52,3 +52,19 @@ def count_below(df: DataFrame, value: str, buckets: int | None = None) -> DataFr
         (F.col("offset") + F.col("local_below")).cast("long").alias("n_below"),
         (F.col("n_total") - F.col("offset") - F.col("local_below") - F.col("n_at")).cast("long").alias("n_above"),
     )
+
+
+def numbered(df: DataFrame, *order: Column, name: str = "position") -> DataFrame:
+    """``df`` with each row's place from 1 in ``order``, which should leave no ties.
+
+    Rows are range-partitioned and counted within partitions; one small row per
+    partition says how many come before it.  The checkpoint keeps partitions as
+    they were counted."""
+    placed = df.repartitionByRange(*order).sortWithinPartitions(*order).withColumn(
+        "_at", F.monotonically_increasing_id()).checkpoint()
+    part = F.shiftright("_at", 33)
+    sizes = placed.groupBy(part.alias("_part")).agg(F.count(F.lit(1)).alias("n"), F.min("_at").alias("_first"))
+    before = F.coalesce(F.sum("n").over(Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    sizes = sizes.select("_part", (before - F.col("_first") + 1).alias("_shift"))
+    return placed.join(F.broadcast(sizes), part == F.col("_part")).select(
+        *df.columns, (F.col("_at") + F.col("_shift")).alias(name))

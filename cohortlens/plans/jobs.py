@@ -9,9 +9,11 @@ from __future__ import annotations
 import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from cohortlens.operators import (approx, bridges, churn, cohorts, contracts, geo, models, profiles, quality, revenue,
-                                  validation)
+from cohortlens.functions.columns import add_days
+from cohortlens.operators import (approx, bridges, churn, cohorts, contracts, geo, models, profiles, quality, recommend,
+                                  revenue, validation)
 from cohortlens.plans import build, catalog, cleaning, incremental, star
 from cohortlens.plans.warehouse import Warehouse
 from cohortlens.sources.publish import new_build_id, publish_table, read_published, shared_root
@@ -467,6 +469,29 @@ def review_sentiment_model(spark: SparkSession, raw_dir: str) -> DataFrame:
     return _store(spark, raw_dir, "review_sentiment_model", models.review_sentiment(_wh(spark, raw_dir).stg_order_reviews))
 
 
+def recommend_products(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """Recommendations by what was bought up to the cutoff.  The model layer gets
+    them with the model (popular products and neighbours) and ``..._metrics``: the
+    hit rate afterwards, and that of offering everyone the most-bought products."""
+    wh, root = _wh(spark, raw_dir), warehouse_root(spark, raw_dir)
+
+    def store(df: DataFrame, what: str) -> DataFrame:
+        return spark.read.parquet(publish_table(df, root, f"recommend_products_{what}", MODEL_LAYER)[0])
+
+    cutoff = wh.as_of.select(add_days("as_of_date", -models.HORIZON_DAYS).alias("cutoff"))
+    bought = recommend.purchases(wh.stg_order_items, wh.order_lifecycle).crossJoin(F.broadcast(cutoff))
+    bought = store(bought.withColumn("known", F.col("order_purchased_at") <= F.col("cutoff")), "purchases")
+    firsts = store(recommend.first_purchases(bought.where("known")), "history")
+    popular = store(recommend.popular_products(firsts), "popular")
+    near = store(recommend.neighbours(firsts, popular), "neighbours")
+    offers = store(recommend.recommend(firsts, popular, near), "offers")
+    later = bought.where("NOT known")
+    rates = [("hit_rate", recommend.hit_rate(offers, firsts, later)),
+             ("most_bought_hit_rate", recommend.hit_rate(recommend.recommend(firsts, popular), firsts, later))]
+    store(spark.createDataFrame(rates, "metric string, value double").coalesce(1), "metrics")
+    return offers
+
+
 # further reports
 def seller_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = _wh(spark, raw_dir)
