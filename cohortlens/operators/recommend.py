@@ -2,13 +2,14 @@
 
 Each purchase is linked to the next few of the same person, so links grow with
 purchases and not with the square of a large buyer's basket.  Products linked
-often, for how much they sell, are neighbours.  A person is offered the
-neighbours of what they bought, then the most-bought products new to them.
+often are neighbours.  A product's chance to be a person's next one is its share
+of all buyers, moved towards its share of the links of what the person bought.
+How much those links count is learned from an earlier period.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from cohortlens.operators.ranking import numbered
@@ -16,10 +17,8 @@ from cohortlens.operators.ranking import numbered
 OFFERS = 10
 #: Later purchases that each purchase is linked to, and neighbours kept per product.
 AHEAD, NEIGHBOURS = 5, 20
-#: Buyers added to every product's, so that a few shared buyers prove little.
-DOUBT = 5.0
-#: Links that make two products neighbours.
-LEAST_LINKS = 2
+#: Links that a product's own ones are weighed against: the choices for :func:`best_doubt`.
+DOUBTS = (30.0, 300.0, 3000.0)
 
 
 def purchases(items: DataFrame, lifecycle: DataFrame) -> DataFrame:
@@ -34,49 +33,68 @@ def first_purchases(bought: DataFrame) -> DataFrame:
 
 
 def popular_products(firsts: DataFrame) -> DataFrame:
-    """All products by their number of buyers: ``position`` from 1, ``product_id``, ``buyers``."""
+    """All products by their number of buyers: ``position`` from 1, ``product_id``,
+    ``buyers`` and their ``share`` of all."""
     buyers = firsts.groupBy("product_id").agg(F.count(F.lit(1)).alias("buyers"))
-    return numbered(buyers, F.desc("buyers"), F.asc("product_id"))
+    everyone = firsts.agg(F.count(F.lit(1)).alias("all"))
+    return numbered(buyers, F.desc("buyers"), F.asc("product_id")).crossJoin(F.broadcast(everyone)).select(
+        "position", "product_id", "buyers", (F.col("buyers") / F.col("all")).alias("share"))
 
 
 def neighbours(firsts: DataFrame, popular: DataFrame) -> DataFrame:
-    """The closest products of each product: ``product_id``, ``neighbour_id``, ``weight``."""
+    """The products most often bought next to each product: ``product_id``,
+    ``neighbour_id``, their ``links``, all links of the product (``of``), and the
+    ``share`` of buyers that the neighbour has."""
     order = Window.partitionBy("customer_unique_id").orderBy("first_at", "product_id")
     next_ones = F.array_compact(F.array(*[F.lead("product_id", i).over(order) for i in range(1, AHEAD + 1)]))
     links = firsts.select("product_id", next_ones.alias("next")).select("product_id", F.explode("next").alias("other"))
-    pair = links.select(F.least("product_id", "other").alias("a"), F.greatest("product_id", "other").alias("b"))
-    counted = pair.groupBy("a", "b").agg(F.count(F.lit(1)).alias("links")).where(F.col("links") >= LEAST_LINKS)
-    both = counted.select(F.explode(F.array(F.struct(F.col("a").alias("product_id"), F.col("b").alias("neighbour_id"), "links"),
-                                            F.struct(F.col("b").alias("product_id"), F.col("a").alias("neighbour_id"), "links"))
-                                    ).alias("e")).select("e.*")
-    sold = popular.select(F.col("product_id").alias("neighbour_id"), "buyers")
-    weighed = both.join(sold, "neighbour_id").withColumn("weight", F.col("links") / F.sqrt(F.col("buyers") + DOUBT))
-    best = Window.partitionBy("product_id").orderBy(F.desc("weight"), "neighbour_id")
-    return weighed.withColumn("place", F.row_number().over(best)).where(F.col("place") <= NEIGHBOURS).select(
-        "product_id", "neighbour_id", "weight")
-
-
-def recommend(firsts: DataFrame, popular: DataFrame, near: DataFrame | None = None) -> DataFrame:
+    both = links.select(F.explode(F.array(
+        F.struct("product_id", F.col("other").alias("neighbour_id")),
+        F.struct(F.col("other").alias("product_id"), F.col("product_id").alias("neighbour_id")))).alias("e")).select("e.*")
+    counted = both.groupBy("product_id", "neighbour_id").agg(F.count(F.lit(1)).alias("links"))
+    of = F.sum("links").over(Window.partitionBy("product_id"))
+    best = Window.partitionBy("product_id").orderBy(F.desc("links"), "neighbour_id")
+    kept = counted.select("*", of.alias("of"), F.row_number().over(best).alias("place")).where(F.col("place") <= NEIGHBOURS)
+    return kept.join(popular.select(F.col("product_id").alias("neighbour_id"), "share"), "neighbour_id").select(
+        "product_id", "neighbour_id", "links", "of", "share")
+
+
+def recommend(firsts: DataFrame, popular: DataFrame, near: DataFrame | None = None, doubt: float = DOUBTS[-1]) -> DataFrame:
     """Ten products new to each person of ``firsts``: ``customer_unique_id``,
     ``rank`` from 1, ``product_id``; fewer only where fewer exist.
 
-    Neighbours come first, by their summed weights; without ``near``, all are the
-    most-bought ones.  Of these, a person who bought n products needs no more than
-    the first n + 10, so nobody is paired with the whole catalogue."""
+    Without ``near``, these are the most-bought ones.  Of those, a person who
+    bought n products needs no more than the first n + 10, so nobody is paired
+    with the whole catalogue."""
     person = "customer_unique_id"
     places = firsts.groupBy(person).agg(F.count(F.lit(1)).alias("n")).select(
         person, F.explode(F.sequence(F.lit(1).cast("long"), F.col("n") + OFFERS)).alias("position"))
-    offers = places.join(popular, "position").select(person, "product_id", (-F.col("position")).cast("double").alias("score"))
+    offers = places.join(popular, "position").select(person, "product_id", "share", F.lit(0.0).alias("linked"))
     if near is not None:
-        close = firsts.join(near, "product_id").groupBy(person, F.col("neighbour_id").alias("product_id")).agg(
-            F.sum("weight").alias("score"))
-        offers = offers.unionByName(close).groupBy(person, "product_id").agg(F.max("score").alias("score"))
-    new = offers.join(firsts.select(person, "product_id"), [person, "product_id"], "left_anti")
-    order = Window.partitionBy(person).orderBy(F.desc("score"), "product_id")
+        close = firsts.join(near, "product_id").select(
+            person, F.col("neighbour_id").alias("product_id"), "share",
+            ((F.col("links") - F.col("of") * F.col("share")) / (F.col("of") + doubt)).alias("linked"))
+        offers = offers.unionByName(close)
+    new = offers.groupBy(person, "product_id").agg(F.max("share").alias("share"), F.sum("linked").alias("linked")).join(
+        firsts.select(person, "product_id"), [person, "product_id"], "left_anti")
+    if near is not None:
+        # Links count as the mean over what the person bought.
+        new = new.join(firsts.groupBy(person).agg(F.count(F.lit(1)).alias("n")), person).withColumn(
+            "linked", F.col("linked") / F.col("n"))
+    order = Window.partitionBy(person).orderBy(F.desc(F.col("share") + F.col("linked")), "product_id")
     return new.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= OFFERS).select(
         person, "rank", "product_id")
 
 
+def best_doubt(known: DataFrame, split: Column) -> float:
+    """The choice of DOUBTS that foretells best what people in ``known`` bought
+    after ``split``, from their purchases up to it."""
+    firsts = first_purchases(known.where(F.col("order_purchased_at") <= split)).checkpoint()
+    popular = popular_products(firsts)
+    near, later = neighbours(firsts, popular).checkpoint(), known.where(F.col("order_purchased_at") > split)
+    return max(reversed(DOUBTS), key=lambda doubt: hit_rate(recommend(firsts, popular, near, doubt), firsts, later) or 0)
+
+
 def hit_rate(offers: DataFrame, firsts: DataFrame, later: DataFrame) -> float | None:
     """Of people in ``firsts`` who ``later`` bought a product new to them, the
     share that had such a product among their offers."""

@@ -484,9 +484,10 @@ def recommend_products(spark: SparkSession, raw_dir: str) -> DataFrame:
     firsts = store(recommend.first_purchases(bought.where("known")), "history")
     popular = store(recommend.popular_products(firsts), "popular")
     near = store(recommend.neighbours(firsts, popular), "neighbours")
-    offers = store(recommend.recommend(firsts, popular, near), "offers")
+    doubt = recommend.best_doubt(bought.where("known"), add_days("cutoff", -models.HORIZON_DAYS))
+    offers = store(recommend.recommend(firsts, popular, near, doubt), "offers")
     later = bought.where("NOT known")
-    rates = [("hit_rate", recommend.hit_rate(offers, firsts, later)),
+    rates = [("doubt", doubt), ("hit_rate", recommend.hit_rate(offers, firsts, later)),
              ("most_bought_hit_rate", recommend.hit_rate(recommend.recommend(firsts, popular), firsts, later))]
     store(spark.createDataFrame(rates, "metric string, value double").coalesce(1), "metrics")
     return offers

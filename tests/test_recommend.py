@@ -18,14 +18,15 @@ def test_made_up_purchases(spark):
     assert [tuple(r) for r in popular.orderBy("position").select("position", "product_id", "buyers").collect()] == [
         (1, "z", 10), (2, "x", 8), (3, "y", 7)]
     near = recommend.neighbours(firsts, popular)
-    assert {(r.product_id, r.neighbour_id) for r in near.collect()} == {("x", "y"), ("y", "x")}
+    assert {(r.product_id, r.neighbour_id, r.links, r.of) for r in near.collect()} == {
+        ("x", "y", 7, 8), ("y", "x", 7, 8), ("x", "z", 1, 8), ("z", "x", 1, 2), ("y", "z", 1, 8), ("z", "y", 1, 2)}
     offers = defaultdict(list)
-    for r in recommend.recommend(firsts, popular, near).orderBy("rank").collect():
+    for r in recommend.recommend(firsts, popular, near, 3.0).orderBy("rank").collect():
         offers[r.customer_unique_id].append(r.product_id)
     assert offers["new"] == ["y", "z"] and offers["p1"] == ["z"] and offers["q1"] == ["x", "y"] and "a" not in offers
     later = spark.createDataFrame([("new", "y"), ("q1", "y"), ("q2", "w"), ("p1", "x"), ("?", "y")],
                                   "customer_unique_id string, product_id string")
-    assert recommend.hit_rate(recommend.recommend(firsts, popular, near), firsts, later) == 2 / 3
+    assert recommend.hit_rate(recommend.recommend(firsts, popular, near, 3.0), firsts, later) == 2 / 3
 
 
 def test_job(spark, data_root):
@@ -42,4 +43,4 @@ def test_job(spark, data_root):
     joined = per_person.join(got, "customer_unique_id", "left").collect()
     assert all(r.k == r.last == r.d == min(10, products - r.n) for r in joined)
     assert offers.join(history, key).count() == 0
-    assert {r.metric for r in metrics.collect()} == {"hit_rate", "most_bought_hit_rate"}
+    assert {r.metric for r in metrics.collect()} == {"doubt", "hit_rate", "most_bought_hit_rate"}
