@@ -236,3 +236,54 @@ def churn_by_first_experience(orders: DataFrame, lifecycle: DataFrame, reviews:
     return agg.select("first_delivery", "first_review", F.col("customers").cast("long"),
                       F.col("churned_customers").cast("long"),
                       safe_ratio("churned_customers", "customers").alias("churn_rate"))
+
+
+def churn_labels(lifecycle: DataFrame, as_of: DataFrame, inactive_days: int = INACTIVE_DAYS) -> DataFrame:
+    """Each person's churn label at the as-of time, from orders and customers alone."""
+    last = lifecycle.filter(F.col("customer_unique_id").isNotNull()).groupBy("customer_unique_id").agg(
+        F.max("order_purchased_at").alias("last_order_at"))
+    churned = F.coalesce(day_diff("last_order_at", "as_of_date") >= inactive_days, F.lit(False))
+    return last.crossJoin(F.broadcast(as_of)).select("customer_unique_id", churned.alias("is_churned_90d"))
+
+
+def backtest_churn_definition(purchases: DataFrame, as_of: DataFrame, windows=WINDOWS,
+                              follow_up_days: int = INACTIVE_DAYS) -> DataFrame:
+    """How often churn labels of the past proved right: per month end and
+    inactivity window, the people labelled churned and active, and those of them
+    who did and didn't buy in the ``follow_up_days`` after it.
+
+    Month ends run from the month of the first purchase as long as the whole
+    follow-up is known.  ``purchases`` has customer_unique_id and
+    order_purchased_at, both non-NULL.
+
+    From one active month of a person to the next, the label flips once to
+    churned and the answer once to returned.  People are first counted by these
+    four months; only the counts, whose number depends on the calendar alone,
+    are spread over the month ends.
+    """
+    w = Window.partitionBy("customer_unique_id").orderBy("month")
+    spans = person_months(purchases).select(
+        month_index("month").alias("from_mi"),
+        month_index(F.lead("month").over(w)).alias("next_mi"),
+        month_index(F.date_sub(F.lead("month_first").over(w).cast("date"), follow_up_days)).alias("returned_mi"),
+        *[month_index(F.date_add(F.col("month_last").cast("date"), d)).alias(f"churned_{d}") for d in windows])
+    counts = spans.groupBy(*spans.columns).agg(F.count(F.lit(1)).alias("people"))
+    until = F.least(F.col("next_mi") - 1, month_index("as_of_date"))
+    first_day = F.make_date(F.floor((F.col("mi") - 1) / 12).cast("int"), ((F.col("mi") - 1) % 12 + 1).cast("int"), F.lit(1))
+    ends = (counts.crossJoin(F.broadcast(as_of)).withColumn("mi", F.explode(F.sequence("from_mi", until)))
+            .withColumn("month_end", F.last_day(first_day))
+            .where(F.date_add("month_end", follow_up_days) <= F.col("as_of_date").cast("date")))
+    labels = F.explode(F.array(*[F.struct(F.lit(d).cast("long").alias("inactive_days"),
+                                          (F.col("mi") >= F.col(f"churned_{d}")).alias("churned")) for d in windows]))
+    labelled = ends.select("month_end", "people", labels.alias("label"),
+                           F.coalesce(F.col("mi") >= F.col("returned_mi"), F.lit(False)).alias("returned"))
+    churned, returned = F.col("label.churned"), F.col("returned")
+
+    def people(condition):
+        return F.sum(F.when(condition, F.col("people")).otherwise(0)).cast("long")
+
+    agg = labelled.groupBy("month_end", F.col("label.inactive_days").alias("inactive_days")).agg(
+        people(churned).alias("churned_customers"), people(churned & returned).alias("churned_returned"),
+        people(~churned).alias("active_customers"), people(~churned & ~returned).alias("active_silent"))
+    right = (F.col("churned_customers") - F.col("churned_returned") + F.col("active_customers") - F.col("active_silent"))
+    return agg.withColumn("correct_share", safe_ratio(right, F.col("churned_customers") + F.col("active_customers")))

@@ -12,9 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cohortlens.functions.columns import add_days
-from cohortlens.operators import (approx, bridges, churn, cohorts, contracts, geo, models, profiles, quality, recommend,
-                                  revenue, validation)
-from cohortlens.plans import build, catalog, cleaning, incremental, star
+from cohortlens.operators import (approx, bridges, churn, cohorts, contracts, cube, geo, models, profiles, quality,
+                                  recommend, revenue, validation)
+from cohortlens.operators.history import latest_versions
+from cohortlens.operators.staging import stage_orders as staged_orders
+from cohortlens.plans import build, catalog, cleaning, comparison, copies, incremental, refresh, star
 from cohortlens.plans.warehouse import Warehouse
 from cohortlens.sources.publish import new_build_id, publish_table, read_published, shared_root
 
@@ -502,3 +504,36 @@ def seller_retention(spark: SparkSession, raw_dir: str) -> DataFrame:
 def churn_by_first_experience(spark: SparkSession, raw_dir: str) -> DataFrame:
     wh = _shared(spark, raw_dir)
     return churn.churn_by_first_experience(wh.orders, wh.order_lifecycle, wh.stg_order_reviews, wh.customer_churn)
+
+
+def backtest_churn_definition(spark: SparkSession, raw_dir: str) -> DataFrame:
+    wh = _wh(spark, raw_dir)
+    return churn.backtest_churn_definition(wh.purchases, wh.as_of)
+
+
+def dashboard_cube(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The cube, published as table ``sales_cube`` of the dashboard layer."""
+    wh = _wh(spark, raw_dir)
+    orders = staged_orders(latest_versions(wh.raw["raw_orders"]))
+    cells = cube.dashboard_cube(wh.stg_order_items, orders, wh.stg_customers, wh.stg_products,
+                                wh.stg_category_translation, churn.churn_labels(wh.order_lifecycle, wh.as_of))
+    path, _ = publish_table(cells, warehouse_root(spark, raw_dir), "sales_cube", "dashboard")
+    return spark.read.parquet(path)
+
+
+# copies of the raw tables, and a look at a build before it goes live
+def extract_development_data(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return copies.extract_development_data(_wh(spark, raw_dir).raw, warehouse_root(spark, raw_dir))
+
+
+def anonymize_former_customers(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return copies.anonymize_former_customers(_wh(spark, raw_dir), warehouse_root(spark, raw_dir))
+
+
+def compare_mart_builds(spark: SparkSession, raw_dir: str) -> DataFrame:
+    return comparison.compare_mart_builds(_wh(spark, raw_dir).raw, warehouse_root(spark, raw_dir))
+
+
+def refresh_marts(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """A later call takes in only rows landed since the last one."""
+    return refresh.refresh_marts(_wh(spark, raw_dir).raw, f"{warehouse_root(spark, raw_dir)}/refreshed")

@@ -876,6 +876,105 @@ SELECT first_delivery, first_review, CAST(count(*) AS BIGINT) AS customers,
 FROM labelled GROUP BY 1, 2
 """
 
+BACKTEST_CHURN_DEFINITION = ANALYTICS + """,
+purchase_days AS (
+    SELECT DISTINCT customer_unique_id, CAST(order_purchased_at AS DATE) AS d FROM int_orders
+    WHERE customer_unique_id IS NOT NULL AND order_purchased_at IS NOT NULL
+),
+month_ends AS (
+    SELECT last_day(m) AS e FROM (
+        SELECT CAST(unnest(generate_series(date_trunc('month', min(d)), CAST(max(d) AS TIMESTAMP), INTERVAL 1 MONTH)) AS DATE) AS m
+        FROM purchase_days)
+    WHERE last_day(m) + 90 <= (SELECT CAST(as_of_date AS DATE) FROM as_of)
+),
+people AS (
+    SELECT e, customer_unique_id, max(d) FILTER (WHERE d <= e) AS last_day,
+           count(*) FILTER (WHERE d > e AND d <= e + 90) > 0 AS bought
+    FROM month_ends CROSS JOIN purchase_days GROUP BY e, customer_unique_id HAVING min(d) <= e
+),
+labels AS (
+    SELECT e, n, bought, e - last_day >= n AS churned FROM people CROSS JOIN (VALUES (60), (90), (120)) w(n)
+)
+SELECT e AS month_end, CAST(n AS BIGINT) AS inactive_days,
+       count(*) FILTER (WHERE churned) AS churned_customers,
+       count(*) FILTER (WHERE churned AND bought) AS churned_returned,
+       count(*) FILTER (WHERE NOT churned) AS active_customers,
+       count(*) FILTER (WHERE NOT churned AND NOT bought) AS active_silent,
+       CAST(count(*) FILTER (WHERE churned != bought) AS DOUBLE) / count(*) AS correct_share
+FROM labels GROUP BY e, n
+"""
+
+DASHBOARD_CUBE = ANALYTICS + """,
+current_orders AS (
+    SELECT DISTINCT o.order_id, o.customer_id, o.order_purchase_timestamp FROM raw_orders o
+    WHERE o.loaded_at = (SELECT max(l.loaded_at) FROM raw_orders l WHERE l.order_id = o.order_id)
+),
+english AS (
+    SELECT product_category_name, min(product_category_name_english) AS english
+    FROM stg_category_translation WHERE product_category_name IS NOT NULL GROUP BY 1
+),
+lines AS (
+    SELECT CAST(date_trunc('month', o.order_purchase_timestamp) AS TIMESTAMP) AS order_month,
+           coalesce(nullif(c.customer_state, ''), 'unknown') AS customer_state,
+           coalesce(e.english, p.product_category_name, 'unknown') AS category,
+           ch.is_churned_90d, c.customer_unique_id, i.order_id, i.item_price
+    FROM stg_order_items i
+    JOIN current_orders o ON o.order_id = i.order_id AND o.order_purchase_timestamp IS NOT NULL
+    JOIN (SELECT DISTINCT customer_id, customer_unique_id, customer_state FROM stg_customers) c
+         ON c.customer_id = o.customer_id
+    JOIN mart_customer_churn ch ON ch.customer_unique_id = c.customer_unique_id
+    LEFT JOIN stg_products p ON p.product_id = i.product_id
+    LEFT JOIN english e ON e.product_category_name = p.product_category_name
+)
+SELECT order_month, customer_state, category, is_churned_90d,
+       count(DISTINCT customer_unique_id) AS buyers, count(DISTINCT order_id) AS orders,
+       CAST(sum(item_price) AS DECIMAL(38,2)) AS items_value
+FROM lines GROUP BY CUBE (order_month, customer_state, category, is_churned_90d)
+"""
+
+EXTRACT_DEVELOPMENT_DATA = """WITH
+chosen AS (SELECT customer_id FROM raw_customers WHERE customer_unique_id LIKE '%0'),
+own AS (SELECT order_id FROM raw_orders WHERE customer_id IN (FROM chosen)),
+orders AS (SELECT * FROM raw_orders WHERE order_id IN (FROM own)),
+customers AS (
+    SELECT * FROM raw_customers WHERE customer_id IN (FROM chosen) OR customer_id IN (SELECT customer_id FROM orders)
+),
+items AS (SELECT * FROM raw_order_items WHERE order_id IN (FROM own)),
+sellers AS (SELECT * FROM raw_sellers WHERE seller_id IN (SELECT seller_id FROM items)),
+zips AS (
+    SELECT customer_zip_code_prefix AS zip FROM customers UNION SELECT seller_zip_code_prefix FROM sellers
+)
+""" + "\nUNION ALL\n".join(
+    f"SELECT '{table}' AS table_name, (SELECT count(*) FROM {table}) AS row_count, "
+    f"(SELECT count(*) FROM {part}) AS extract_rows"
+    for table, part in (
+        ("raw_orders", "orders"), ("raw_customers", "customers"), ("raw_order_items", "items"),
+        ("raw_order_payments", "raw_order_payments WHERE order_id IN (FROM own)"),
+        ("raw_order_reviews", "raw_order_reviews WHERE order_id IN (FROM own)"),
+        ("raw_products", "raw_products WHERE product_id IN (SELECT product_id FROM items)"),
+        ("raw_sellers", "sellers"),
+        ("raw_geolocation", "raw_geolocation WHERE geolocation_zip_code_prefix IN (FROM zips)"),
+        ("raw_category_translation", "raw_category_translation")))
+
+ANONYMIZE_FORMER_CUSTOMERS = ANALYTICS + """,
+former AS (
+    SELECT customer_unique_id FROM mart_customer_churn WHERE days_since_last_order >= 730
+),
+former_ids AS (SELECT customer_id FROM raw_customers WHERE customer_unique_id IN (FROM former)),
+former_orders AS (SELECT order_id FROM raw_orders WHERE customer_id IN (FROM former_ids))
+SELECT 'raw_customers' AS table_name, count(*) AS row_count,
+       count(*) FILTER (WHERE customer_unique_id IN (FROM former)) AS changed_rows
+FROM raw_customers
+UNION ALL
+SELECT 'raw_orders', count(*), count(*) FILTER (WHERE customer_id IN (FROM former_ids)) FROM raw_orders
+UNION ALL
+SELECT 'raw_order_reviews', count(*),
+       count(*) FILTER (WHERE order_id IN (FROM former_orders)
+                        AND coalesce(review_comment_title, review_comment_message) IS NOT NULL)
+FROM raw_order_reviews
+"""
+
+
 def _duplicate_key_sql() -> str:
     from cohortlens.sources.schemas import NATURAL_KEYS
 
@@ -986,4 +1085,8 @@ REFERENCE_SQL: dict[str, str] = {
     "late_landing_report": LATE_LANDING_REPORT,
     "seller_retention": SELLER_RETENTION,
     "churn_by_first_experience": CHURN_BY_FIRST_EXPERIENCE,
+    "backtest_churn_definition": BACKTEST_CHURN_DEFINITION,
+    "dashboard_cube": DASHBOARD_CUBE,
+    "extract_development_data": EXTRACT_DEVELOPMENT_DATA,
+    "anonymize_former_customers": ANONYMIZE_FORMER_CUSTOMERS,
 }

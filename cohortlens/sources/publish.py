@@ -66,25 +66,33 @@ def publish_view(df: DataFrame, name: str, layer: str | None = None) -> str:
     return view
 
 
+def write_table(df: DataFrame, root: str, name: str, layer: str | None, build_id: str) -> tuple[str, int]:
+    """Write ``df`` as a build of table ``name`` that readers don't see yet; returns
+    its path and row count, which is answered from the Parquet footers."""
+    path = f"{layer_root(root, layer)}/{name}/build-{build_id}"
+    df.write.mode("errorifexists").parquet(path)
+    return path, df.sparkSession.read.parquet(path).count()
+
+
+def record_published(spark: SparkSession, written: Mapping[str, tuple[str, int]], root: str, layer: str | None,
+                     build_id: str) -> None:
+    """Make written tables the ones that readers see, all in one step."""
+    marker = spark.createDataFrame([(name, build_id, path, rows) for name, (path, rows) in written.items()],
+                                   PUBLISHED_SCHEMA)
+    marker.coalesce(1).write.mode("errorifexists").parquet(
+        f"{layer_root(root, layer)}/_published/{next(iter(written))}-{build_id}")
+
+
 def publish_tables(frames: Mapping[str, DataFrame], root: str, layer: str | None = None,
                    build_id: str | None = None) -> dict[str, tuple[str, int]]:
     """Store each frame as the new contents of the table it is named for;
     returns their paths and row counts.  All are written first and then
-    published by one marker, so readers never see tables of two builds.  Counts
-    are read back from the written files (answered from the Parquet footers)."""
+    published by one marker, so readers never see tables of two builds."""
     if not frames:
         return {}
-    spark = next(iter(frames.values())).sparkSession
     build_id = build_id or new_build_id()
-    base = layer_root(root, layer)
-    written = {}
-    for name, df in frames.items():
-        path = f"{base}/{name}/build-{build_id}"
-        df.write.mode("errorifexists").parquet(path)
-        written[name] = (path, spark.read.parquet(path).count())
-    marker = spark.createDataFrame([(name, build_id, path, rows) for name, (path, rows) in written.items()],
-                                   PUBLISHED_SCHEMA)
-    marker.coalesce(1).write.mode("errorifexists").parquet(f"{base}/_published/{next(iter(frames))}-{build_id}")
+    written = {name: write_table(df, root, name, layer, build_id) for name, df in frames.items()}
+    record_published(next(iter(frames.values())).sparkSession, written, root, layer, build_id)
     return written
 
 
