@@ -20,6 +20,17 @@ BATCH_ROWS = "1000"
 
 
 _shipped: set[str] = set()
+_kept: dict[str, dict] = {}
+
+
+def worker_tables(kind: str) -> dict:
+    """What a Python worker keeps from task to task for one kind of work.  It
+    drops the tables of other kinds: a worker outlives its job, and would hold
+    those of every job that it ever served."""
+    if kind not in _kept:
+        _kept.clear()
+        _kept[kind] = {}
+    return _kept[kind]
 
 
 def ship_package(spark: SparkSession) -> None:

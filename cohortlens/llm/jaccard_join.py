@@ -28,14 +28,12 @@ from cohortlens.llm.common import read_table, stored, text_slices
 from cohortlens.llm.components import connected_components
 from cohortlens.llm.word_hash import mix, shingle_sets
 
-#: Tokens that this share of the sampled documents hold come last in the order.
+#: Tokens that this share of the documents hold come last in the order.
 COMMON_SHARE = 0.002
-#: Documents looked at to find them. They only set the order, not the result.
-ORDER_SAMPLE = 20_000
 #: The frequency that stands for all of those tokens.
 COMMON = 2**31 - 1
 #: Tokens that a map task gathers before it deals them out.
-FLUSH_TOKENS = 2_000_000
+FLUSH_TOKENS = 500_000
 #: Up to this many document ids are broadcast to pick texts; more are joined by a shuffle.
 BROADCAST_IDS = 1_000_000
 
@@ -46,21 +44,46 @@ def _texts(part: pa.RecordBatch) -> list[bytes]:
     return [x or b"" for x in part.column("text").cast(pa.binary()).to_pylist()]
 
 
-def _common_tokens(docs: DataFrame, width: int, count: int) -> np.ndarray:
-    """Tokens that many documents hold, from a sample by document id.  Their
-    number is at most 1 / COMMON_SHARE times the mean set size."""
-    share = min(1.0, ORDER_SAMPLE / max(count, 1))
-    picked = docs.where(F.pmod(F.xxhash64("doc_id", F.lit("order")), F.lit(1_000_000)) < int(share * 1_000_000))
+def _ranges(tokens: np.ndarray, ranges: int) -> tuple[np.ndarray, np.ndarray]:
+    """The range of each token, and the key that names the token: its range and lower half."""
+    part = (tokens >> np.uint64(32)) % np.uint64(ranges)
+    return part, (part << np.uint64(32)) | (tokens & np.uint64(0xFFFFFFFF))
 
-    def tokens(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+
+def _common_tokens(docs: DataFrame, width: int, ranges: int) -> np.ndarray:
+    """Keys of the tokens that many documents hold, counted over all documents.
+    Their number is at most 1 / COMMON_SHARE times the mean set size."""
+    least = max(8, int(COMMON_SHARE * docs.count()))
+
+    def pack(held: list[np.ndarray]) -> pa.RecordBatch:
+        keys = np.sort(_ranges(np.concatenate(held), ranges)[1])
+        ends = np.searchsorted(keys, np.arange(ranges + 1, dtype=np.uint64) << np.uint64(32))
+        own = np.flatnonzero(np.diff(ends)).tolist()
+        low = keys.astype(np.uint32)
+        return pa.RecordBatch.from_arrays(
+            [pa.array(own, pa.int32()), pa.array([low[ends[r]:ends[r + 1]].tobytes() for r in own], pa.binary())],
+            ["part", "tokens"])
+
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held, size = [], 0
         for batch in batches:
             for part in text_slices(batch):
-                found, times = np.unique(np.concatenate([*shingle_sets(_texts(part), width)]), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array(found.view(np.int64)), pa.array(times)], ["token", "n"])
-
-    least = max(8, int(COMMON_SHARE * share * count))
-    rows = (picked.mapInArrow(tokens, "token long, n long").groupBy("token").agg(F.sum("n").alias("n"))
-            .where(F.col("n") >= least).select("token").toPandas())
+                held += shingle_sets(_texts(part), width)
+                size += sum(map(len, held[-part.num_rows:]))
+                if size >= FLUSH_TOKENS:
+                    yield pack(held)
+                    held, size = [], 0
+        if held:
+            yield pack(held)
+
+    def count(key: tuple, frame: pd.DataFrame) -> pd.DataFrame:
+        tokens = np.sort(np.concatenate([np.frombuffer(x, np.uint32) for x in frame["tokens"]]))
+        # Sorted, a token held by so many documents is also found that many places on.
+        first = tokens[:max(len(tokens) - least + 1, 0)]
+        often = np.unique(first[first == tokens[least - 1:]])
+        return pd.DataFrame({"token": often.astype(np.int64) | (int(key[0]) << 32)})
+
+    rows = docs.mapInArrow(deal, "part int, tokens binary").groupBy("part").applyInPandas(count, "token long").toPandas()
     return np.sort(rows["token"].to_numpy(np.int64).view(np.uint64))
 
 
@@ -75,15 +98,14 @@ def _deal_tokens(width: int, percent: int, ranges: int, common: np.ndarray):
     def flush(ids: list[int], sets: list[np.ndarray]) -> pa.RecordBatch:
         sizes = np.array([len(s) for s in sets])
         tokens = np.concatenate(sets)
-        is_common = np.isin(tokens, common)
+        part, key = _ranges(tokens, ranges)
+        is_common = np.isin(key, common)
         owner = np.repeat(np.arange(len(sets)), sizes)
         rest = np.bincount(owner[~is_common], minlength=len(sets))
         sums = [np.array([s.sum(dtype=np.uint64) for s in v], np.uint64)
                 for v in (sets, np.split(mix(tokens), np.cumsum(sizes)[:-1]))]
-        part = (tokens >> np.uint64(32)) % np.uint64(ranges)
         # What is left of a prefix when a document has too few other tokens.
         short = np.maximum(_prefix(sizes, percent) - rest, 0)
-        key = (part << np.uint64(32)) | (tokens & np.uint64(0xFFFFFFFF))
         at = np.flatnonzero(is_common & (short[owner] > 0))
         at = at[np.lexsort((key[at], owner[at]))]
         place = np.arange(len(at)) - np.searchsorted(owner[at], owner[at])
@@ -241,7 +263,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80) -> DataF
         "doc_id", F.size("shingles").cast("long").alias("n_shingles"), F.col("doc_id").alias("component_id"))
     docs = docs.select("doc_id", "text").where("doc_id is not null")
     ranges = max(8, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    common = _common_tokens(docs, width, docs.count())
+    common = _common_tokens(docs, width, ranges)
     packed = docs.mapInArrow(
         _deal_tokens(width, percent, ranges, common),
         "part int, ids binary, sizes binary, rest binary, sum1 binary, sum2 binary, common_ids binary, tokens binary")

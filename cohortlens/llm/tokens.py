@@ -9,6 +9,8 @@ from itertools import chain
 import numpy as np
 from tokenizers import Tokenizer
 
+from cohortlens.llm.common import worker_tables
+
 #: Distinct words whose ids a worker keeps, besides those of one slice of text.
 KEPT_WORDS = 300_000
 #: New words encoded in one call.
@@ -16,8 +18,6 @@ TOGETHER = 4_000
 #: Marks that may end a word; the tokenizer takes a run of them as a piece of its own.
 MARKS = "!\"#$%&()*+,-./:;<=>?@[\\]^_`{|}~"
 
-_loaded: dict[str, "WordTokenizer"] = {}
-
 
 def default_path() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
@@ -158,7 +158,8 @@ class WordTokenizer:
 
 def tokenizer(path: str) -> WordTokenizer:
     """The worker's own copy, loaded once."""
-    if path not in _loaded:
+    loaded = worker_tables("tokenizers")
+    if path not in loaded:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
-        _loaded[path] = WordTokenizer(path)
-    return _loaded[path]
+        loaded[path] = WordTokenizer(path)
+    return loaded[path]

@@ -12,7 +12,7 @@ from collections.abc import Iterator, Sequence
 
 import numpy as np
 
-from cohortlens.llm.common import SLICE_BYTES
+from cohortlens.llm.common import SLICE_BYTES, worker_tables
 
 LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopqrstuvwxyz")
 SPACE = np.isin(np.arange(256), [0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D])
@@ -35,17 +35,15 @@ def _powers(base: int, n: int) -> np.ndarray:
     return np.cumprod(steps, dtype=np.uint64)
 
 
-_tables: dict[str, np.ndarray] = {}
-
-
 def _power_tables(n: int) -> tuple[np.ndarray, np.ndarray]:
     """BASE**i and BASE**-i modulo 2**64 for i below n, kept up to slice size."""
-    if "up" in _tables and len(_tables["up"]) >= n:
-        return _tables["up"], _tables["down"]
+    tables = worker_tables("word hashes")
+    if "up" in tables and len(tables["up"]) >= n:
+        return tables["up"], tables["down"]
     size = max(n, SLICE_BYTES + 1024)
     up, down = _powers(BASE, size), _powers(pow(BASE, -1, 2**64), size)
     if n <= 2 * SLICE_BYTES:
-        _tables.update(up=up, down=down)
+        tables.update(up=up, down=down)
     return up, down
 
 

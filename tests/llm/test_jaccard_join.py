@@ -3,7 +3,9 @@ from __future__ import annotations
 import random
 import re
 
-from cohortlens.llm.jaccard_join import near_duplicates
+from pyspark.sql import functions as F
+
+from cohortlens.llm.jaccard_join import _common_tokens, near_duplicates
 
 
 def word_sets(text: str | None, width: int) -> set:
@@ -81,3 +83,11 @@ def test_repeated_rows_and_empty_table(spark):
     assert {tuple(r) for r in near_duplicates(docs, 4, 85).collect()} == {
         (1, 2, 1), (2, 2, 1), (3, 0, 3), (None, 2, None)}
     assert near_duplicates(docs.limit(0), 4, 85).collect() == []
+
+
+def test_common_tokens_are_counted_over_all_documents(spark):
+    # Of 25,000 documents, 50 make a token common: twenty phrases stand in 50, twenty others in 49.
+    phrase = F.expr("CASE WHEN id < 1000 THEN concat('often ', id div 50) "
+                    "WHEN id < 1980 THEN concat('seldom ', (id - 1000) div 49) ELSE concat('once ', id) END")
+    docs = spark.range(25_000).select(F.col("id").alias("doc_id"), phrase.alias("text"))
+    assert len(_common_tokens(docs, 2, 8)) == 20
