@@ -43,14 +43,16 @@ def dashboard_cube(items: DataFrame, orders: DataFrame, customers: DataFrame, pr
     cells = lines.groupBy("person", *DIMENSIONS).agg(
         F.count(F.lit(1)).alias("orders"), F.sum("is_main").alias("main_orders"), F.sum("value").alias("value"))
 
-    choices = [["person", *[d for d, used in zip(DIMENSIONS, chosen) if used]]
-               for chosen in product((True, False), repeat=len(DIMENSIONS))]
-    people = cells.groupingSets(choices, "person", *DIMENSIONS).agg(
-        F.col("person"), *[F.col(d) for d in DIMENSIONS],
+    # Labels first: that deals the cells by person, where all choices are then
+    # summed, so a cell is shuffled once and not once per choice.
+    choices = F.array(*[F.struct(*[F.when(F.lit(used), F.col(d)).alias(d) for d, used in zip(DIMENSIONS, chosen)])
+                        for chosen in product((True, False), repeat=len(DIMENSIONS))])
+    labelled = cells.join(labels.withColumnRenamed("customer_unique_id", "person"), "person").select(
+        "person", "is_churned_90d", "orders", "main_orders", "value", F.explode(choices).alias("choice"))
+    people = labelled.select("*", "choice.*").groupBy("person", "is_churned_90d", *DIMENSIONS).agg(
         F.when(F.col("category").isNull(), F.sum("main_orders")).otherwise(F.sum("orders")).alias("orders"),
         F.sum("value").alias("value"))
-    labelled = people.join(labels.withColumnRenamed("customer_unique_id", "person"), "person")
-    segments = labelled.groupBy(*DIMENSIONS, "is_churned_90d").agg(
+    segments = people.groupBy(*DIMENSIONS, "is_churned_90d").agg(
         F.count(F.lit(1)).alias("buyers"), F.sum("orders").alias("orders"), F.sum("value").alias("value"))
     everyone = segments.groupBy(*DIMENSIONS).agg(
         F.lit(None).cast("boolean").alias("is_churned_90d"),
