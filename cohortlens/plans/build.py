@@ -58,7 +58,7 @@ def model_frames(wh: Warehouse) -> dict[str, DataFrame]:
 def build_marts(wh: Warehouse, root: str, layer: str = MART_LAYER) -> DataFrame:
     """Build and publish the six marts together, replacing earlier contents,
     without gating on checks.  Returns one row per mart with the rows written."""
-    wh.persist_shared_facts()
+    wh.persist_mart_facts()
     try:
         written = publish_tables(wh.marts(), root, layer)
     finally:

@@ -161,3 +161,13 @@ def test_null_purchase_time_and_repeated_order(spark):
     assert monthly[dt("2018-01-01")].order_count == 3
     assert None in monthly and monthly[None].order_count == 1
     assert list(monthly)[-1] is None
+
+
+def test_marts_stored_together_equal_those_built_alone(wh):
+    # They share one row per person and month instead of the rows of all orders.
+    months = wh.month_facts.groupBy("customer_unique_id", "order_month").count()
+    assert months.where("count > 1").isEmpty()
+    for table, mart in wh.marts().items():
+        alone = wh.mart(table)
+        assert mart.dtypes == alone.dtypes
+        assert sorted(map(repr, mart.collect())) == sorted(map(repr, alone.collect()))
