@@ -1,5 +1,6 @@
 from __future__ import annotations
 
+import re
 from collections import defaultdict
 
 from pyspark.sql import functions as F
@@ -29,6 +30,15 @@ def test_made_up_purchases(spark):
     assert recommend.hit_rate(recommend.recommend(firsts, popular, near, 3.0), firsts, later) == 2 / 3
 
 
+def test_offers_move_rows_by_person_once(spark):
+    firsts = spark.createDataFrame([("p", "x", 1), ("p", "y", 2), ("q", "y", 1)],
+                                   "customer_unique_id string, product_id string, first_at int")
+    popular = recommend.popular_products(firsts)
+    offers = recommend.recommend(firsts, popular, recommend.neighbours(firsts, popular))
+    plan = offers._jdf.queryExecution().executedPlan().toString()
+    assert len(re.findall(r"Exchange hashpartitioning\(customer_unique_id", plan)) <= 2  # links, and offers
+
+
 def test_job(spark, data_root):
     raw = f"{data_root}/sf0.001"
     offers = jobs.recommend_products(spark, raw)
