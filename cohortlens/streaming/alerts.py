@@ -7,8 +7,10 @@ extend one, never separate them, so the interior purchases of a cluster can
 never become alerts and need not be stored; the state stays small even for
 a buyer with a very large number of orders.
 
-Each micro-batch emits the updated cluster list of every person it touched,
-written idempotently by batch id, plus the largest purchase time seen.  The
+The state is a table.  Each micro-batch merges its purchases with the clusters
+of the people it touches and writes their new cluster lists, idempotently by
+batch id, plus the largest purchase time seen.  Purchases of one day always
+share a cluster, so a person's day is one row before anything is sorted.  The
 alerts follow from the latest clusters: the last purchase of each cluster is
 an alert that ended at the next cluster's first purchase, and the last
 cluster's last purchase is an open alert when it lies 90 days or more before
@@ -18,30 +20,18 @@ disappears with the cluster it belonged to.
 
 from __future__ import annotations
 
-import sys
-from collections.abc import Iterator
-
-import numpy as np
-import pandas as pd
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
-from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
+from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from cohortlens.functions.columns import epoch_seconds
 from cohortlens.operators.staging import stage_customers
 from cohortlens.sources.schemas import RAW_SCHEMAS
-from cohortlens.streaming.common import landed_files, read_or_empty, run_to_end, use_rocksdb_state, write_batch
+from cohortlens.streaming.common import landed_files, read_or_empty, run_to_end, write_batch
 
 INACTIVE_DAYS = 90
 DAY = 86400
 
-# The state function runs in Python workers; shipping this module's functions
-# by value means the workers need numpy and pandas, not this package.
-cloudpickle.register_pickle_by_value(sys.modules[__name__])
-
-STATE_SCHEMA = StructType([StructField("firsts", ArrayType(LongType())), StructField("lasts", ArrayType(LongType()))])
 CLUSTER_SCHEMA = StructType([
     StructField("customer_unique_id", StringType()), StructField("first_s", LongType()),
     StructField("last_s", LongType()),
@@ -54,65 +44,55 @@ def from_epoch(col):
         (secs / DAY).cast("int"), F.lit(0), F.lit(0), (secs % DAY).cast("decimal(18,6)"))
 
 
-def merge_clusters(firsts: list[int], lasts: list[int], times: np.ndarray, gap_days: int) -> tuple[list[int], list[int]]:
-    """Merge new purchase times (epoch seconds) into sorted clusters."""
-    starts = np.concatenate([np.asarray(firsts, dtype=np.int64), times])
-    ends = np.concatenate([np.asarray(lasts, dtype=np.int64), times])
-    order = np.lexsort((ends, starts))
-    out_f: list[int] = []
-    out_l: list[int] = []
-    for s, e in zip(starts[order].tolist(), ends[order].tolist()):
-        if out_f and (s <= out_l[-1] or s // DAY - out_l[-1] // DAY < gap_days):
-            out_l[-1] = max(out_l[-1], e)
-        else:
-            out_f.append(s)
-            out_l.append(e)
-    return out_f, out_l
-
-
-def _update(gap_days: int):
-    def update(key, pdfs: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-        times = np.unique(np.concatenate([p["epoch"].to_numpy(dtype=np.int64) for p in pdfs]))
-        firsts, lasts = (list(state.get[0]), list(state.get[1])) if state.exists else ([], [])
-        firsts, lasts = merge_clusters(firsts, lasts, times, gap_days)
-        state.update((firsts, lasts))
-        yield pd.DataFrame({"customer_unique_id": [key[0]] * len(firsts), "first_s": firsts, "last_s": lasts})
-    return update
+def merge_clusters(runs: DataFrame, gap_days: int = INACTIVE_DAYS) -> DataFrame:
+    """Join runs of purchases (``first_s`` to ``last_s`` of a person) that overlap
+    or lie less than ``gap_days`` calendar days apart."""
+    in_order = Window.partitionBy("customer_unique_id").orderBy("first_s", "last_s")
+    reached = F.max("last_s").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = (F.col("first_s") > F.col("reached")) & (
+        F.floor(F.col("first_s") / DAY) - F.floor(F.col("reached") / DAY) >= gap_days)
+    starts = F.coalesce(apart, F.lit(True)).cast("long")
+    number = F.sum(starts).over(in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    return runs.withColumn("reached", reached).withColumn("cluster", number).groupBy("customer_unique_id", "cluster").agg(
+        F.min("first_s").alias("first_s"), F.max("last_s").alias("last_s")).drop("cluster")
+
+
+def _latest_clusters(spark: SparkSession, out_dir: str, before: int | None = None) -> DataFrame:
+    """Each person's clusters as last written (by batches ``before`` one)."""
+    c = read_or_empty(spark, f"{out_dir}/clusters", StructType(CLUSTER_SCHEMA.fields + [StructField("batch_id", LongType())]))
+    if before is not None:
+        c = c.filter(F.col("batch_id") < before)
+    latest = F.max("batch_id").over(Window.partitionBy("customer_unique_id"))
+    return c.withColumn("latest", latest).filter(F.col("batch_id") == F.col("latest")).drop("batch_id", "latest")
 
 
 def churn_alerts_stream(spark: SparkSession, orders_dir: str, customers: DataFrame, out_dir: str,
                         files_per_batch: int | None = None, inactive_days: int = INACTIVE_DAYS):
     """Start the alert stream.  ``customers`` is the raw customer table; each
     landed order is matched to its person by customer_id (orders without one
-    are ignored)."""
-    use_rocksdb_state(spark)
+    only move the time on)."""
     people = stage_customers(customers).select("customer_id", "customer_unique_id").distinct()
     orders = (landed_files(spark, orders_dir, RAW_SCHEMAS["raw_orders"], files_per_batch)
               .filter(F.col("order_purchase_timestamp").isNotNull())
               .select("customer_id", epoch_seconds(F.col("order_purchase_timestamp")).alias("epoch")))
-    purchases = orders.join(people, "customer_id", "inner").select("customer_unique_id", "epoch")
-    clusters = purchases.groupBy("customer_unique_id").applyInPandasWithState(
-        _update(inactive_days), CLUSTER_SCHEMA, STATE_SCHEMA, "update", GroupStateTimeout.NoTimeout)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch, f"{out_dir}/clusters", batch_id)
-
-    def clock(batch: DataFrame, batch_id: int) -> None:
-        write_batch(batch.agg(F.max("epoch").alias("max_epoch")), f"{out_dir}/clock", batch_id)
+        days = batch.join(people, "customer_id", "left").groupBy(
+            "customer_unique_id", F.floor(F.col("epoch") / DAY).alias("day")).agg(
+            F.min("epoch").alias("first_s"), F.max("epoch").alias("last_s")).drop("day").persist()
+        write_batch(days.agg(F.max("last_s").alias("max_epoch")), f"{out_dir}/clock", batch_id)
+        new = days.filter(F.col("customer_unique_id").isNotNull())
+        known = _latest_clusters(spark, out_dir, batch_id).join(new.select("customer_unique_id"), "customer_unique_id", "left_semi")
+        write_batch(merge_clusters(new.unionByName(known), inactive_days), f"{out_dir}/clusters", batch_id)
+        days.unpersist()
 
-    q1 = (clusters.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out_dir}/_checkpoint")
-          .outputMode("update").trigger(availableNow=True).start())
-    q2 = (orders.writeStream.foreachBatch(clock).option("checkpointLocation", f"{out_dir}/_clock_checkpoint")
-          .outputMode("append").trigger(availableNow=True).start())
-    return q1, q2
+    return (orders.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out_dir}/_checkpoint")
+            .outputMode("append").trigger(availableNow=True).start())
 
 
 def current_alerts(spark: SparkSession, out_dir: str, inactive_days: int = INACTIVE_DAYS) -> DataFrame:
     """Alerts that hold given everything processed so far."""
-    schema = StructType(CLUSTER_SCHEMA.fields + [StructField("batch_id", LongType())])
-    c = read_or_empty(spark, f"{out_dir}/clusters", schema)
-    latest = c.groupBy("customer_unique_id").agg(F.max("batch_id").alias("batch_id"))
-    c = c.join(latest, ["customer_unique_id", "batch_id"], "inner")
+    c = _latest_clusters(spark, out_dir)
     clock = read_or_empty(spark, f"{out_dir}/clock", StructType([StructField("max_epoch", LongType()),
                                                                  StructField("batch_id", LongType())]))
     now = clock.agg(F.max("max_epoch").alias("now"))
@@ -131,6 +111,5 @@ def current_alerts(spark: SparkSession, out_dir: str, inactive_days: int = INACT
 
 def stream_churn_alerts(spark: SparkSession, orders_dir: str, customers: DataFrame, out_dir: str,
                         files_per_batch: int | None = None) -> DataFrame:
-    for q in churn_alerts_stream(spark, orders_dir, customers, out_dir, files_per_batch):
-        run_to_end(q)
+    run_to_end(churn_alerts_stream(spark, orders_dir, customers, out_dir, files_per_batch))
     return current_alerts(spark, out_dir)
