@@ -16,17 +16,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-
-
-def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep large streaming state in RocksDB on local disk instead of the JVM
-    heap, unless the session already chose a provider."""
-    key = "spark.sql.streaming.stateStore.providerClass"
-    current = spark.conf.get(key, None)
-    if not current or current.endswith("HDFSBackedStateStoreProvider"):
-        spark.conf.set(key, ROCKSDB)
-
 
 def landed_files(spark: SparkSession, landing_dir: str, schema: StructType, files_per_batch: int | None = None) -> DataFrame:
     """A stream of the rows of files landing under ``landing_dir``, oldest
@@ -46,7 +35,10 @@ def run_to_end(query: StreamingQuery) -> None:
 
 
 def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
-    """Write one micro-batch's rows idempotently under ``batch_id=N``."""
+    """Write one micro-batch's rows idempotently under ``batch_id=N``.  Rows of one
+    folder are brought together first, so that not every task writes to every folder."""
+    if partition_by:
+        df = df.hint("rebalance", *partition_by)
     (df.withColumn("batch_id", F.lit(batch_id).cast("long"))
      .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
      .partitionBy(*partition_by, "batch_id").parquet(path))

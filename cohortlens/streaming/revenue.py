@@ -1,16 +1,13 @@
 """Streaming monthly payments from two landing streams joined on order_id.
 
-Order landings are reduced to distinct (order_id, purchase month) and payment
-landings to distinct (order_id, sequence, value); both dedupes and the inner
-stream-stream join keep their state in the state store, so a payment waits
-for its order (and an order for its payments) however late the partner
-lands, and each matched pair is emitted exactly once.
+Order and payment landings are kept as they arrive, in ``landed``, by batch.  Each
+micro-batch joins its new orders to all payments so far and its new payments to the
+earlier orders, so a payment waits for its order (and an order for its payments)
+however late the partner lands.  A small batch so meets the history in one scan, and a
+large one in one shuffle, without a stored state per order.
 
-Each micro-batch's matched pairs are appended to ``matched`` partitioned by
-month (idempotently by batch id), and the totals of just the months the batch
-touched are recomputed from ``matched`` and overwritten in ``totals``: the
-distinct-order count stays exact, and the work per batch is bounded by the
-volume of the touched months, not by the whole history.
+Matched pairs are added to ``matched`` by month, and the totals of just the months the
+batch touched are summed again, each pair once, and overwritten in ``totals``.
 """
 
 from __future__ import annotations
@@ -21,7 +18,7 @@ from pyspark.sql.types import DecimalType, LongType, StructField, StructType, Ti
 
 from cohortlens.functions.columns import month_start
 from cohortlens.sources.schemas import RAW_SCHEMAS
-from cohortlens.streaming.common import landed_files, read_or_empty, run_to_end, use_rocksdb_state, write_batch
+from cohortlens.streaming.common import landed_files, read_or_empty, run_to_end, write_batch
 
 TOTALS_SCHEMA = StructType([
     StructField("order_month", TimestampNTZType()), StructField("orders", LongType()),
@@ -31,33 +28,36 @@ TOTALS_SCHEMA = StructType([
 
 def monthly_revenue_stream(spark: SparkSession, orders_dir: str, payments_dir: str, out_dir: str,
                            files_per_batch: int | None = None):
-    use_rocksdb_state(spark)
+    paid = ["payment_sequential", "payment_value"]
     orders = (landed_files(spark, orders_dir, RAW_SCHEMAS["raw_orders"], files_per_batch)
               .filter(F.col("order_purchase_timestamp").isNotNull())
-              .select("order_id", month_start("order_purchase_timestamp").alias("order_month"))
-              .dropDuplicates(["order_id", "order_month"]))
-    payments = (landed_files(spark, payments_dir, RAW_SCHEMAS["raw_order_payments"], files_per_batch)
-                .select(F.col("order_id").alias("paid_order_id"), "payment_sequential", "payment_value")
-                .dropDuplicates(["paid_order_id", "payment_sequential", "payment_value"]))
-    matched = orders.join(payments, F.col("order_id") == F.col("paid_order_id"), "inner").select(
-        "order_month", F.date_format("order_month", "yyyy-MM").alias("month_key"),
-        "order_id", "payment_sequential", "payment_value")
+              .select("order_id", month_start("order_purchase_timestamp").alias("order_month")))
+    payments = landed_files(spark, payments_dir, RAW_SCHEMAS["raw_order_payments"], files_per_batch).select("order_id", *paid)
+    rows = orders.unionByName(payments, allowMissingColumns=True)
 
     def sink(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
-        write_batch(batch, f"{out_dir}/matched", batch_id, partition_by=("month_key",))
+        write_batch(batch, f"{out_dir}/landed", batch_id)
+        landed = read_or_empty(spark, f"{out_dir}/landed", StructType([*rows.schema.fields, StructField("batch_id", LongType())]))
+        new, earlier = F.col("batch_id") == batch_id, F.col("batch_id") < batch_id
+        ordered = landed.filter(F.col("order_month").isNotNull()).select("order_id", "order_month", "batch_id")
+        payment = landed.filter(F.col("order_month").isNull()).select("order_id", *paid, "batch_id")
+        pairs = [ordered.filter(o).drop("batch_id").join(payment.filter(p).drop("batch_id"), "order_id")
+                 for o, p in ((new, new | earlier), (earlier, new))]
+        matched = pairs[0].unionByName(pairs[1]).withColumn("month_key", F.date_format("order_month", "yyyy-MM"))
+        write_batch(matched, f"{out_dir}/matched", batch_id, partition_by=("month_key",))
+        stored = read_or_empty(spark, f"{out_dir}/matched", StructType([*matched.schema.fields, StructField("batch_id", LongType())]))
         # One key per calendar month: a bounded list.
-        touched = [r["month_key"] for r in batch.select("month_key").distinct().collect()]
+        touched = [r["month_key"] for r in stored.filter(new).select("month_key").distinct().collect()]
         if touched:
-            rows = spark.read.parquet(f"{out_dir}/matched").filter(F.col("month_key").isin(touched))
-            totals = rows.groupBy("month_key", "order_month").agg(
-                F.count_distinct("order_id").alias("orders"),
-                F.sum("payment_value").cast("decimal(38,2)").alias("payment_value"))
+            # Landings may repeat; an order's pairs are counted where they meet.
+            pair = stored.filter(F.col("month_key").isin(touched)).drop("batch_id").repartition("order_id").distinct()
+            per_order = pair.groupBy("month_key", "order_month", "order_id").agg(F.sum("payment_value").alias("paid"))
+            totals = per_order.groupBy("month_key", "order_month").agg(
+                F.count("*").alias("orders"), F.sum("paid").cast("decimal(38,2)").alias("payment_value"))
             (totals.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
              .partitionBy("month_key").parquet(f"{out_dir}/totals"))
-        batch.unpersist()
 
-    return (matched.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out_dir}/_checkpoint")
+    return (rows.writeStream.foreachBatch(sink).option("checkpointLocation", f"{out_dir}/_checkpoint")
             .outputMode("append").trigger(availableNow=True).start())
 
 
