@@ -6,9 +6,9 @@ the six marts from the facts, and publishes facts, marts and log in one step.  A
 refresh that stops midway leaves the marts of the last finished one, and the next
 run goes on after it.
 
-Of the rows landed earlier only those of the corrected orders are used again;
-joins, sums and shuffles of a refresh grow with its batch and with the number of
-people, not with the history of orders, lines and payments.
+What each quarter changes in the facts is worked out once for all quarters that
+wait: an order's rows are brought together once, however many quarters they landed
+in.  Of the rows taken in earlier only those of orders with new rows are used again.
 """
 
 from __future__ import annotations
@@ -26,7 +26,7 @@ from cohortlens.plans.warehouse import Warehouse
 from cohortlens.sources.publish import new_build_id, read_published, record_published, shared_root, write_table
 from cohortlens.sources.raw import RawTables
 
-FACTS, LOG = "person_month_facts", "refresh_log"
+FACTS, CHANGES, LOG = "person_month_facts", "person_month_changes", "refresh_log"
 LANDED_TABLES = ("raw_orders", "raw_order_items", "raw_order_payments")
 PROGRESS = ("loaded_through", "latest_purchase")
 
@@ -42,33 +42,55 @@ def _last(raw: RawTables, root: str, table: str) -> DataFrame | None:
         raise
 
 
-def _batches(raw: RawTables, after: datetime | None) -> list[tuple[datetime, datetime]]:
-    """Quarters in which rows landed after a time, each with its last ``loaded_at``:
-    one row per quarter, a bounded list."""
-    landed = reduce(DataFrame.union, [raw[t].select("loaded_at") for t in LANDED_TABLES])
-    if after is not None:
-        landed = landed.where(F.col("loaded_at") > F.lit(after))
+def _batches(raw: RawTables, after: datetime | None) -> list[tuple[datetime, datetime, datetime | None]]:
+    """Quarters in which rows landed after a time, each with its last ``loaded_at``
+    and the latest purchase among its orders: one row per quarter, a bounded list."""
+    bought = {t: F.col("order_purchase_timestamp") if t == "raw_orders" else F.lit(None).cast("timestamp_ntz")
+              for t in LANDED_TABLES}
+    landed = reduce(DataFrame.union, [raw[t].select("loaded_at", bought[t].alias("bought")) for t in LANDED_TABLES])
+    landed = landed.where(F.col("loaded_at").isNotNull() if after is None else F.col("loaded_at") > F.lit(after))
     quarter = F.date_trunc("quarter", "loaded_at").cast("timestamp_ntz")
-    ends = landed.groupBy(quarter.alias("quarter")).agg(F.max("loaded_at").alias("end")).orderBy("quarter")
-    return [(r["quarter"], r["end"]) for r in ends.collect()]
+    ends = landed.groupBy(quarter.alias("quarter")).agg(
+        F.max("loaded_at").alias("end"), F.max("bought").alias("bought")).orderBy("quarter")
+    return [tuple(r) for r in ends.collect()]
+
 
+def _number(quarter: datetime) -> int:
+    return quarter.year * 4 + (quarter.month + 2) // 3
 
-def _shares(raw: RawTables, through: datetime, orders: DataFrame | None, sign: int) -> DataFrame:
-    """What the given orders (None: all) add to the facts, by the rows landed up to a time."""
-    frames = {t: raw[t].where(F.col("loaded_at") <= F.lit(through)) for t in LANDED_TABLES}
-    if orders is not None:
-        frames = {t: df.join(orders, "order_id", "left_semi") for t, df in frames.items()}
-    wh = Warehouse(RawTables.from_frames(raw.spark, {"raw_customers": raw["raw_customers"]} | frames))
-    return person_months.order_shares(wh.person_orders, sign)
 
+def _changes(raw: RawTables, after: datetime | None, through: datetime) -> DataFrame:
+    """What the rows landed after one time and up to another change in the facts, by
+    the number of the quarter (``batch``) in which they landed.
 
-def _corrected_facts(raw: RawTables, facts: DataFrame | None, after: datetime | None, through: datetime) -> DataFrame:
-    if facts is None:
-        return person_months.person_month_facts(_shares(raw, through, None, 1))
-    new = (F.col("loaded_at") > F.lit(after)) & (F.col("loaded_at") <= F.lit(through))
-    touched = reduce(DataFrame.union, [raw[t].where(new).select("order_id") for t in LANDED_TABLES]).distinct().checkpoint()
-    changes = _shares(raw, after, touched, -1).unionByName(_shares(raw, through, touched, 1))
-    return person_months.person_month_facts(facts.unionByName(person_months.person_month_facts(changes)))
+    Each order stands once as it was after every quarter in which rows of it landed
+    (0: all that was taken in before).  It counts from that quarter to the next one."""
+    number = F.year("loaded_at") * 4 + F.quarter("loaded_at")
+    if after is not None:
+        number = F.when(F.col("loaded_at") > F.lit(after), number).otherwise(0)
+    frames = {t: raw[t].where(F.col("loaded_at") <= F.lit(through)).withColumn("landed", number) for t in LANDED_TABLES}
+    if after is not None:
+        touched = reduce(DataFrame.union, [df.where("landed > 0").select("order_id") for df in frames.values()])
+        touched = touched.distinct().checkpoint()
+        frames = {t: df.join(touched, "order_id", "left_semi") for t, df in frames.items()}
+    steps = reduce(DataFrame.union, [df.select("order_id", "landed") for df in frames.values()]).groupBy("order_id").agg(
+        F.sort_array(F.collect_set("landed")).alias("steps"))
+    following = F.transform("steps", lambda step, i: F.struct(
+        step.alias("step"), F.coalesce(F.get("steps", i + 1), F.lit(0)).alias("next")))
+    steps = steps.select("order_id", following.alias("steps"))
+
+    def standing(df: DataFrame) -> DataFrame:
+        each = df.join(steps, "order_id").withColumn("step", F.explode(F.filter("steps", lambda s: s["step"] >= F.col("landed"))))
+        return each.withColumn("order_id", F.concat_ws("/", "step.step", "step.next", "order_id")).drop("landed", "steps", "step")
+
+    wh = Warehouse(RawTables.from_frames(raw.spark, {"raw_customers": raw["raw_customers"]} | {
+        t: standing(df) for t, df in frames.items()}))
+    step, following = (F.split_part("order_id", F.lit("/"), F.lit(i)).cast("int") for i in (1, 2))
+    shares = person_months.order_shares(wh.person_orders.withColumns({"step": step, "next": following}), "step", "next")
+    counts = F.filter(F.array(F.struct(F.col("step").alias("batch"), F.lit(1).alias("sign")),
+                              F.struct(F.col("next").alias("batch"), F.lit(-1).alias("sign"))), lambda c: c["batch"] > 0)
+    shares = shares.withColumn("count", F.explode(counts)).select("*", "count.*").drop("step", "next", "count")
+    return person_months.person_month_facts(person_months.signed(shares, "sign"), "batch")
 
 
 def refresh_marts(raw: RawTables, root: str, inactive_days: int = marts.INACTIVE_DAYS) -> DataFrame:
@@ -82,28 +104,29 @@ def refresh_marts(raw: RawTables, root: str, inactive_days: int = marts.INACTIVE
     shared_root(spark)
     log, facts = _last(raw, root, LOG), _last(raw, root, FACTS)
     after, latest = log.agg(*[F.max(c) for c in PROGRESS]).first() if log is not None else (None, None)
-    for quarter, through in _batches(raw, after):
+    batches = _batches(raw, after)
+    if batches:
+        # Sorted, so that a quarter's changes are read without those of the others.
+        changes = _changes(raw, after, batches[-1][1]).sortWithinPartitions("batch")
+        changes = spark.read.parquet(write_table(changes, root, CHANGES, MART_LAYER, new_build_id())[0])
+    for quarter, through, bought in batches:
         build_id, written = new_build_id(), {}
 
         def store(name: str, df: DataFrame) -> DataFrame:
             written[name] = write_table(df, root, name, MART_LAYER, build_id)
             return spark.read.parquet(written[name][0])
 
-        new = F.col("loaded_at") <= F.lit(through)
-        if after is not None:
-            new &= F.col("loaded_at") > F.lit(after)
-        bought = raw["raw_orders"].where(new).agg(F.max("order_purchase_timestamp")).first()[0]
         latest = max((t for t in (latest, bought) if t is not None), default=None)
         as_of = spark.createDataFrame([(latest,)], "as_of_date timestamp_ntz")
 
-        facts = store(FACTS, _corrected_facts(raw, facts, after, through))
-        cohorts = store("mart_customer_cohorts", marts.customer_cohorts(person_months.rollup_from_months(facts)))
-        store("mart_customer_retention",
-              marts.cohort_retention(cohorts, facts.withColumnRenamed("first_order_at", "order_purchased_at")))
-        churn = store("mart_customer_churn", marts.customer_churn(cohorts, as_of, inactive_days))
-        monthly = store("mart_monthly_revenue", person_months.monthly_revenue_from_months(facts))
-        split = store("mart_monthly_revenue_churn", marts.monthly_revenue_by_churn(churn, facts))
-        summary = store("mart_kpi_summary", marts.kpi_summary(churn, monthly, split))
+        change = changes.where(F.col("batch") == _number(quarter)).drop("batch")
+        # Dealt by person once: the new facts and all marts are summed and joined where they are.
+        months = (change if facts is None else facts.unionByName(change)).repartition("customer_unique_id")
+        wh = Warehouse.from_month_facts(raw, person_months.person_month_facts(months), as_of, inactive_days).persist_mart_facts()
+        facts = store(FACTS, wh.month_facts)
+        stored = {name: store(name, mart) for name, mart in wh.marts().items()}
+        wh.release()
+        summary = stored["mart_kpi_summary"]
 
         entry = spark.createDataFrame([(quarter, through, latest)], "loaded_quarter timestamp_ntz, " + ", ".join(
             f"{c} timestamp_ntz" for c in PROGRESS)).join(summary, F.lit(True), "left")

@@ -78,3 +78,17 @@ def test_lines_before_their_order_and_late_landings(spark, scratch_dir):
 def test_nothing_landed(spark, scratch_dir):
     raw = raw_tables(spark, {t: [] for t in refresh.LANDED_TABLES})
     assert refresh.refresh_marts(raw, scratch_dir).count() == 0
+
+
+def test_changes_of_waiting_quarters_are_found_together(spark):
+    """Made-up landings: orders in one quarter, their payments in the next."""
+    made = raw_rows()
+    first, second = ts("2018-02-01 00:00:00"), ts("2018-07-01 00:00:00")
+    raw = raw_tables(spark, {"raw_orders": [(*r[:-1], first) for r in made["raw_orders"]],
+                             "raw_order_items": [(*r[:-1], first) for r in made["raw_order_items"]],
+                             "raw_order_payments": [(*r[:-1], second) for r in made["raw_order_payments"]]})
+    changes = refresh._changes(raw, None, second).groupBy("batch").agg(
+        F.sum("order_count"), F.sum("distinct_orders"), F.sum("weighted_gmv"), F.sum("weighted_payments"))
+    (_, *orders, gmv, paid), (_, *more_orders, more_gmv, more_paid) = changes.orderBy("batch").collect()
+    assert min(orders) > 0 and gmv > 0 and paid == 0
+    assert more_orders == [0, 0] and more_gmv == 0 and more_paid > 0
