@@ -205,9 +205,16 @@ HISTORY_FEATURES = ["recency", "tenure", "frequency", "log_paid", "log_gmv", "de
                     "avg_score", "no_review"]
 
 
+def _stored(features: DataFrame) -> DataFrame:
+    """The features computed once and cut from their lineage.  Training runs
+    hundreds of small stages, and each task reports on the whole plan it carries."""
+    shared_root(features.sparkSession)
+    return features.checkpoint()
+
+
 def churn_propensity(features: DataFrame) -> ModelRun:
     """Logistic regression of 'no order in the next 90 days' on history features."""
-    data = features.persist(StorageLevel.MEMORY_AND_DISK)
+    data = _stored(features)
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=HISTORY_FEATURES, outputCol="raw"),
         StandardScaler(inputCol="raw", outputCol="x", withMean=True, withStd=True),
@@ -218,13 +225,13 @@ def churn_propensity(features: DataFrame) -> ModelRun:
         "customer_unique_id", "in_test", "label",
         vector_to_array("probability")[1].alias("churn_probability"))
     test_auc = auc(scored.filter("in_test").withColumnRenamed("churn_probability", "p"))
-    return ModelRun(scored, {"test_roc_auc": test_auc}, model, (data,))
+    return ModelRun(scored, {"test_roc_auc": test_auc}, model)
 
 
 def next_quarter_value(features: DataFrame) -> ModelRun:
     """Gradient-boosted trees for payments in the 90 days after the cutoff;
     reports test MAE against predicting each person's mean past payment."""
-    data = features.withColumn("y", F.col("actual_value").cast("double")).persist(StorageLevel.MEMORY_AND_DISK)
+    data = _stored(features.withColumn("y", F.col("actual_value").cast("double")))
     pipe = Pipeline(stages=[
         VectorAssembler(inputCols=HISTORY_FEATURES + ["mean_payment"], outputCol="x"),
         GBTRegressor(featuresCol="x", labelCol="y", maxIter=40, maxDepth=4, seed=SEED),
@@ -237,7 +244,7 @@ def next_quarter_value(features: DataFrame) -> ModelRun:
         F.avg(F.abs(F.col("predicted_value") - F.col("y"))).alias("mae"),
         F.avg(F.abs(F.col("mean_payment") - F.col("y"))).alias("baseline_mae")).first()
     out = scored.select("customer_unique_id", "in_test", "actual_value", "predicted_value")
-    return ModelRun(out, {"test_mae": m["mae"], "baseline_mae": m["baseline_mae"]}, model, (data,))
+    return ModelRun(out, {"test_mae": m["mae"], "baseline_mae": m["baseline_mae"]}, model)
 
 
 # -- review sentiment ---------------------------------------------------------------------

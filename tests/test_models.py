@@ -66,3 +66,13 @@ def test_sentiment_ignores_case_accents_and_spaces(spark, wh):
     assert abs(p["a"] - p["b"]) <= 0.05 and abs(p["c"] - p["d"]) <= 0.05
     assert p["a"] > p["c"]
     run.release()
+
+
+def test_training_carries_no_lineage(spark):
+    people = spark.range(40).select(
+        F.col("id").cast("string").alias("customer_unique_id"), (F.col("id") % 10 < 2).alias("in_test"),
+        F.col("id").cast("decimal(38,2)").alias("actual_value"),
+        *[F.col("id").cast("double").alias(c) for c in [*models.HISTORY_FEATURES, "mean_payment"]])
+    scores = models.next_quarter_value(people).scores
+    plan = scores._jdf.queryExecution().executedPlan().toString()
+    assert scores.count() == 40 and "Range" not in plan and "InMemory" not in plan
